@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardioscope.operators import cohorts, ordering, summaries
 from cardioscope.plans.sql_fragments import RECORD_COLUMNS_SQL
-from cardioscope.schema import AGE, LABEL
+from cardioscope.schema import AGE, FACETS, LABEL
 from cardioscope.session import job_dir, read_table
 from cardioscope.sources.records import history_or_records, read_survey_records
 
@@ -78,11 +78,8 @@ LATEST_ROWS_SQL = """
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY arrived_at DESC, record_id DESC) AS INT) AS rank,
        record_id, arrived_at, bmi, alcohol_consumption, heart_disease, general_health, sex
 FROM survey_records QUALIFY rank <= 50"""
-FACET_VALUES_SQL = """
-SELECT DISTINCT facet, value FROM (
-  UNPIVOT (SELECT age_category, sex, general_health, smoking_history, exercise, skin_cancer,
-                  other_cancer, depression, diabetes, arthritis FROM survey_records)
-  ON COLUMNS(*) INTO NAME facet VALUE value INCLUDE NULLS)"""
+FACET_VALUES_SQL = "\nUNION\n".join(
+    f"SELECT '{f}' AS facet, {f} AS value FROM survey_records" for f in FACETS)
 BOX_BY_AGE_CLASS_SQL = """
 WITH v AS (
   SELECT age_category, heart_disease, bmi FROM survey_records
