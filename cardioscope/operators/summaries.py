@@ -141,7 +141,8 @@ def correlation_matrix(df: DataFrame, variables: list[str] | None = None) -> Dat
         if i == j:
             r = F.when(r.isNotNull(), F.lit(1.0))
         else:
-            r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+            # least/greatest skip nulls, so clamp only defined values.
+            r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
         aggs.append(r.alias(f"c_{i}_{j}"))
     wide = df.agg(*aggs)
     cells = []
