@@ -14,6 +14,8 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ FOREST_BINS = 32
 LOGISTIC_MAX_ITER = 20
 NETWORK_HIDDEN = [64, 32]
 NETWORK_ROUNDS = 10
-NETWORK_ITERS_PER_ROUND = 10
+NETWORK_ITERS_PER_ROUND = 3
 
 
 def fit_forest(train: DataFrame, features: str = "scaled_features", label: str = "label",
@@ -58,7 +60,7 @@ def score(model, df: DataFrame, strict_threshold: bool = False) -> DataFrame:
     out = out.withColumn("p_yes", vector_to_array(F.col("probability"))[1])
     if strict_threshold:
         out = out.withColumn("prediction", threshold("p_yes", dtype="double"))
-    return out.drop("rawPrediction", "probability")
+    return out.drop("rawPrediction", "probability", "_network_input")
 
 
 def importances(spark: SparkSession, forest, names: list[str] | None = None) -> DataFrame:
@@ -91,22 +93,29 @@ def fit_network(train: DataFrame, validation: DataFrame | None = None,
                 n_features: int = 18) -> NetworkFit:
     """Feed-forward network 18-64-32-2 trained in rounds, warm-started each round.
 
+    The network takes raw features: its first stage is an input
+    normalisation layer (z-scores fitted on the training rows), which keeps
+    the sigmoid units out of saturation for inputs such as height in cm.
     Each round runs ``iters_per_round`` solver iterations from the previous
     round's weights and records loss and accuracy on the training rows and,
-    when given, on the validation rows.
+    when given, on the validation rows.  The returned model is a
+    ``PipelineModel`` (normalisation, network) that scores raw features.
     """
     layers = [n_features, *NETWORK_HIDDEN, 2]
+    normalise = StandardScaler(inputCol=features, outputCol="_network_input",
+                               withMean=True, withStd=True).fit(train)
     weights = None
     history = []
     model = None
     for r in range(1, rounds + 1):
         est = MultilayerPerceptronClassifier(
-            featuresCol=features, labelCol=label, layers=layers, maxIter=iters_per_round,
+            featuresCol="_network_input", labelCol=label, layers=layers, maxIter=iters_per_round,
             seed=seed, solver="l-bfgs", blockSize=128)
         if weights is not None:
             est = est.setInitialWeights(weights)
-        model = est.fit(train)
-        weights = model.weights
+        network = est.fit(normalise.transform(train))
+        weights = network.weights
+        model = PipelineModel(stages=[normalise, network])
         loss, acc = _loss_and_accuracy(score(model, train, strict_threshold=True), label)
         entry = {"round": r, "loss": loss, "accuracy": acc, "val_loss": None, "val_accuracy": None}
         if validation is not None:
