@@ -21,7 +21,7 @@ def is_json_object(text: Column) -> Column:
     return F.from_json(text, "map<string,string>").isNotNull()
 
 
-def decode_answers(df: DataFrame, value: str = "value", keep_payload: bool = False) -> DataFrame:
+def decode_answers(df: DataFrame, value: str = "value", object_flag: bool = False) -> DataFrame:
     """Parse each message value against the 19 wire fields and flatten them.
 
     Field names match exactly and case-sensitively.  Text fields keep the
@@ -29,18 +29,26 @@ def decode_answers(df: DataFrame, value: str = "value", keep_payload: bool = Fal
     its raw text); double fields take JSON numbers and the strings NaN and
     +/-Infinity, anything else gives null for that field only.  A value that
     is not JSON gives null in all fields.  Also adds ``payload_record_id``
-    (the payload's integer record_id) and ``is_object``.
+    (the payload's integer record_id) and, with ``object_flag``,
+    ``is_object`` (true when the value is a JSON object; a second parse).
     """
     text = message_text(value)
-    parsed = df.withColumn(PAYLOAD, F.from_json(text, MESSAGE_PAYLOAD_SCHEMA))
-    cols = [c for c in df.columns]
-    out = parsed.select(
-        *cols,
+    # Each message is parsed once, inside a one-row generator: filters on
+    # the decoded fields then stay above the parse instead of being pushed
+    # under it, where every predicate would parse the message again.
+    parsed = df.select(
+        *df.columns,
+        F.inline(F.array(F.struct(
+            F.from_json(text, MESSAGE_PAYLOAD_SCHEMA).alias(PAYLOAD),
+            *([is_json_object(text).alias("is_object")] if object_flag else []),
+        ))),
+    )
+    return parsed.select(
+        *df.columns,
         *[F.col(f"{PAYLOAD}.`{wire}`").alias(name) for wire, name, _ in ANSWER_FIELDS],
         F.col(f"{PAYLOAD}.record_id").alias("payload_record_id"),
-        is_json_object(text).alias("is_object"),
+        *(["is_object"] if object_flag else []),
     )
-    return out
 
 
 def encode_answers(wire_names: bool = True) -> Column:

@@ -35,6 +35,8 @@ from cardioscope.schema import CONSUMPTION, FACETS, LABEL
 # Upper bound on distinct listed values collected to fold unlisted facet
 # values; above it the fold is skipped (results stay exact, tables grow).
 MAX_LISTED_VALUES = 100_000
+# Largest number of accepted (signature, tuple) keys shipped to every task.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def selection_of(filters: DataFrame, filter_id: int | None = None) -> dict[str, list[str]]:
@@ -153,12 +155,20 @@ def _by_signature(df: DataFrame, signatures: list[int]) -> DataFrame:
     })
 
 
+def _renamed_keys(tuples: DataFrame) -> DataFrame:
+    return tuples.withColumnsRenamed({c: f"_t_{c}" for c in ["signature", *FACETS]})
+
+
+def _key_condition(df: DataFrame, keys: DataFrame) -> list:
+    return [F.col("signature") == F.col("_t_signature")] + [
+        F.col(f).eqNullSafe(F.col(f"_t_{f}")) for f in FACETS]
+
+
 def _match(df: DataFrame, tuples: DataFrame) -> DataFrame:
     """Null-safe equi-join of masked rows with selection tuples."""
-    cond = [df["signature"] == tuples["signature"]] + [
-        df[f].eqNullSafe(tuples[f]) for f in FACETS
-    ]
-    return df.join(tuples, cond, "inner").drop(tuples["signature"]).drop(*[tuples[f] for f in FACETS])
+    keys = _renamed_keys(tuples)
+    return df.join(keys, _key_condition(df, keys), "inner").drop(
+        *[f"_t_{c}" for c in ["signature", *FACETS]])
 
 
 def cohort_measures(records: DataFrame, filters: DataFrame, label: str = LABEL) -> DataFrame:
@@ -193,9 +203,10 @@ def cohort_measures(records: DataFrame, filters: DataFrame, label: str = LABEL)
     )
     if not sigs:
         return combos.limit(0).select(F.lit(None).cast("long").alias("filter_id"), label, *names)
-    projected = _by_signature(combos, sigs).groupBy("signature", *FACETS, label).agg(
-        *[F.sum(c).alias(c) for c in names])
-    matched = _match(projected, selection_tuples(filters))
+    tuples = selection_tuples(filters)
+    masked = _accepted_only(_by_signature(combos, sigs), _accepted_keys(tuples))
+    projected = masked.groupBy("signature", *FACETS, label).agg(*[F.sum(c).alias(c) for c in names])
+    matched = _match(projected, tuples)
     return matched.groupBy("filter_id", label).agg(
         *[F.sum(c).cast("long" if not c.endswith("_sum") else "double").alias(c) for c in names])
 
@@ -230,33 +241,79 @@ def _top_per_group(df: DataFrame, keys: list[str], order: list, n: int) -> DataF
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
+def _accepted_keys(tuples: DataFrame) -> DataFrame:
+    """Distinct (signature, masked tuple) keys, broadcast when provably small."""
+    keys = _renamed_keys(tuples.select("signature", *FACETS).distinct())
+    if keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
+        return F.broadcast(keys)
+    return keys
+
+
+def _accepted_only(masked: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop masked rows whose (signature, tuple) no selection accepts."""
+    return masked.join(keys, _key_condition(masked, keys), "left_semi")
+
+
+def _latest_per_selection(rows: DataFrame, sigs: list[int], tuples: DataFrame, order: list,
+                          n: int) -> DataFrame:
+    """Latest n rows per selection among ``rows`` (facet columns already folded).
+
+    Rows are replicated per signature, rows with no accepting selection are
+    dropped by a semi-join, each accepted tuple keeps its latest n, and only
+    then are tuples joined to the selections listing them.
+    """
+    masked = _accepted_only(_by_signature(rows, sigs), _accepted_keys(tuples))
+    per_tuple = _top_per_group(masked, ["signature", *FACETS], order, n)
+    by_filter = Window.partitionBy("filter_id").orderBy(*order)
+    return (_match(per_tuple, tuples)
+            .withColumn("rank", F.row_number().over(by_filter).cast("int"))
+            .where(F.col("rank") <= n))
+
+
 def cohort_latest_rows(records: DataFrame, filters: DataFrame, n: int = 50,
-                       columns: list[str] | None = None) -> DataFrame:
+                       columns: list[str] | None = None, frontier: int | None = None) -> DataFrame:
     """Per selection: its n most recently arrived matching records, ranked.
 
-    A selection's latest rows are among the latest n of each facet
-    combination it accepts, and among the latest n of each masked
-    combination of its signature, so both reductions run before the join.
+    Candidates are first cut to the latest n rows of each facet combination
+    (a selection's latest rows are always among them) and checkpointed.
+    Then:
+
+    * frontier pass: the ``frontier`` newest candidates are matched against
+      every selection; a selection with n matches there is done, since
+      every candidate outside the frontier is older;
+    * the remaining (narrow) selections are matched against all candidates,
+      replicated only over their own signatures.
     """
     columns = columns or LATEST_COLUMNS
+    frontier = frontier or n * 40
     listed = listed_values(filters)
     sigs = signatures_in_use(filters)
     # Output columns travel under private names: some of them are facets,
     # and facets get folded and masked on the way.
     keep = list(dict.fromkeys(columns + ["arrived_at", "record_id"]))
     order = [F.col("_o_arrived_at").desc(), F.col("_o_record_id").desc()]
+    out_cols = [F.col(f"_o_{c}").alias(c) for c in columns]
     base = records.select(*[F.col(c).alias(f"_o_{c}") for c in keep], *FACETS)
-    per_combo = _top_per_group(fold_unlisted(base, listed), FACETS, order, n)
     if not sigs:
-        return per_combo.limit(0).select(F.lit(None).cast("long").alias("filter_id"),
-                                         F.lit(None).cast("int").alias("rank"),
-                                         *[F.col(f"_o_{c}").alias(c) for c in columns])
+        return base.limit(0).select(F.lit(None).cast("long").alias("filter_id"),
+                                    F.lit(None).cast("int").alias("rank"), *out_cols)
+    shared_dir_of(records)
+    candidates = _top_per_group(fold_unlisted(base, listed), FACETS, order, n).checkpoint(eager=True)
     tuples = selection_tuples(filters)
-    per_sig = _top_per_group(_by_signature(per_combo, sigs), ["signature", *FACETS], order, n)
-    matched = _match(per_sig, tuples)
-    w = Window.partitionBy("filter_id").orderBy(*order)
-    return (
-        matched.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= n)
-        .select("filter_id", "rank", *[F.col(f"_o_{c}").alias(c) for c in columns])
-    )
+
+    near = _latest_per_selection(candidates.orderBy(*order).limit(frontier), sigs, tuples, order, n)
+    near = near.checkpoint(eager=True)
+    done = near.where(F.col("rank") == n).select("filter_id")
+    rest = tuples.join(done, "filter_id", "left_anti")
+    rest_sigs = sorted(r[0] for r in rest.select("signature").distinct().collect())
+    result = near.join(done, "filter_id", "left_semi")
+    if rest_sigs:
+        result = result.unionByName(_latest_per_selection(candidates, rest_sigs, rest, order, n))
+    return result.select("filter_id", "rank", *out_cols)
+
+
+def shared_dir_of(df: DataFrame) -> str:
+    """Make sure the session has a (shared) checkpoint folder for ``checkpoint()``."""
+    from cardioscope.session import shared_dir
+
+    return shared_dir(df.sparkSession)

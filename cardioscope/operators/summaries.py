@@ -126,32 +126,33 @@ def approx_quartiles(df: DataFrame, keys: list[str], value: str = BMI,
 def correlation_matrix(df: DataFrame, variables: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair, pairwise-complete rows only.
 
-    One aggregation computes covariance and deviations of each unordered pair
-    over rows where both values are usable; the 25 cells are then unpacked
-    from that single row.  Undefined cells (fewer than two rows, or a constant
-    variable) are null.
+    Each row is unpacked into one (pair, x, y) row per unordered pair where
+    both values are usable, and a single grouped aggregation over the pair
+    key (map-side partial aggregation, a handful of groups) gives
+    covariance and deviations.  Undefined cells (fewer than two rows, or a
+    constant variable) are null.
     """
     variables = variables or CORRELATION_VARIABLES
-    aggs = []
-    for i, j in combinations_with_replacement(range(len(variables)), 2):
-        x, y = usable(variables[i]), usable(variables[j])
-        both = x.isNotNull() & y.isNotNull()
-        mx, my = F.when(both, x), F.when(both, y)
-        r = F.try_divide(F.covar_samp(mx, my), F.stddev_samp(mx) * F.stddev_samp(my))
-        if i == j:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        else:
-            # least/greatest skip nulls, so clamp only defined values.
-            r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-        aggs.append(r.alias(f"c_{i}_{j}"))
-    wide = df.agg(*aggs)
-    cells = []
-    for i, x in enumerate(variables):
-        for j, y in enumerate(variables):
-            a, b = min(i, j), max(i, j)
-            cells.append(F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"),
-                                  F.col(f"c_{a}_{b}").cast("double").alias("corr")))
-    return wide.select(F.inline(F.array(*cells)))
+    pairs = list(combinations_with_replacement(range(len(variables)), 2))
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                 usable(variables[i]).alias("x"), usable(variables[j]).alias("y"))
+        for i, j in pairs
+    ]))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    r = F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y"))
+    # least/greatest skip nulls, so clamp only defined values; the diagonal is 1 where defined.
+    cell = F.when(F.col("i") == F.col("j"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(
+        F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))))
+    per_pair = long.groupBy("i", "j").agg(cell.alias("corr"))
+    cells = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(variables[i]).alias("var_x"),
+                 F.lit(variables[j]).alias("var_y"))
+        for i in range(len(variables)) for j in range(len(variables))
+    ])
+    grid = per_pair.sparkSession.range(1).select(F.inline(cells))
+    keyed = grid.withColumns({"a": F.least("i", "j"), "b": F.greatest("i", "j")})
+    return keyed.join(per_pair.withColumnsRenamed({"i": "a", "j": "b"}), ["a", "b"], "left").select(
+        "var_x", "var_y", F.col("corr").cast("double").alias("corr"))
 
 
 def class_share(df: DataFrame, label: str = LABEL) -> DataFrame:

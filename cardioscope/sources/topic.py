@@ -67,13 +67,14 @@ class TopicSource:
         return reader.parquet(self.path)
 
 
-def decode_topic(messages: DataFrame) -> DataFrame:
+def decode_topic(messages: DataFrame, object_flag: bool = False) -> DataFrame:
     """Typed rows of a topic (batch or stream): position columns plus the 19 answers.
 
-    Adds ``payload_record_id`` and ``is_object`` (see ``decode_answers``).
+    Adds ``payload_record_id`` and, with ``object_flag``, ``is_object``
+    (see ``decode_answers``).
     """
     keep = [c for c in ("partition", "offset", "timestamp") if c in messages.columns]
-    return decode_answers(messages.select(*keep, "value"), "value").drop("value")
+    return decode_answers(messages.select(*keep, "value"), "value", object_flag).drop("value")
 
 
 def first_offsets(messages: DataFrame, k: int) -> DataFrame:

@@ -52,9 +52,9 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
-def decoded_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
+def decoded_stream(spark: SparkSession, source: TopicSource, object_flag: bool = False) -> DataFrame:
     """The topic as typed rows: partition, offset, timestamp, payload record id, answers."""
-    return decode_topic(source.read_stream(spark))
+    return decode_topic(source.read_stream(spark), object_flag)
 
 
 def clean_decoded(decoded: DataFrame) -> DataFrame:
@@ -205,7 +205,7 @@ class LiveTable:
 
     def start(self, spark: SparkSession, source: TopicSource,
               trigger: str | None = None) -> StreamingQuery:
-        rows = live_rows(decoded_stream(spark, source))
+        rows = live_rows(decoded_stream(spark, source, object_flag=True))
         paths = self.stream_paths
         return _trigger(rows.writeStream.format("parquet").outputMode("append")
                         .option("checkpointLocation", paths.checkpoint), trigger).start(paths.output)
@@ -249,7 +249,7 @@ def start_live_summaries(spark: SparkSession, source: TopicSource, paths: Stream
     combinations with their running totals under its batch id.  State is
     bounded by the number of combinations, not by the number of messages.
     """
-    rows = live_rows(decoded_stream(spark, source))
+    rows = live_rows(decoded_stream(spark, source, object_flag=True))
     agg = rows.groupBy(*SUMMARY_KEYS).agg(*summary_aggs())
     writer = BatchWriter(paths.output, preview_rows=0)
     return _trigger(agg.writeStream.outputMode("update").foreachBatch(writer)

@@ -85,7 +85,7 @@ def test_json_decode_edge_cases(spark):
             '{"bmi":2,"Sex":"F"}', '{"BMI":NaN,"Sex":NaN}', "junk", None, "", "{}",
             '{"BMI": 25.0, "Sex": "M", "rec', '{"BMI":"Infinity","Sex":12.50,"record_id":7}']
     df = spark.createDataFrame([(i, m) for i, m in enumerate(msgs)], "i int, value string")
-    out = {r.i: r for r in decode_answers(df).collect()}
+    out = {r.i: r for r in decode_answers(df, object_flag=True).collect()}
     assert (out[0].bmi, out[0].sex) == (25.0, None)
     assert (out[1].bmi, out[1].sex) == (None, "F")
     assert (out[2].bmi, out[2].sex) == (None, "F")

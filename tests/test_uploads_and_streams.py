@@ -37,8 +37,8 @@ def test_csv_scan_counts(spark, tables_dir):
     assert out.select("file_name", "line_no").distinct().count() == out.count()
 
 
-def _batch_decoded(spark, tables_dir):
-    return decode_topic(streams.record_topic(tables_dir).read(spark))
+def _batch_decoded(spark, tables_dir, object_flag=False):
+    return decode_topic(streams.record_topic(tables_dir).read(spark), object_flag)
 
 
 def test_decode_preview_equals_batch_decode(spark, tables_dir):
@@ -77,7 +77,7 @@ def test_distinct_records_one_per_id(spark, tables_dir):
 def test_live_table_and_summaries(spark, tables_dir):
     live = streams.live_table(spark, tables_dir)
     history = spark.read.parquet(f"{tables_dir}/survey_records.parquet").count()
-    objects = _batch_decoded(spark, tables_dir).where("is_object").count()
+    objects = _batch_decoded(spark, tables_dir, True).where("is_object").count()
     assert live.count() == history + objects
     summary = streams.live_summaries(spark, tables_dir)
     assert summary.agg(F.sum("n")).first()[0] == history + objects
