@@ -77,14 +77,14 @@ class NetworkFit:
     history: list[dict] = field(default_factory=list)
 
 
-def _loss_and_accuracy(scored: DataFrame, label: str = "label") -> tuple[float, float]:
+def loss_and_accuracy(scored: DataFrame, label: str = "label", groups: list[str] | None = None) -> DataFrame:
+    """Mean clipped cross-entropy and accuracy (p_yes > 0.5 is class 1) per group."""
     p = F.least(F.greatest(F.col("p_yes"), F.lit(CLIP)), F.lit(1 - CLIP))
     y = F.col(label)
-    row = scored.agg(
+    return scored.groupBy(*(groups or [])).agg(
         F.avg(-(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))).alias("loss"),
-        F.avg(F.when(threshold("p_yes", dtype="double") == y, 1.0).otherwise(0.0)).alias("acc"),
-    ).collect()[0]
-    return row["loss"], row["acc"]
+        F.avg(F.when(threshold("p_yes", dtype="double") == y, 1.0).otherwise(0.0)).alias("accuracy"),
+    )
 
 
 def fit_network(train: DataFrame, validation: DataFrame | None = None,
@@ -97,29 +97,37 @@ def fit_network(train: DataFrame, validation: DataFrame | None = None,
     normalisation layer (z-scores fitted on the training rows), which keeps
     the sigmoid units out of saturation for inputs such as height in cm.
     Each round runs ``iters_per_round`` solver iterations from the previous
-    round's weights and records loss and accuracy on the training rows and,
-    when given, on the validation rows.  The returned model is a
-    ``PipelineModel`` (normalisation, network) that scores raw features.
+    round's weights; loss and accuracy on the training and validation rows
+    are measured in one grouped aggregation per round.  The returned model is
+    a ``PipelineModel`` (normalisation, network) that scores raw features.
     """
     layers = [n_features, *NETWORK_HIDDEN, 2]
     normalise = StandardScaler(inputCol=features, outputCol="_network_input",
                                withMean=True, withStd=True).fit(train)
+    tagged = train.withColumn("_part", F.lit("train"))
+    if validation is not None:
+        tagged = tagged.unionByName(validation.withColumn("_part", F.lit("validation")))
+    inputs = normalise.transform(tagged).select("_network_input", label, "_part").persist()
+    train_inputs = inputs.where(F.col("_part") == "train")
     weights = None
     history = []
-    model = None
-    for r in range(1, rounds + 1):
-        est = MultilayerPerceptronClassifier(
-            featuresCol="_network_input", labelCol=label, layers=layers, maxIter=iters_per_round,
-            seed=seed, solver="l-bfgs", blockSize=128)
-        if weights is not None:
-            est = est.setInitialWeights(weights)
-        network = est.fit(normalise.transform(train))
-        weights = network.weights
-        model = PipelineModel(stages=[normalise, network])
-        loss, acc = _loss_and_accuracy(score(model, train, strict_threshold=True), label)
-        entry = {"round": r, "loss": loss, "accuracy": acc, "val_loss": None, "val_accuracy": None}
-        if validation is not None:
-            vloss, vacc = _loss_and_accuracy(score(model, validation, strict_threshold=True), label)
-            entry.update(val_loss=vloss, val_accuracy=vacc)
-        history.append(entry)
-    return NetworkFit(model=model, history=history)
+    network = None
+    try:
+        for r in range(1, rounds + 1):
+            est = MultilayerPerceptronClassifier(
+                featuresCol="_network_input", labelCol=label, layers=layers,
+                maxIter=iters_per_round, seed=seed, solver="l-bfgs", blockSize=128)
+            if weights is not None:
+                est = est.setInitialWeights(weights)
+            network = est.fit(train_inputs)
+            weights = network.weights
+            measured = {row["_part"]: row for row in
+                        loss_and_accuracy(score(network, inputs), label, ["_part"]).collect()}
+            val = measured.get("validation")
+            history.append({
+                "round": r, "loss": measured["train"]["loss"], "accuracy": measured["train"]["accuracy"],
+                "val_loss": val["loss"] if val else None, "val_accuracy": val["accuracy"] if val else None,
+            })
+    finally:
+        inputs.unpersist()
+    return NetworkFit(model=PipelineModel(stages=[normalise, network]), history=history)

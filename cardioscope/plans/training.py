@@ -248,9 +248,13 @@ def training_set(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Trai
     cleaned = cleaned_records(spark, tables_dir)
     balanced = sampling.balance_classes(cleaned, seed)
     preparation = encoding.fit_preparation(cleaned, balanced)
-    rows = sampling.validation_split(
-        encoding.with_label(preparation.transform(balanced)), seed).persist()
-    return TrainingSet(preparation, rows)
+    rows = sampling.validation_split(encoding.with_label(preparation.transform(balanced)), seed)
+    # Iterative fits run one task per partition: spread a small training set
+    # over all cores (a large one already has enough partitions).
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores, "record_id")
+    return TrainingSet(preparation, rows.persist())
 
 
 def prepare_features(spark: SparkSession, tables_dir: str) -> DataFrame:
