@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from cardioscope.functions.columns import count_if, usable
 from cardioscope.operators.ordering import LATEST_COLUMNS
 from cardioscope.schema import CONSUMPTION, FACETS, LABEL
+from cardioscope.session import materialize
 
 # Upper bound on distinct listed values collected to fold unlisted facet
 # values; above it the fold is skipped (results stay exact, tables grow).
@@ -297,12 +298,11 @@ def cohort_latest_rows(records: DataFrame, filters: DataFrame, n: int = 50,
     if not sigs:
         return base.limit(0).select(F.lit(None).cast("long").alias("filter_id"),
                                     F.lit(None).cast("int").alias("rank"), *out_cols)
-    shared_dir_of(records)
-    candidates = _top_per_group(fold_unlisted(base, listed), FACETS, order, n).checkpoint(eager=True)
+    candidates = materialize(_top_per_group(fold_unlisted(base, listed), FACETS, order, n))
     tuples = selection_tuples(filters)
 
     near = _latest_per_selection(candidates.orderBy(*order).limit(frontier), sigs, tuples, order, n)
-    near = near.checkpoint(eager=True)
+    near = materialize(near)
     done = near.where(F.col("rank") == n).select("filter_id")
     rest = tuples.join(done, "filter_id", "left_anti")
     rest_sigs = sorted(r[0] for r in rest.select("signature").distinct().collect())
@@ -310,10 +310,3 @@ def cohort_latest_rows(records: DataFrame, filters: DataFrame, n: int = 50,
     if rest_sigs:
         result = result.unionByName(_latest_per_selection(candidates, rest_sigs, rest, order, n))
     return result.select("filter_id", "rank", *out_cols)
-
-
-def shared_dir_of(df: DataFrame) -> str:
-    """Make sure the session has a (shared) checkpoint folder for ``checkpoint()``."""
-    from cardioscope.session import shared_dir
-
-    return shared_dir(df.sparkSession)

@@ -26,7 +26,7 @@ from cardioscope.operators import encoding, evaluation, models, sampling
 from cardioscope.operators.cleaning import clean_records
 from cardioscope.plans.sql_fragments import AGE_MIDPOINT_SQL, CLEANED_WHERE
 from cardioscope.schema import COLUMN_TO_WIRE, LABEL, PREDICTED_LABEL, REPORT_COLUMNS, WIRE_TO_COLUMN
-from cardioscope.session import job_dir
+from cardioscope.session import job_dir, materialize
 from cardioscope.sources.records import read_report, read_survey_records
 from cardioscope.sources.sinks import write_csv_report
 
@@ -234,16 +234,13 @@ class TrainingSet:
     preparation: PipelineModel
     rows: DataFrame
 
-    def release(self) -> None:
-        self.rows.unpersist()
-
 
 def training_set(spark: SparkSession, tables_dir: str, seed: int = SEED) -> TrainingSet:
     """Codes over all cleaned rows, balance, scale over balanced rows, split by id.
 
     ``split`` is 'train', 'validation' or 'test'; the forest and the
     regression train on 'train' and 'validation' together (the 80% side).
-    The rows are persisted, since every estimator reads them repeatedly.
+    The rows are checkpointed, since every estimator reads them repeatedly.
     """
     cleaned = cleaned_records(spark, tables_dir)
     balanced = sampling.balance_classes(cleaned, seed)
@@ -254,7 +251,10 @@ def training_set(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Trai
     cores = spark.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < cores:
         rows = rows.repartition(cores, "record_id")
-    return TrainingSet(preparation, rows.persist())
+    # Written to the shared checkpoint folder: every fit re-reads the same
+    # rows without re-running cleaning and balancing, nothing stays pinned
+    # in executor memory, and a lost executor loses nothing.
+    return TrainingSet(preparation, materialize(rows))
 
 
 def prepare_features(spark: SparkSession, tables_dir: str) -> DataFrame:

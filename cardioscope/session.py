@@ -63,3 +63,18 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return the written copy.
+
+    Cuts the lineage, so later jobs re-read the rows instead of recomputing
+    them, and the copy survives the loss of any executor.  The frame is
+    cached only while the checkpoint is written, so it is computed once.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
