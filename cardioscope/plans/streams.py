@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardioscope.operators import cohorts
 from cardioscope.plans import dashboard
-from cardioscope.plans.training import load_models, train_and_compare
+from cardioscope.plans.training import fit_save_and_report, load_models
 from cardioscope.schema import ANSWERS
 from cardioscope.session import job_dir, read_table, table_path
 from cardioscope.sources.records import read_survey_records
@@ -55,8 +55,9 @@ def stream_distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_score_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and save the models, then score the whole topic with the saved copies."""
-    run = train_and_compare(spark, tables_dir)
+    """Train and save the preparation and forest, then score the whole topic
+    with the saved copies (loaded back, never refitted)."""
+    run = fit_save_and_report(spark, tables_dir)
     preparation, forest = load_models(run.model_folder)
     paths = jobs.StreamPaths.under(job_dir(spark, "scored_stream", fresh=True))
     _finish(jobs.start_scoring(spark, record_topic(tables_dir), preparation, forest, paths))

@@ -377,6 +377,30 @@ def prediction_report(test_scored: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class ForestRun:
+    """The fitted preparation and forest, where they were saved, and the report."""
+
+    training: TrainingSet
+    forest: object
+    test_scored: DataFrame
+    model_folder: str
+    report_path: str
+
+
+def fit_save_and_report(spark: SparkSession, tables_dir: str, seed: int = SEED,
+                        ts: TrainingSet | None = None) -> ForestRun:
+    """Fit the forest, save preparation and forest, write its hold-out report."""
+    ts = ts or training_set(spark, tables_dir, seed)
+    forest = models.fit_forest(_train_rows(ts.rows), seed=seed)
+    test_scored = models.score(forest, _test_rows(ts.rows))
+    folder = job_dir(spark, "models")
+    save_models(ts.preparation, forest, folder)
+    report_path = job_dir(spark, "prediction_report")
+    write_csv_report(prediction_report(test_scored), report_path)
+    return ForestRun(ts, forest, test_scored, folder, report_path)
+
+
 @dataclass
 class TrainingRun:
     metrics: DataFrame
@@ -392,28 +416,24 @@ def train_and_compare(spark: SparkSession, tables_dir: str, seed: int = SEED) ->
     Metrics come from one grouped evaluation over the union of the three
     models' test predictions.
     """
-    ts = training_set(spark, tables_dir, seed)
+    run = fit_save_and_report(spark, tables_dir, seed)
+    ts = run.training
     train, test = _train_rows(ts.rows), _test_rows(ts.rows)
-    forest = models.fit_forest(train, seed=seed)
     logistic = models.fit_logistic(train)
     network = _network(ts)
-    forest_test = models.score(forest, test)
     scored = (
-        forest_test.select(F.lit("random_forest").alias("model"), "label", "p_yes", "prediction")
+        run.test_scored.select(F.lit("random_forest").alias("model"), "label", "p_yes", "prediction")
         .unionByName(models.score(logistic, test, strict_threshold=True).select(
             F.lit("logistic_regression").alias("model"), "label", "p_yes", "prediction"))
         .unionByName(models.score(network.model, test, strict_threshold=True).select(
             F.lit("neural_network").alias("model"), "label", "p_yes", "prediction"))
     )
     metrics = evaluation.metrics_table(scored, score="p_yes", groups=["model"])
-    folder = job_dir(spark, "models")
-    save_models(ts.preparation, forest, folder)
-    report_path = job_dir(spark, "prediction_report")
-    write_csv_report(prediction_report(forest_test), report_path)
     history = spark.createDataFrame(
         [(h["round"], h["loss"], h["accuracy"], h["val_loss"], h["val_accuracy"]) for h in network.history],
         "round int, loss double, accuracy double, val_loss double, val_accuracy double")
-    return TrainingRun(metrics, models.importances(spark, forest), history, report_path, folder)
+    return TrainingRun(metrics, models.importances(spark, run.forest), history,
+                       run.report_path, run.model_folder)
 
 
 def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -421,8 +441,8 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train, write the forest's hold-out report as CSV, and read it back."""
-    run = train_and_compare(spark, tables_dir)
+    """Train the forest, write its hold-out report as CSV, and read it back."""
+    run = fit_save_and_report(spark, tables_dir)
     return read_report(spark, run.report_path)
 
 
@@ -439,5 +459,5 @@ def recheck_report(report: DataFrame) -> DataFrame:
 
 
 def recheck_prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = train_and_compare(spark, tables_dir)
+    run = fit_save_and_report(spark, tables_dir)
     return recheck_report(read_report(spark, run.report_path))
