@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardioscope.functions.columns import count_if, usable
+from cardioscope.session import materialize
 from cardioscope.schema import AGE, BMI, CONSUMPTION, CORRELATION_VARIABLES, FACETS, LABEL
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -67,15 +68,16 @@ def box_summary(df: DataFrame, keys: list[str], value: str = BMI) -> DataFrame:
     Quartiles sit at zero-based position p(n-1) of the ascending values with
     linear interpolation; whiskers are the furthest values within 1.5 IQR of
     the box and outliers are the values beyond.  Values are first reduced to
-    (group, value, count), so the exact percentile works on distinct values
-    and the whisker pass reads that reduced table, not the raw rows.
+    (group, value, count) and that table is checkpointed, so the raw rows
+    are scanned once; the exact percentile works on distinct values with
+    their counts and the whisker pass reads the reduced table.
     """
     v = usable(value)
     key_ok = [F.col(k).isNotNull() for k in keys]
     cond = v.isNotNull()
     for c in key_ok:
         cond = cond & c
-    distinct_values = (
+    distinct_values = materialize(
         df.where(cond)
         .select(*keys, v.alias("v"))
         .groupBy(*keys, "v")
