@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from cardioscope.functions.columns import age_midpoint, label_to_binary, prediction_to_label
 from cardioscope.operators import encoding, evaluation, models, sampling
 from cardioscope.operators.cleaning import clean_records
-from cardioscope.plans.sql_fragments import AGE_MIDPOINT_SQL, CLEANED_WHERE
-from cardioscope.schema import COLUMN_TO_WIRE, LABEL, PREDICTED_LABEL, REPORT_COLUMNS, WIRE_TO_COLUMN
+from cardioscope.plans.sql_fragments import AGE_MIDPOINT_SQL, CLEANED_WHERE, RECORD_COLUMNS_SQL
+from cardioscope.schema import COLUMN_TO_WIRE, FEATURE_SLOTS, LABEL, PREDICTED_LABEL, REPORT_COLUMNS, WIRE_TO_COLUMN
 from cardioscope.session import job_dir, materialize
 from cardioscope.sources.records import read_report, read_survey_records
 from cardioscope.sources.sinks import write_csv_report
@@ -122,6 +122,102 @@ SELECT AVG(-(label * ln(greatest(least(score, 1 - 1e-7), 1e-7))
 FROM ({SCORED_ROWS_SQL}) s"""
 
 
+# Seeded buckets of functions.buckets, in SQL (sampling and split streams).
+SAMPLE_BUCKET_SQL = "(((record_id % 2147483647) * 69621 + 42) % 2147483647) " \
+    "* (((record_id % 2147483647) * 69621 + 42) % 2147483647) % 2147483647 % 10000"
+SPLIT_BUCKET_SQL = "(((record_id % 2147483647) * 40692 + 43) % 2147483647) " \
+    "* (((record_id % 2147483647) * 40692 + 43) % 2147483647) % 2147483647 % 10000"
+CLEANED_SQL = f"""
+SELECT {RECORD_COLUMNS_SQL}, bmi / {AGE_MIDPOINT_SQL} AS bmi_age_ratio
+FROM survey_records WHERE {CLEANED_WHERE}"""
+FRACTION_SAMPLE_SQL = f"""
+SELECT {RECORD_COLUMNS_SQL} FROM survey_records WHERE {SAMPLE_BUCKET_SQL} < 1000"""
+BALANCE_CLASSES_SQL = f"""
+WITH c AS ({CLEANED_SQL}),
+k AS (SELECT COUNT(*) FILTER (WHERE heart_disease = 'Yes') AS y,
+             COUNT(*) FILTER (WHERE heart_disease = 'No') AS n FROM c)
+SELECT c.* FROM c, k
+WHERE c.heart_disease = 'Yes' OR (c.heart_disease = 'No' AND {SAMPLE_BUCKET_SQL} * k.n < k.y * 10000)"""
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT record_id, heart_disease,
+       CASE WHEN {SPLIT_BUCKET_SQL} >= 8000 THEN 'test' ELSE 'train' END AS split
+FROM survey_records WHERE {CLEANED_WHERE} AND heart_disease IN ('Yes', 'No')"""
+VALIDATION_SPLIT_SQL = f"""
+SELECT record_id, heart_disease,
+       CASE WHEN {SPLIT_BUCKET_SQL} >= 8000 THEN 'test'
+            WHEN {SPLIT_BUCKET_SQL} >= 7200 THEN 'validation' ELSE 'train' END AS split
+FROM survey_records WHERE {CLEANED_WHERE} AND heart_disease IN ('Yes', 'No')"""
+CATEGORICAL_COLUMNS_SQL = ("general_health, checkup, sex, age_category, smoking_history, exercise, "
+                           "skin_cancer, other_cancer, depression, diabetes, arthritis")
+INDEX_CATEGORIES_SQL = f"""
+WITH c AS (SELECT {CATEGORICAL_COLUMNS_SQL} FROM survey_records WHERE {CLEANED_WHERE}),
+l AS (UNPIVOT c ON {CATEGORICAL_COLUMNS_SQL} INTO NAME "column" VALUE value),
+n AS (SELECT "column", value, COUNT(*) AS n FROM l GROUP BY "column", value)
+SELECT "column", value, n,
+       CAST(ROW_NUMBER() OVER (PARTITION BY "column" ORDER BY n DESC, value) - 1 AS DOUBLE) AS code
+FROM n"""
+INDEX_LABEL_SQL = f"""
+SELECT record_id, heart_disease,
+       CAST(CASE WHEN heart_disease = 'Yes' THEN 1 WHEN heart_disease = 'No' THEN 0 END AS DOUBLE) AS label
+FROM survey_records WHERE {CLEANED_WHERE}"""
+
+
+def _coded(column: str) -> str:
+    return (f"(SELECT code FROM codes WHERE codes.\"column\" = '{column}' "
+            f"AND codes.value = r.{column})")
+
+
+FEATURE_ARRAY_SQL = "[" + ", ".join(
+    _coded(c) if coded else f"r.{c}" for c, coded in FEATURE_SLOTS) + "]::DOUBLE[]"
+ASSEMBLE_FEATURES_SQL = f"""
+WITH codes AS ({INDEX_CATEGORIES_SQL})
+SELECT r.record_id, {FEATURE_ARRAY_SQL} AS features
+FROM survey_records r WHERE {CLEANED_WHERE.replace("bmi >", "r.bmi >").replace("bmi <", "r.bmi <")}"""
+STANDARDIZE_SQL = f"""
+WITH f AS ({ASSEMBLE_FEATURES_SQL}),
+x AS (SELECT row_number() OVER () AS rid, record_id, features FROM f),
+l AS (SELECT rid, record_id, i, features[i] AS v FROM x, range(1, 19) t(i)),
+s AS (SELECT i, AVG(v) AS m, STDDEV_SAMP(v) AS sd FROM l GROUP BY i)
+SELECT record_id,
+       list(CASE WHEN s.sd > 0 THEN (l.v - s.m) / s.sd ELSE 0.0 END ORDER BY l.i)::DOUBLE[]
+         AS scaled_features
+FROM l JOIN s USING (i)
+GROUP BY rid, record_id"""
+COMPARE_SCORERS_SQL = f"""
+WITH base AS ({SCORED_ROWS_SQL.replace("AS score", "AS score, " + AGE_MIDPOINT_SQL + " / 128.0 AS age_score, bmi / 64.0 AS bmi_score")}),
+s AS (
+  SELECT 'age_smoking' AS scorer, label, score FROM base
+  UNION ALL SELECT 'age', label, age_score FROM base
+  UNION ALL SELECT 'bmi', label, bmi_score FROM base
+),
+p AS (SELECT scorer, label, score, CASE WHEN score > 0.5 THEN 1 ELSE 0 END AS prediction FROM s),
+g AS (SELECT scorer, score, COUNT(*) FILTER (WHERE label = 1) AS pos,
+             COUNT(*) FILTER (WHERE label = 0) AS neg FROM p GROUP BY scorer, score),
+a AS (SELECT scorer, SUM(pos * (below + neg / 2.0)) / (SUM(pos) * SUM(neg)) AS auc
+      FROM (SELECT *, COALESCE(SUM(neg) OVER (PARTITION BY scorer ORDER BY score
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+                        AS below FROM g) t
+      GROUP BY scorer),
+c AS (SELECT scorer,
+             COUNT(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+             COUNT(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+             COUNT(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
+             COUNT(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp FROM p GROUP BY scorer),
+k AS (SELECT scorer, CAST(tn + fn + fp + tp AS DOUBLE) AS total, tn, fp, fn, tp,
+             tn + fp AS n0, fn + tp AS n1,
+             COALESCE(tn / NULLIF(CAST(tn + fn AS DOUBLE), 0), 0) AS p0,
+             COALESCE(tn / NULLIF(CAST(tn + fp AS DOUBLE), 0), 0) AS r0,
+             COALESCE(tp / NULLIF(CAST(tp + fp AS DOUBLE), 0), 0) AS p1,
+             COALESCE(tp / NULLIF(CAST(tp + fn AS DOUBLE), 0), 0) AS r1 FROM c)
+SELECT k.scorer, a.auc, (tn + tp) / total AS accuracy,
+       (n0 * p0 + n1 * p1) / total AS weighted_precision,
+       (n0 * r0 + n1 * r1) / total AS weighted_recall,
+       (n0 * COALESCE(2 * p0 * r0 / NULLIF(p0 + r0, 0), 0)
+        + n1 * COALESCE(2 * p1 * r1 / NULLIF(p1 + r1, 0), 0)) / total AS weighted_f1,
+       p1 AS precision, r1 AS recall, COALESCE(2 * p1 * r1 / NULLIF(p1 + r1, 0), 0) AS f1
+FROM k JOIN a USING (scorer)"""
+
+
 def threshold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored_rows(spark, tables_dir)
 

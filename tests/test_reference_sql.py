@@ -38,6 +38,15 @@ CASES = [
     (training.binary_prf, training.BINARY_PRF_SQL),
     (training.confusion_matrix, training.CONFUSION_MATRIX_SQL),
     (training.log_loss, training.LOG_LOSS_SQL),
+    (training.compare_scorers, training.COMPARE_SCORERS_SQL),
+    (training.fraction_sample, training.FRACTION_SAMPLE_SQL),
+    (training.balance_classes, training.BALANCE_CLASSES_SQL),
+    (training.train_test_split, training.TRAIN_TEST_SPLIT_SQL),
+    (training.validation_split, training.VALIDATION_SPLIT_SQL),
+    (training.index_categories, training.INDEX_CATEGORIES_SQL),
+    (training.index_label, training.INDEX_LABEL_SQL),
+    (training.assemble_features, training.ASSEMBLE_FEATURES_SQL),
+    (training.standardize, training.STANDARDIZE_SQL),
 ]
 
 
@@ -46,6 +55,6 @@ def test_job_matches_reference_sql(spark, tables_dir, job, sql):
     assert_same(job(spark, tables_dir), tables_dir, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:25], ids=[job.__name__ for job, _ in CASES[:25]])
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_tables_dir, job, sql):
     assert_same(job(spark, odd_tables_dir), odd_tables_dir, sql)
