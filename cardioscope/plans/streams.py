@@ -32,8 +32,7 @@ def record_topic(tables_dir: str) -> TopicSource:
 
 
 def _finish(query) -> None:
-    query.processAllAvailable()
-    query.stop()
+    jobs.run_to_end(query)
 
 
 def stream_decode_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,6 +52,20 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def run_for(query: StreamingQuery, seconds: float) -> StreamingQuery:
+    """Let a running query work for ``seconds`` (or until it ends), then stop it."""
+    query.awaitTermination(seconds)
+    query.stop()
+    return query
+
+
+def run_to_end(query: StreamingQuery) -> StreamingQuery:
+    """Process everything available now, then stop the query."""
+    query.processAllAvailable()
+    query.stop()
+    return query
+
+
 def decoded_stream(spark: SparkSession, source: TopicSource, object_flag: bool = False) -> DataFrame:
     """The topic as typed rows: partition, offset, timestamp, payload record id, answers."""
     return decode_topic(source.read_stream(spark), object_flag)
