@@ -198,3 +198,26 @@ def test_head_and_latest_keep_copies(spark):
     assert [(r.record_id, r.rank) for r in head] == [(0, 1), (0, 2), (1, 3)]
     latest = ordering.latest_rows(df, 3).collect()
     assert [(r.record_id, r.rank) for r in latest] == [(9, 1), (4, 2), (8, 3)]
+
+
+def test_approx_quartiles_within_rank_tolerance(spark, tables_dir):
+    from cardioscope.plans import exploration
+
+    approx = {(r.age_category, r.heart_disease): r for r in
+              exploration.approx_box_by_age_class(spark, tables_dir).collect()}
+    raw = exploration.records(spark, tables_dir).where(
+        "age_category IS NOT NULL AND heart_disease IS NOT NULL AND bmi IS NOT NULL AND NOT isnan(bmi)")
+    groups = {}
+    for r in raw.select("age_category", "heart_disease", "bmi").collect():
+        groups.setdefault((r.age_category, r.heart_disease), []).append(r.bmi)
+    assert set(groups) == set(approx)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        row = approx[key]
+        assert row.n == n and row.q1 <= row.median <= row.q3
+        if n < 100:
+            continue
+        for p, q in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+            ranks = [i for i, v in enumerate(values) if v == q]
+            assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= 0.01 * n, (key, p)

@@ -102,3 +102,14 @@ def test_publish_and_demo_round_trip(spark, small_tables_dir):
         for c in ANSWERS:
             a, b = got[c], src[c]
             assert a == b or (a != a and b != b), c
+
+
+def test_publish_round_trip_every_record(spark, small_tables_dir):
+    from cardioscope.functions.json_codec import decode_answers
+    from cardioscope.sources.records import read_survey_records
+
+    msgs = streams.publish_records(spark, small_tables_dir)
+    back = decode_answers(msgs).select("record_id", *ANSWERS)
+    source = read_survey_records(spark, small_tables_dir).select("record_id", *ANSWERS)
+    assert back.count() == source.count()
+    assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
