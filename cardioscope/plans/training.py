@@ -343,10 +343,12 @@ def training_set(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Trai
     preparation = encoding.fit_preparation(cleaned, balanced)
     rows = sampling.validation_split(encoding.with_label(preparation.transform(balanced)), seed)
     # Iterative fits run one task per partition: spread a small training set
-    # over all cores (a large one already has enough partitions).
+    # over all cores (a large one already has enough partitions).  Rows are
+    # sorted within partitions so that seeded sampling inside the estimators
+    # sees the same order on every run.
     cores = spark.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores, "record_id")
+        rows = rows.repartition(cores, "record_id").sortWithinPartitions("record_id")
     # Written to the shared checkpoint folder: every fit re-reads the same
     # rows without re-running cleaning and balancing, nothing stays pinned
     # in executor memory, and a lost executor loses nothing.

@@ -29,5 +29,14 @@ def write_table(df: DataFrame, database: str, table: str, location: str | None =
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder with one header line per part file, no index column."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Overwrite a CSV folder with one header line per part file, no index column.
+
+    Values are written exactly as they are: the writer's default trimming of
+    leading and trailing spaces is turned off.
+    """
+    (df.write.mode("overwrite")
+     .option("header", True)
+     .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
+     .csv(path))

@@ -49,6 +49,21 @@ def test_report_round_trip_and_recheck(spark, run):
     assert check.accuracy > 0.5
 
 
+def test_report_rows_equal_source_records(spark, tables_dir):
+    run = training.fit_save_and_report(spark, tables_dir)
+    written = training.read_report(spark, run.report_path)
+    expected = training.prediction_report(run.test_scored)
+    assert written.count() == expected.count()
+    assert written.exceptAll(expected).count() == 0
+
+
+def test_forest_rerun_is_identical(spark, tables_dir):
+    first = training.random_forest(spark, tables_dir)
+    second = training.random_forest(spark, tables_dir)
+    assert first.count() == second.count()
+    assert first.exceptAll(second).count() == 0
+
+
 def test_saved_models_score_like_fitted(spark, tables_dir, run):
     preparation, forest = training.load_models(run.model_folder)
     cleaned = training.cleaned_records(spark, tables_dir)
