@@ -89,14 +89,25 @@ def live_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, filter_id: int | None = None) -> DataFrame:
-    """One refresh: live rows joined to history, the selection applied, four figures.
+    """One dashboard refresh over history plus the live topic.
 
-    Uses the smallest saved selection by default and returns the figures in
-    long form (figure, age_category, heart_disease, rank, metric, value).
+    Starts the live table on its five-second trigger, waits until the
+    topic's current messages are appended, applies a saved selection (the
+    smallest by default) and returns the four figures in long form
+    (figure, age_category, heart_disease, rank, metric, value), written to
+    the dashboard's folder so the result no longer depends on the stream.
     """
-    rows = _live_table(spark, tables_dir).read(spark)
-    selection = cohorts.selection_of(read_table(spark, tables_dir, "cohort_filters"), filter_id)
-    return dashboard.figures_long(dashboard.figures(cohorts.facet_filter(rows, selection)))
+    folder = job_dir(spark, "dashboard", fresh=True)
+    board = jobs.LiveDashboard(spark, read_survey_records(spark, tables_dir), record_topic(tables_dir),
+                               f"{folder}/live").start()
+    try:
+        board.catch_up()
+        selection = cohorts.selection_of(read_table(spark, tables_dir, "cohort_filters"), filter_id)
+        dashboard.figures_long(board.figures(selection)).write.mode("overwrite").parquet(
+            f"{folder}/figures")
+    finally:
+        board.stop()
+    return spark.read.parquet(f"{folder}/figures")
 
 
 def topic_range_scan(spark: SparkSession, tables_dir: str, k: int = 7) -> DataFrame:
