@@ -236,6 +236,43 @@ def cohort_risk_profile(records: DataFrame, filters: DataFrame, label: str = LAB
     )
 
 
+def cohort_box_summary(records: DataFrame, filters: DataFrame, keys: list[str] | None = None,
+                       value: str = "bmi") -> DataFrame:
+    """Per selection: box-plot figures of a measure per group of non-null keys.
+
+    Records are reduced to (facet combination, group, value, count); the
+    counts are carried through the signature join like the other cohort
+    figures, and the quartiles and whiskers of each (selection, group) come
+    from its distinct values with their counts.
+    """
+    from cardioscope.operators.summaries import box_from_counts
+
+    keys = keys or ["age_category", LABEL]
+    group_cols = [f"_g_{k}" for k in keys]
+    listed = listed_values(filters)
+    sigs = signatures_in_use(filters)
+    v = usable(value)
+    cond = v.isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    base = records.where(cond).select(
+        *FACETS, *[F.col(k).alias(g) for k, g in zip(keys, group_cols)], v.alias("v"))
+    counts = fold_unlisted(base, listed).groupBy(*FACETS, *group_cols, "v").agg(
+        F.count(F.lit(1)).alias("c"))
+    if not sigs:
+        empty = counts.limit(0).select(F.lit(None).cast("long").alias("filter_id"),
+                                       *[F.col(g).alias(k) for k, g in zip(keys, group_cols)],
+                                       "v", "c")
+        return box_from_counts(empty, ["filter_id", *keys])
+    tuples = selection_tuples(filters)
+    masked = _accepted_only(_by_signature(counts, sigs), _accepted_keys(tuples))
+    projected = masked.groupBy("signature", *FACETS, *group_cols, "v").agg(F.sum("c").alias("c"))
+    per_filter = _match(projected, tuples).groupBy("filter_id", *group_cols, "v").agg(
+        F.sum("c").cast("long").alias("c"))
+    renamed = per_filter.withColumnsRenamed(dict(zip(group_cols, keys)))
+    return box_from_counts(renamed, ["filter_id", *keys])
+
+
 def _top_per_group(df: DataFrame, keys: list[str], order: list, n: int) -> DataFrame:
     """At most n rows per group; Spark limits each group before the shuffle."""
     w = Window.partitionBy(*keys).orderBy(*order)

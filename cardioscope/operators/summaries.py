@@ -73,17 +73,22 @@ def box_summary(df: DataFrame, keys: list[str], value: str = BMI) -> DataFrame:
     their counts and the whisker pass reads the reduced table.
     """
     v = usable(value)
-    key_ok = [F.col(k).isNotNull() for k in keys]
     cond = v.isNotNull()
-    for c in key_ok:
-        cond = cond & c
-    distinct_values = materialize(
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    value_counts = (
         df.where(cond)
         .select(*keys, v.alias("v"))
         .groupBy(*keys, "v")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    stats = distinct_values.groupBy(*keys).agg(
+    return box_from_counts(value_counts, keys)
+
+
+def box_from_counts(value_counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Box-plot figures from (keys, v, c): distinct values and their counts."""
+    counts = materialize(value_counts)
+    stats = counts.groupBy(*keys).agg(
         F.sum("c").cast("long").alias("n"),
         F.percentile(F.col("v"), F.array(*[F.lit(p) for p in QUARTILES]), F.col("c")).alias("q"),
     ).select(
@@ -95,7 +100,7 @@ def box_summary(df: DataFrame, keys: list[str], value: str = BMI) -> DataFrame:
         (F.col("q1") - F.lit(WHISKER_REACH) * (F.col("q3") - F.col("q1"))).alias("lo"),
         (F.col("q3") + F.lit(WHISKER_REACH) * (F.col("q3") - F.col("q1"))).alias("hi"),
     )
-    joined = distinct_values.join(fences, keys)
+    joined = counts.join(fences, keys)
     return joined.groupBy(*keys, "n", "q1", "median", "q3").agg(
         F.min(F.when(F.col("v") >= F.col("lo"), F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("upper_whisker"),

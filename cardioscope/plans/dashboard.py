@@ -97,6 +97,23 @@ SELECT q.age_category, q.heart_disease, q.n, q.q1, q.median, q.q3,
                            OR v.bmi > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers
 FROM q JOIN v USING (age_category, heart_disease)
 GROUP BY q.age_category, q.heart_disease, q.n, q.q1, q.median, q.q3"""
+COHORT_BOX_BY_AGE_CLASS_SQL = f"""
+WITH v AS (
+  SELECT filter_id, age_category, heart_disease, bmi FROM ({COHORT_MATCHES_SQL}) m
+  WHERE age_category IS NOT NULL AND heart_disease IS NOT NULL AND bmi IS NOT NULL AND NOT isnan(bmi)
+), q AS (
+  SELECT filter_id, age_category, heart_disease, COUNT(*) AS n,
+         quantile_cont(bmi, 0.25) AS q1, quantile_cont(bmi, 0.5) AS median,
+         quantile_cont(bmi, 0.75) AS q3
+  FROM v GROUP BY filter_id, age_category, heart_disease
+)
+SELECT q.filter_id, q.age_category, q.heart_disease, q.n, q.q1, q.median, q.q3,
+       MIN(CASE WHEN v.bmi >= q.q1 - 1.5 * (q.q3 - q.q1) THEN v.bmi END) AS lower_whisker,
+       MAX(CASE WHEN v.bmi <= q.q3 + 1.5 * (q.q3 - q.q1) THEN v.bmi END) AS upper_whisker,
+       COUNT(*) FILTER (WHERE v.bmi < q.q1 - 1.5 * (q.q3 - q.q1)
+                           OR v.bmi > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers
+FROM q JOIN v USING (filter_id, age_category, heart_disease)
+GROUP BY q.filter_id, q.age_category, q.heart_disease, q.n, q.q1, q.median, q.q3"""
 FALLBACK_SCAN_SQL = f"SELECT {RECORD_COLUMNS_SQL} FROM survey_records"
 
 
@@ -151,6 +168,11 @@ def cohort_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_risk_profile(_records(spark, tables_dir), _filters(spark, tables_dir))
 
 
+def cohort_box_by_age_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The box-plot figure (BMI by age band and answer) of every saved selection."""
+    return cohorts.cohort_box_summary(_records(spark, tables_dir), _filters(spark, tables_dir))
+
+
 def cohort_latest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_latest_rows(_records(spark, tables_dir), _filters(spark, tables_dir))
 

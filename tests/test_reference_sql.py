@@ -30,6 +30,7 @@ CASES = [
     (dashboard.cohort_class_share, dashboard.COHORT_CLASS_SHARE_SQL),
     (dashboard.cohort_risk_profile, dashboard.COHORT_RISK_PROFILE_SQL),
     (dashboard.cohort_latest_rows, dashboard.COHORT_LATEST_ROWS_SQL),
+    (dashboard.cohort_box_by_age_class, dashboard.COHORT_BOX_BY_AGE_CLASS_SQL),
     (dashboard.fallback_scan, dashboard.FALLBACK_SCAN_SQL),
     (training.threshold_scores, training.THRESHOLD_SCORES_SQL),
     (training.roc_auc, training.ROC_AUC_SQL),
