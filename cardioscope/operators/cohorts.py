@@ -28,8 +28,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardioscope.functions.columns import count_if, usable
+from cardioscope.functions.columns import usable
 from cardioscope.operators.ordering import LATEST_COLUMNS
+from cardioscope.operators.summaries import ADDITIVE_MEASURES, additive_measures
 from cardioscope.schema import CONSUMPTION, FACETS, LABEL
 from cardioscope.session import materialize
 
@@ -180,27 +181,17 @@ def cohort_measures(records: DataFrame, filters: DataFrame, label: str = LABEL)
     """
     listed = listed_values(filters)
     sigs = signatures_in_use(filters)
-    names = ["n", "smoking_yes", "exercise_yes"] + [
-        f"{s}_{k}" for _, s in CONSUMPTION for k in ("sum", "count")]
-    # The flags are facets too: keep their exact text for the 'Yes' counts by
-    # aggregating before folding.
+    names = ADDITIVE_MEASURES
+    # The flags are facets too: take their 'Yes' tests before folding.
     combos = (
         fold_unlisted(
-            records.select(*FACETS, label, "alcohol_consumption", "fruit_consumption",
-                           "green_vegetables_consumption", "fried_potato_consumption",
+            records.select(*FACETS, label, *[c for c, _ in CONSUMPTION],
                            (F.col("smoking_history") == F.lit("Yes")).alias("_smokes"),
                            (F.col("exercise") == F.lit("Yes")).alias("_exercises")),
             listed,
         )
         .groupBy(*FACETS, label)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            count_if(F.col("_smokes")).alias("smoking_yes"),
-            count_if(F.col("_exercises")).alias("exercise_yes"),
-            *[x for column, short in CONSUMPTION for x in (
-                F.sum(usable(column)).alias(f"{short}_sum"),
-                F.count(usable(column)).alias(f"{short}_count"))],
-        )
+        .agg(*additive_measures(F.col("_smokes"), F.col("_exercises")))
     )
     if not sigs:
         return combos.limit(0).select(F.lit(None).cast("long").alias("filter_id"), label, *names)

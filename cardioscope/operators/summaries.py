@@ -185,6 +185,28 @@ def risk_profile_aggs() -> list:
     return out
 
 
+# Additive measures of a group of records, from which class shares and risk
+# profiles of any union of groups follow by summing.
+ADDITIVE_MEASURES = ["n", "smoking_yes", "exercise_yes"] + [
+    f"{short}_{kind}" for _, short in CONSUMPTION for kind in ("sum", "count")]
+
+
+def additive_measures(smokes: F.Column | None = None, exercises: F.Column | None = None) -> list:
+    """Row count, 'Yes' counts of smoking and exercise, and sums and counts of
+    the usable consumption values (named as in ``ADDITIVE_MEASURES``)."""
+    smokes = smokes if smokes is not None else F.col("smoking_history") == F.lit("Yes")
+    exercises = exercises if exercises is not None else F.col("exercise") == F.lit("Yes")
+    out = [
+        F.count(F.lit(1)).alias("n"),
+        count_if(smokes).alias("smoking_yes"),
+        count_if(exercises).alias("exercise_yes"),
+    ]
+    for column, short in CONSUMPTION:
+        out += [F.sum(usable(column)).alias(f"{short}_sum"),
+                F.count(usable(column)).alias(f"{short}_count")]
+    return out
+
+
 def risk_profile(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Per non-null label: n, percent smokers and exercisers, mean consumption.
 

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from cardioscope.functions.columns import age_midpoint, label_to_binary, predict
 from cardioscope.operators import encoding, evaluation, models, sampling
 from cardioscope.operators.cleaning import clean_records
 from cardioscope.plans.sql_fragments import AGE_MIDPOINT_SQL, CLEANED_WHERE, RECORD_COLUMNS_SQL
-from cardioscope.schema import COLUMN_TO_WIRE, FEATURE_SLOTS, LABEL, PREDICTED_LABEL, REPORT_COLUMNS, WIRE_TO_COLUMN
+from cardioscope.schema import FEATURE_SLOTS, LABEL, PREDICTED_LABEL, REPORT_COLUMNS, WIRE_TO_COLUMN
 from cardioscope.session import job_dir, materialize
 from cardioscope.sources.records import read_report, read_survey_records
 from cardioscope.sources.sinks import write_csv_report

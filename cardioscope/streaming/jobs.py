@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardioscope.functions.columns import bmi_age_ratio, count_if, usable
+from cardioscope.functions.columns import bmi_age_ratio
 from cardioscope.operators.cleaning import BMI_HIGH, BMI_LOW, drop_incomplete
 from cardioscope.operators.models import score
-from cardioscope.schema import ANSWERS, CONSUMPTION, FACETS, LABEL
+from cardioscope.operators.summaries import ADDITIVE_MEASURES, additive_measures
+from cardioscope.schema import ANSWERS, FACETS, LABEL
 from cardioscope.sources.topic import TopicSource, decode_topic
 
 PREVIEW_COLUMNS = ["general_health", "age_category", "bmi", "heart_disease", "predicted_heart_disease"]
@@ -238,21 +239,7 @@ class LiveTable:
 SUMMARY_KEYS = [*FACETS, LABEL]
 
 
-def summary_aggs() -> list:
-    """Additive measures per facet combination, from which any figure follows."""
-    out = [
-        F.count(F.lit(1)).alias("n"),
-        count_if(F.col("smoking_history") == F.lit("Yes")).alias("smoking_yes"),
-        count_if(F.col("exercise") == F.lit("Yes")).alias("exercise_yes"),
-    ]
-    for column, short in CONSUMPTION:
-        out += [F.sum(usable(column)).alias(f"{short}_sum"),
-                F.count(usable(column)).alias(f"{short}_count")]
-    return out
-
-
-SUMMARY_MEASURES = ["n", "smoking_yes", "exercise_yes"] + [
-    f"{s}_{k}" for _, s in CONSUMPTION for k in ("sum", "count")]
+SUMMARY_MEASURES = ADDITIVE_MEASURES
 
 
 def start_live_summaries(spark: SparkSession, source: TopicSource, paths: StreamPaths,
@@ -264,7 +251,7 @@ def start_live_summaries(spark: SparkSession, source: TopicSource, paths: Stream
     bounded by the number of combinations, not by the number of messages.
     """
     rows = live_rows(decoded_stream(spark, source, object_flag=True))
-    agg = rows.groupBy(*SUMMARY_KEYS).agg(*summary_aggs())
+    agg = rows.groupBy(*SUMMARY_KEYS).agg(*additive_measures())
     writer = BatchWriter(paths.output, preview_rows=0)
     return _trigger(agg.writeStream.outputMode("update").foreachBatch(writer)
                     .option("checkpointLocation", paths.checkpoint), trigger).start()
@@ -272,7 +259,7 @@ def start_live_summaries(spark: SparkSession, source: TopicSource, paths: Stream
 
 def merge_summaries(history: DataFrame, stream_state: DataFrame | None) -> DataFrame:
     """History totals plus the latest stream totals of each combination."""
-    hist = history.groupBy(*SUMMARY_KEYS).agg(*summary_aggs())
+    hist = history.groupBy(*SUMMARY_KEYS).agg(*additive_measures())
     if stream_state is None:
         return hist
     latest = (
