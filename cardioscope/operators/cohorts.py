@@ -300,18 +300,20 @@ def _latest_per_selection(rows: DataFrame, sigs: list[int], tuples: DataFrame, o
 
 
 def cohort_latest_rows(records: DataFrame, filters: DataFrame, n: int = 50,
-                       columns: list[str] | None = None, frontier: int | None = None) -> DataFrame:
+                       columns: list[str] | None = None, frontier: int | None = None,
+                       growth: int = 64) -> DataFrame:
     """Per selection: its n most recently arrived matching records, ranked.
 
     Candidates are first cut to the latest n rows of each facet combination
     (a selection's latest rows are always among them) and checkpointed.
-    Then:
-
-    * frontier pass: the ``frontier`` newest candidates are matched against
-      every selection; a selection with n matches there is done, since
-      every candidate outside the frontier is older;
-    * the remaining (narrow) selections are matched against all candidates,
-      replicated only over their own signatures.
+    Selections are then resolved in passes over growing *prefixes* of the
+    candidates in arrival order: all candidates at or after a time cut.  A
+    selection with n matches inside a prefix is done, since every candidate
+    outside it is older.  The cuts are approximate quantiles of arrival time
+    chosen so the prefixes hold about ``frontier``, ``frontier * growth``, ...
+    rows (a larger prefix only while it is at most 1/growth of the table);
+    the last pass covers all candidates for the narrow selections still open.  Each pass replicates its prefix only over the signatures of
+    the selections still open.
     """
     columns = columns or LATEST_COLUMNS
     frontier = frontier or n * 40
@@ -326,15 +328,35 @@ def cohort_latest_rows(records: DataFrame, filters: DataFrame, n: int = 50,
     if not sigs:
         return base.limit(0).select(F.lit(None).cast("long").alias("filter_id"),
                                     F.lit(None).cast("int").alias("rank"), *out_cols)
-    candidates = materialize(_top_per_group(fold_unlisted(base, listed), FACETS, order, n))
-    tuples = selection_tuples(filters)
-
-    near = _latest_per_selection(candidates.orderBy(*order).limit(frontier), sigs, tuples, order, n)
-    near = materialize(near)
-    done = near.where(F.col("rank") == n).select("filter_id")
-    rest = tuples.join(done, "filter_id", "left_anti")
-    rest_sigs = sorted(r[0] for r in rest.select("signature").distinct().collect())
-    result = near.join(done, "filter_id", "left_semi")
-    if rest_sigs:
-        result = result.unionByName(_latest_per_selection(candidates, rest_sigs, rest, order, n))
+    candidates = materialize(
+        _top_per_group(fold_unlisted(base, listed), FACETS, order, n)
+        .withColumn("_t", F.col("_o_arrived_at").cast("double")))
+    # Prefix sizes: the frontier, then growth-fold larger ones while a pass
+    # still covers at most 1/growth of the candidates (so it costs far less
+    # than the final pass it may avoid).
+    total = candidates.count()
+    fractions = []
+    size = frontier
+    while size < total and (not fractions or size * growth <= total):
+        fractions.append(1.0 - size / total)
+        size *= growth
+    cuts = candidates.approxQuantile("_t", fractions, 0.001) if fractions else []
+    open_tuples = selection_tuples(filters)
+    parts = []
+    for cut in [*sorted(set(cuts), reverse=True), None]:
+        open_sigs = sorted(r[0] for r in open_tuples.select("signature").distinct().collect())
+        if not open_sigs:
+            break
+        prefix = candidates if cut is None else candidates.where(F.col("_t") >= F.lit(cut))
+        found = _latest_per_selection(prefix, open_sigs, open_tuples, order, n)
+        if cut is None:
+            parts.append(found)
+            break
+        found = materialize(found)
+        done = found.where(F.col("rank") == n).select("filter_id")
+        parts.append(found.join(done, "filter_id", "left_semi"))
+        open_tuples = open_tuples.join(done, "filter_id", "left_anti")
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
     return result.select("filter_id", "rank", *out_cols)
