@@ -113,3 +113,24 @@ def test_publish_round_trip_every_record(spark, small_tables_dir):
     source = read_survey_records(spark, small_tables_dir).select("record_id", *ANSWERS)
     assert back.count() == source.count()
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+
+
+def test_live_jobs_restart_without_double_counting(spark, small_tables_dir):
+    from cardioscope.session import job_dir
+    from cardioscope.sources.records import read_survey_records
+
+    source = streams.record_topic(small_tables_dir)
+    records = read_survey_records(spark, small_tables_dir)
+
+    table = jobs.LiveTable(job_dir(spark, "live_restart", fresh=True))
+    table.seed_history(records)
+    for _ in range(2):
+        jobs.run_to_end(table.start(spark, source))
+    once = streams.live_table(spark, small_tables_dir)
+    assert table.read(spark).count() == once.count()
+
+    paths = jobs.StreamPaths.under(job_dir(spark, "summaries_restart", fresh=True))
+    for _ in range(2):
+        jobs.run_to_end(jobs.start_live_summaries(spark, source, paths, trigger=None))
+    merged = jobs.merge_summaries(jobs.history_rows(records), spark.read.parquet(paths.output))
+    assert merged.agg(F.sum("n")).first()[0] == once.count()
