@@ -98,10 +98,7 @@ def selection_tuples(filters: DataFrame) -> DataFrame:
     is constrained.
     """
     lists = _clean_lists(filters)
-    sig = reduce(lambda a, b: a + b, [
-        F.when(F.size(F.col(f)) > 0, F.lit(1 << i)).otherwise(F.lit(0)) for i, f in enumerate(FACETS)
-    ])
-    out = lists.withColumn("signature", sig.cast("int"))
+    out = lists.withColumn("signature", _signature().cast("int"))
     for f in FACETS:
         accepted = F.when(F.size(F.col(f)) > 0, F.col(f)).otherwise(
             F.array(F.lit(None).cast("string")))
@@ -109,33 +106,51 @@ def selection_tuples(filters: DataFrame) -> DataFrame:
     return out.select("filter_id", "signature", *FACETS)
 
 
-def signatures_in_use(filters: DataFrame) -> list[int]:
-    """Distinct signatures of the saved selections (at most 1024 values)."""
-    sig = reduce(lambda a, b: a + b, [
-        F.when(F.size(F.coalesce(F.col(f), F.array().cast("array<string>"))) > 0,
-               F.lit(1 << i)).otherwise(F.lit(0))
+def _signature() -> F.Column:
+    """Bit i set when facet i's cleaned list is non-empty."""
+    return reduce(lambda a, b: a + b, [
+        F.when(F.size(F.col(f)) > 0, F.lit(1 << i)).otherwise(F.lit(0))
         for i, f in enumerate(FACETS)
     ])
-    return sorted(r[0] for r in filters.select(sig.alias("s")).distinct().collect())
 
 
-def listed_values(filters: DataFrame) -> dict[str, list[str]] | None:
-    """Distinct values listed per facet across selections, or None when too many."""
+def selection_metadata(filters: DataFrame) -> tuple[dict[str, list[str]] | None, list[int]]:
+    """Listed values per facet (None when too many) and the signatures in use.
+
+    One small job: both come from the distinct (kind, facet, value) rows of
+    the selections, bounded by the vocabulary plus at most 1024 signatures.
+    """
     lists = _clean_lists(filters)
-    pairs = (
+    values = (
         lists.select(F.explode(F.array(*[
             F.struct(F.lit(f).alias("facet"), F.col(f).alias("vals")) for f in FACETS
         ])).alias("p"))
-        .select("p.facet", F.explode("p.vals").alias("value"))
-        .distinct()
+        .select(F.lit("value").alias("kind"), "p.facet", F.explode("p.vals").alias("value"))
     )
-    rows = pairs.limit(MAX_LISTED_VALUES + 1).collect()
-    if len(rows) > MAX_LISTED_VALUES:
-        return None
-    out: dict[str, list[str]] = {f: [] for f in FACETS}
-    for r in rows:
-        out[r["facet"]].append(r["value"])
-    return out
+    signatures = lists.select(F.lit("signature").alias("kind"), F.lit(None).cast("string").alias("facet"),
+                              _signature().cast("string").alias("value"))
+    limit = MAX_LISTED_VALUES + 1024
+    rows = values.unionByName(signatures).distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
+        # Too many listed values to fold; the signatures alone are few.
+        sigs = sorted(int(r[0]) for r in signatures.select("value").distinct().collect())
+        return None, sigs
+    sigs = sorted(int(r["value"]) for r in rows if r["kind"] == "signature")
+    pairs = [r for r in rows if r["kind"] == "value"]
+    listed: dict[str, list[str]] = {f: [] for f in FACETS}
+    for r in pairs:
+        listed[r["facet"]].append(r["value"])
+    return listed, sigs
+
+
+def signatures_in_use(filters: DataFrame) -> list[int]:
+    """Distinct signatures of the saved selections (at most 1024 values)."""
+    return selection_metadata(filters)[1]
+
+
+def listed_values(filters: DataFrame) -> dict[str, list[str]] | None:
+    """Distinct values listed per facet across selections, or None when too many."""
+    return selection_metadata(filters)[0]
 
 
 def fold_unlisted(df: DataFrame, listed: dict[str, list[str]] | None) -> DataFrame:
@@ -179,8 +194,7 @@ def cohort_measures(records: DataFrame, filters: DataFrame, label: str = LABEL)
 
     Labels keep their exact text; rows with a null label are kept as a group.
     """
-    listed = listed_values(filters)
-    sigs = signatures_in_use(filters)
+    listed, sigs = selection_metadata(filters)
     names = ADDITIVE_MEASURES
     # The flags are facets too: take their 'Yes' tests before folding.
     combos = (
@@ -240,8 +254,7 @@ def cohort_box_summary(records: DataFrame, filters: DataFrame, keys: list[str] |
 
     keys = keys or ["age_category", LABEL]
     group_cols = [f"_g_{k}" for k in keys]
-    listed = listed_values(filters)
-    sigs = signatures_in_use(filters)
+    listed, sigs = selection_metadata(filters)
     v = usable(value)
     cond = v.isNotNull()
     for k in keys:
@@ -317,8 +330,7 @@ def cohort_latest_rows(records: DataFrame, filters: DataFrame, n: int = 50,
     """
     columns = columns or LATEST_COLUMNS
     frontier = frontier or n * 40
-    listed = listed_values(filters)
-    sigs = signatures_in_use(filters)
+    listed, sigs = selection_metadata(filters)
     # Output columns travel under private names: some of them are facets,
     # and facets get folded and masked on the way.
     keep = list(dict.fromkeys(columns + ["arrived_at", "record_id"]))

@@ -221,3 +221,17 @@ def test_approx_quartiles_within_rank_tolerance(spark, tables_dir):
         for p, q in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
             ranks = [i for i, v in enumerate(values) if v == q]
             assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= 0.01 * n, (key, p)
+
+
+def test_cohort_results_same_without_folding(spark, small_tables_dir, monkeypatch):
+    from cardioscope.plans import dashboard
+
+    folded = dashboard.cohort_risk_profile(spark, small_tables_dir).collect()
+    latest = dashboard.cohort_latest_rows(spark, small_tables_dir).collect()
+    monkeypatch.setattr(cohorts, "MAX_LISTED_VALUES", 1)
+    assert cohorts.listed_values(spark.read.parquet(f"{small_tables_dir}/cohort_filters.parquet")) is None
+    unfolded = dashboard.cohort_risk_profile(spark, small_tables_dir).collect()
+    latest_unfolded = dashboard.cohort_latest_rows(spark, small_tables_dir).collect()
+    key = lambda r: tuple(str(v) for v in r)
+    assert sorted(folded, key=key) == sorted(unfolded, key=key)
+    assert sorted(latest, key=key) == sorted(latest_unfolded, key=key)
