@@ -137,6 +137,8 @@ def selection_metadata(filters: DataFrame) -> tuple[dict[str, list[str]] | None,
         return None, sigs
     sigs = sorted(int(r["value"]) for r in rows if r["kind"] == "signature")
     pairs = [r for r in rows if r["kind"] == "value"]
+    if len(pairs) > MAX_LISTED_VALUES:
+        return None, sigs
     listed: dict[str, list[str]] = {f: [] for f in FACETS}
     for r in pairs:
         listed[r["facet"]].append(r["value"])
