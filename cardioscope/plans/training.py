@@ -13,6 +13,7 @@ scores) let the evaluation jobs run without any fitted model.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -513,11 +514,16 @@ def train_and_compare(spark: SparkSession, tables_dir: str, seed: int = SEED) ->
     Metrics come from one grouped evaluation over the union of the three
     models' test predictions.
     """
-    run = fit_save_and_report(spark, tables_dir, seed)
-    ts = run.training
+    ts = training_set(spark, tables_dir, seed)
     train, test = _train_rows(ts.rows), _test_rows(ts.rows)
-    logistic = models.fit_logistic(train)
-    network = _network(ts)
+    # The three fits are independent chains of short Spark jobs over the same
+    # checkpointed rows; submitting them from three threads lets the
+    # scheduler overlap them instead of leaving cores idle between jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        forest_job = pool.submit(fit_save_and_report, spark, tables_dir, seed, ts)
+        logistic_job = pool.submit(models.fit_logistic, train)
+        network_job = pool.submit(_network, ts)
+        run, logistic, network = forest_job.result(), logistic_job.result(), network_job.result()
     scored = (
         run.test_scored.select(F.lit("random_forest").alias("model"), "label", "p_yes", "prediction")
         .unionByName(models.score(logistic, test, strict_threshold=True).select(
