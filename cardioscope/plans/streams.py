@@ -26,6 +26,13 @@ from cardioscope.streaming import jobs
 MESSAGES_TABLE = "record_messages"
 
 
+# Reference SQL: the demo reads back the first seven of the first twenty
+# records by id, with the values they were sent with.
+DEMO_SEND_AND_READ_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY record_id) - 1 AS BIGINT) AS "offset", {", ".join(ANSWERS)}
+FROM survey_records QUALIFY "offset" <= 6"""
+
+
 def record_topic(tables_dir: str) -> TopicSource:
     """The record topic dump kept in the tables folder."""
     return TopicSource(path=tables_dir.rstrip("/"), file_glob=f"{MESSAGES_TABLE}.parquet")

@@ -183,6 +183,21 @@ SELECT record_id,
          AS scaled_features
 FROM l JOIN s USING (i)
 GROUP BY rid, record_id"""
+PREPARE_FEATURES_SQL = f"""
+WITH codes AS ({INDEX_CATEGORIES_SQL}),
+b AS ({BALANCE_CLASSES_SQL}),
+f AS (SELECT r.record_id,
+             CAST(CASE WHEN r.heart_disease = 'Yes' THEN 1 WHEN r.heart_disease = 'No' THEN 0 END AS DOUBLE)
+               AS label,
+             {FEATURE_ARRAY_SQL} AS features
+      FROM b r),
+x AS (SELECT row_number() OVER () AS rid, * FROM f),
+l AS (SELECT rid, i, features[i] AS v FROM x, range(1, 19) t(i)),
+s AS (SELECT i, AVG(v) AS m, STDDEV_SAMP(v) AS sd FROM l GROUP BY i),
+z AS (SELECT rid, list(CASE WHEN s.sd > 0 THEN (l.v - s.m) / s.sd ELSE 0.0 END ORDER BY l.i)::DOUBLE[]
+               AS scaled_features
+      FROM l JOIN s USING (i) GROUP BY rid)
+SELECT x.record_id, x.label, x.features, z.scaled_features FROM x JOIN z USING (rid)"""
 COMPARE_SCORERS_SQL = f"""
 WITH base AS ({SCORED_ROWS_SQL.replace("AS score", "AS score, " + AGE_MIDPOINT_SQL + " / 128.0 AS age_score, bmi / 64.0 AS bmi_score")}),
 s AS (

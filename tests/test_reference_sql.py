@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardioscope.plans import dashboard, exploration, training
+from cardioscope.plans import dashboard, exploration, streams, training
 from tests.compare import assert_same
 
 CASES = [
@@ -48,6 +48,8 @@ CASES = [
     (training.index_label, training.INDEX_LABEL_SQL),
     (training.assemble_features, training.ASSEMBLE_FEATURES_SQL),
     (training.standardize, training.STANDARDIZE_SQL),
+    (training.prepare_features, training.PREPARE_FEATURES_SQL),
+    (streams.demo_send_and_read, streams.DEMO_SEND_AND_READ_SQL),
 ]
 
 
