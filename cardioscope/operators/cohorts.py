@@ -16,9 +16,16 @@ with records:
    2^10 of them).  Its lists expand into the tuples of accepted values over
    those facets only.
 3. Combinations are replicated once per signature in use, with unconstrained
-   facets masked to null, and re-aggregated; a null-safe equi-join on
-   (signature, masked tuple) then hands every selection exactly the
+   facets masked to null; a semi-join against the accepted (signature,
+   tuple) keys (broadcast when their count is small) drops projections no
+   selection accepts, the rest is re-aggregated, and a null-safe equi-join
+   on (signature, masked tuple) hands every selection exactly the
    combinations it accepts.
+
+Latest rows per selection keep the latest n rows of each combination, then
+resolve selections over growing arrival-time prefixes of that table (see
+``cohort_latest_rows``).  Box plots per selection carry (value, count) pairs
+through the same join.
 """
 
 from __future__ import annotations
