@@ -134,3 +134,32 @@ def test_live_jobs_restart_without_double_counting(spark, small_tables_dir):
         jobs.run_to_end(jobs.start_live_summaries(spark, source, paths, trigger=None))
     merged = jobs.merge_summaries(jobs.history_rows(records), spark.read.parquet(paths.output))
     assert merged.agg(F.sum("n")).first()[0] == once.count()
+
+
+def test_topic_range_takes_k_smallest_offsets_per_partition(spark):
+    from cardioscope.sources.topic import topic_range
+
+    # Made-up topic records: partition 0 has 16 messages, partition 3 only 3.
+    rows = [(b'{"BMI": 20.5}', p, o) for p, offs in ((0, range(5, 21)), (3, range(100, 103))) for o in offs]
+    df = spark.createDataFrame(rows, "value binary, partition int, offset long").withColumn(
+        "timestamp", F.current_timestamp())
+    got = sorted((r.partition, r.offset, r.bmi) for r in topic_range(df, 7).collect())
+    assert got == [(0, o, 20.5) for o in range(5, 12)] + [(3, o, 20.5) for o in range(100, 103)]
+
+
+def test_topic_folder_numbers_new_partitions_from_zero(spark):
+    from cardioscope.session import job_dir
+    from cardioscope.sources.topic import TopicSource, publish
+
+    target = TopicSource(path=f"{job_dir(spark, 'topic_numbering', fresh=True)}/t")
+    first = spark.createDataFrame([(f'{{"BMI": {i}}}',) for i in range(10)], "value string").repartition(2)
+    assert publish(first, target) == 10
+    second = spark.createDataFrame([('{"BMI": 1}',)] * 4, "value string").coalesce(1)
+    assert publish(second, target) == 4
+    written = target.read(spark)
+    per_partition = {r.partition: sorted(x for x in r.offsets)
+                     for r in written.groupBy("partition").agg(F.collect_list("offset").alias("offsets")).collect()}
+    assert sorted(per_partition) == [0, 1, 2]
+    for offsets in per_partition.values():
+        assert offsets == list(range(len(offsets)))
+    assert len(per_partition[2]) == 4
