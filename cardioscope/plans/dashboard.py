@@ -140,31 +140,38 @@ def facet_filter(spark: SparkSession, tables_dir: str, filter_id: int | None = N
 
 
 def class_share(spark: SparkSession, tables_dir: str, filter_id: int | None = None) -> DataFrame:
+    """Pie figure: count and share per answer among the selected records."""
     return summaries.class_share(selected_records(spark, tables_dir, filter_id))
 
 
 def risk_profile(spark: SparkSession, tables_dir: str, filter_id: int | None = None) -> DataFrame:
+    """Bar figure: smokers, exercisers and mean consumption per answer."""
     return summaries.risk_profile(selected_records(spark, tables_dir, filter_id))
 
 
 def latest_rows(spark: SparkSession, tables_dir: str, filter_id: int | None = None,
                 n: int = 50) -> DataFrame:
+    """Scatter figure: the latest selected records by arrival."""
     return ordering.latest_rows(selected_records(spark, tables_dir, filter_id), n)
 
 
 def box_by_age_class(spark: SparkSession, tables_dir: str, filter_id: int | None = None) -> DataFrame:
+    """Box figure: BMI per age band and answer among the selected records."""
     return summaries.box_summary(selected_records(spark, tables_dir, filter_id), [AGE, LABEL])
 
 
 def facet_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct values of each facet, for the selection menus."""
     return summaries.facet_values(_records(spark, tables_dir))
 
 
 def cohort_class_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pie figure of every saved selection."""
     return cohorts.cohort_class_share(_records(spark, tables_dir), _filters(spark, tables_dir))
 
 
 def cohort_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bar figure of every saved selection."""
     return cohorts.cohort_risk_profile(_records(spark, tables_dir), _filters(spark, tables_dir))
 
 
@@ -174,6 +181,7 @@ def cohort_box_by_age_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cohort_latest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scatter figure (latest 50 rows) of every saved selection."""
     return cohorts.cohort_latest_rows(_records(spark, tables_dir), _filters(spark, tables_dir))
 
 

@@ -117,6 +117,7 @@ GROUP BY a.var, b.var"""
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw survey history under its declared schema."""
     return read_survey_records(spark, tables_dir)
 
 
@@ -150,54 +151,67 @@ def eda_sql_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and mean, minimum and maximum BMI of the raw records."""
     return summaries.overview(records(spark, tables_dir))
 
 
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records per exact heart-disease answer (null is a group)."""
     return summaries.class_counts(records(spark, tables_dir))
 
 
 def mean_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean usable BMI per exact heart-disease answer."""
     return summaries.mean_by_class(records(spark, tables_dir))
 
 
 def category_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records per exact age category, in code-point order, null last."""
     return summaries.category_frequency(records(spark, tables_dir), AGE)
 
 
 def box_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BMI box-plot figures per heart-disease answer over all raw records."""
     return summaries.box_summary(records(spark, tables_dir), [LABEL])
 
 
 def approx_box_by_age_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based BMI quartiles per age category and answer, for very large inputs."""
     return summaries.approx_quartiles(records(spark, tables_dir), [AGE, LABEL])
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairwise-complete Pearson correlations of BMI and the consumption columns."""
     return summaries.correlation_matrix(records(spark, tables_dir))
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records with every answer present (NaN counts as missing)."""
     return cleaning.drop_incomplete(records(spark, tables_dir))
 
 
 def range_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records with 10 < BMI < 60."""
     return cleaning.bmi_in_range(records(spark, tables_dir))
 
 
 def class_filter(spark: SparkSession, tables_dir: str, value: str = "Yes") -> DataFrame:
+    """Raw records whose heart-disease answer equals ``value`` exactly."""
     return cleaning.class_filter(records(spark, tables_dir), value)
 
 
 def age_midpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's age category with the midpoint of its band."""
     return records(spark, tables_dir).select("record_id", AGE, midpoint_of(AGE).alias("age_midpoint"))
 
 
 def label_to_binary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's heart-disease answer coded 1 / 0 / null."""
     return records(spark, tables_dir).select("record_id", LABEL, label_code(LABEL).alias("label"))
 
 
 def head_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The first n records by record id, ranked."""
     return ordering.head_rows(records(spark, tables_dir), n)
 
 

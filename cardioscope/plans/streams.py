@@ -43,18 +43,21 @@ def _finish(query) -> None:
 
 
 def stream_decode_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic message decoded, as stored by the preview stream."""
     paths = jobs.StreamPaths.under(job_dir(spark, "decode_preview", fresh=True))
     _finish(jobs.start_decode_preview(spark, record_topic(tables_dir), paths))
     return jobs.read_store(spark, paths.output)
 
 
 def stream_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned decoded messages with the BMI-to-age ratio, as streamed."""
     paths = jobs.StreamPaths.under(job_dir(spark, "prepare", fresh=True))
     _finish(jobs.start_prepare(spark, record_topic(tables_dir), paths))
     return jobs.read_store(spark, paths.output)
 
 
 def stream_distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One streamed message per payload record id (retries dropped)."""
     paths = jobs.StreamPaths.under(job_dir(spark, "distinct_records", fresh=True))
     _finish(jobs.start_distinct_records(spark, record_topic(tables_dir), paths))
     return spark.read.parquet(paths.output)
@@ -78,6 +81,7 @@ def _live_table(spark: SparkSession, tables_dir: str) -> jobs.LiveTable:
 
 
 def live_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History plus every streamed JSON-object message, aligned by name."""
     return _live_table(spark, tables_dir).read(spark)
 
 
@@ -118,6 +122,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, filter_id: int | Non
 
 
 def topic_range_scan(spark: SparkSession, tables_dir: str, k: int = 7) -> DataFrame:
+    """The first k messages of every topic partition, decoded."""
     return topic_range(record_topic(tables_dir).read(spark), k)
 
 

@@ -234,24 +234,29 @@ FROM k JOIN a USING (scorer)"""
 
 
 def threshold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled cleaned rows with the age-and-smoking score and its prediction."""
     return scored_rows(spark, tables_dir)
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC AUC of the age-and-smoking score."""
     return evaluation.roc_auc(scored_rows(spark, tables_dir))
 
 
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of the age-and-smoking score's predictions."""
     counts = evaluation.confusion_counts(scored_rows(spark, tables_dir))
     return counts.select(evaluation.accuracy_col().alias("accuracy"))
 
 
 def weighted_prf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class-size weighted precision, recall and F1 of the rule-based predictions."""
     return evaluation.confusion_counts(scored_rows(spark, tables_dir)).select(
         *evaluation.weighted_prf_cols())
 
 
 def binary_prf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive-class precision, recall and F1 of the rule-based predictions."""
     return evaluation.confusion_counts(scored_rows(spark, tables_dir)).select(
         *evaluation.binary_prf_cols())
 
@@ -266,6 +271,7 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean clipped cross-entropy of the age-and-smoking score."""
     return evaluation.log_loss(scored_rows(spark, tables_dir))
 
 
@@ -286,15 +292,18 @@ def compare_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned survey history with the BMI-to-age ratio."""
     return clean_records(read_survey_records(spark, tables_dir))
 
 
 def fraction_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
                     seed: int = SEED) -> DataFrame:
+    """A seeded sample of the raw records by record id."""
     return sampling.fraction_sample(read_survey_records(spark, tables_dir), fraction, seed)
 
 
 def balance_classes(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Cleaned records with 'No' rows sampled down to about the 'Yes' count."""
     return sampling.balance_classes(cleaned_records(spark, tables_dir), seed)
 
 
@@ -303,11 +312,13 @@ def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Labelled cleaned records marked 'train' or 'test' by record id."""
     return sampling.train_test_split(_labelled(spark, tables_dir), seed).select(
         "record_id", LABEL, "split")
 
 
 def validation_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Labelled cleaned records marked 'train', 'validation' or 'test'."""
     return sampling.validation_split(_labelled(spark, tables_dir), seed).select(
         "record_id", LABEL, "split")
 
@@ -317,14 +328,17 @@ def validation_split(spark: SparkSession, tables_dir: str, seed: int = SEED) ->
 
 
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency codes of the eleven categorical answers over cleaned rows."""
     return encoding.category_codes(cleaned_records(spark, tables_dir))
 
 
 def index_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed label codes of cleaned rows (No 0, Yes 1)."""
     return encoding.with_label(cleaned_records(spark, tables_dir)).select("record_id", LABEL, "label")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw 18-slot feature array of each cleaned row."""
     cleaned = cleaned_records(spark, tables_dir)
     prep = encoding.unscaled_preparation(cleaned)
     return encoding.as_arrays(prep.transform(cleaned), encoding.FEATURES).select(
@@ -332,6 +346,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The z-scored 18-slot feature array of each cleaned row."""
     cleaned = cleaned_records(spark, tables_dir)
     prep = encoding.fit_preparation(cleaned)
     return encoding.as_arrays(prep.transform(cleaned), encoding.SCALED).select(
@@ -371,6 +386,7 @@ def training_set(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Trai
 
 
 def prepare_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balanced training rows with label, raw and standardised features."""
     ts = training_set(spark, tables_dir)
     return encoding.as_arrays(ts.rows, encoding.FEATURES, encoding.SCALED).select(
         "record_id", "label", encoding.FEATURES, encoding.SCALED)
@@ -434,6 +450,7 @@ def _forest_fit(spark: SparkSession, tables_dir: str):
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forest's impurity importances by feature name."""
     _, forest = _forest_fit(spark, tables_dir)
     return models.importances(spark, forest)
 
@@ -555,6 +572,7 @@ def train_and_compare(spark: SparkSession, tables_dir: str, seed: int = SEED) ->
 
 
 def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out metrics of forest, regression and network, one row each."""
     return train_and_compare(spark, tables_dir).metrics
 
 
@@ -577,5 +595,6 @@ def recheck_report(report: DataFrame) -> DataFrame:
 
 
 def recheck_prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics recomputed from the exported report's two label columns."""
     run = fit_save_and_report(spark, tables_dir)
     return recheck_report(read_report(spark, run.report_path))
