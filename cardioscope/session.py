@@ -66,15 +66,12 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return the written copy.
+    """Write ``df`` as Parquet to the shared folder and return the written table.
 
-    Cuts the lineage, so later jobs re-read the rows instead of recomputing
-    them, and the copy survives the loss of any executor.  The frame is
-    cached only while the checkpoint is written, so it is computed once.
+    Cuts the lineage, so later jobs read the rows, and only the columns they
+    need, instead of recomputing them, and the copy survives the loss of any
+    executor.
     """
-    shared_dir(df.sparkSession)
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    path = f"{job_dir(df.sparkSession, 'table', fresh=True)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
