@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from cardioscope.llm import decontamination, line_frequency, sharding, simhash, source_mixing
+from cardioscope.llm import (
+    chunk_dedup,
+    context_tree,
+    decontamination,
+    html_extraction,
+    line_frequency,
+    sharding,
+    simhash,
+    source_mixing,
+    token_counts,
+    warc,
+)
 from cardioscope.session import read_table
 
 SHARDS = 40
@@ -56,3 +67,33 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate class of every document."""
     return simhash.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of them, by id, is kept from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return context_tree.score_documents(read_table(spark, tables_dir, "documents"), held_out)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document under a public vocabulary, for token budgets."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
+    return token_counts.count_tokens(documents, token_counts.vocabulary())
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages as WARC and list what the archives hold, as one capture history."""
+    index = warc.archive_pages(read_table(spark, tables_dir, "pages"))
+    first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return index.select(*first, *(name for name in index.columns if name not in first))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html_extraction.extract_text(pages, html_extraction.learn_labeller(pages))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that repeat passages of others, without these passages."""
+    return chunk_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))

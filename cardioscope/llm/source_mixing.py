@@ -25,7 +25,7 @@ from cardioscope.session import materialize
 
 MAX_REPEATS = 3
 #: Steps of rank in which a source's words are summed before the cut is sought in one of them.
-STEPS = 1 << 16
+STEPS = 1 << 12
 
 
 def word_count(text: str) -> Column:
