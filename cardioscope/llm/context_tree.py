@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardioscope.llm.texts import map_texts, utf8
+from cardioscope.llm.texts import map_texts, shards, utf8
 from cardioscope.session import materialize
 
 #: At most 5: a byte and its context fill six bytes of a number.
@@ -41,6 +41,8 @@ FREQUENT_WORDS = 1 << 18
 #: The word model's token for the end of a text, which no word can be.
 END = b"\n"
 
+#: Text held as numbers at once; they take some fifty times its size.
+SHARD_BYTES = 4 << 20
 #: Texts scored at once, numbered in the two bytes that a context leaves free.
 MOST_TEXTS = 1 << 16
 LOG_2 = np.log(2)
@@ -73,7 +75,8 @@ def low_bytes(count: int) -> np.uint64:
 
 def context_counts(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (depth, context, byte) of some texts, the depth in the top byte, and their counts."""
-    held, counts = np.unique(contexts(texts, depth), return_counts=True)
+    found = [np.unique(contexts(shard, depth), return_counts=True) for shard in shards(texts, SHARD_BYTES)]
+    held, counts = map(np.concatenate, zip(*found))
     keys, sums = [], []
     for d in range(depth, -1, -1):
         held, place = np.unique(held & low_bytes(d + 1), return_inverse=True)
@@ -182,8 +185,6 @@ class ContextTree:
         """
         if len(texts) > MOST_TEXTS:
             return self.score(texts[:MOST_TEXTS]) + self.score(texts[MOST_TEXTS:])
-        if not texts:
-            return []
         owner = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(text) for text in texts])
         packed = np.sort(contexts(texts, self.depth) << np.uint64(16) | owner)
         held = packed >> np.uint64(16)
@@ -264,7 +265,7 @@ def score_documents(documents: DataFrame, held_out: Column, doc_id: str = "doc_i
             sums.append(sum(filter(None, logs)))
             rare.append([token for token, log in zip(tokens, logs) if log is None])
         forms = [plain(t) for t in texts]
-        return [counts, sums, rare, tree.value.score(forms), [len(f) for f in forms]]
+        return [counts, sums, rare, [x for shard in shards(forms, SHARD_BYTES) for x in tree.value.score(shard)], [len(f) for f in forms]]
 
     scored = materialize(map_texts(rows, "body", "n_tokens long, logs double, rare array<binary>, score double, size long",
                                    score).withColumn("row", F.monotonically_increasing_id()))

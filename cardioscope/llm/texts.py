@@ -9,15 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-#: ASCII white space, the only characters that part words in ``bytes.split()``.
-WHITE_SPACE = b" \t\n\r\x0b\x0c"
-
 
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts of a string column as UTF-8; null becomes the empty text."""
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
+def shards(texts: list[bytes], size: int) -> Iterator[list[bytes]]:
+    """Cut a list of texts into runs of about ``size`` bytes."""
+    run, held = [], 0
+    for text in texts:
+        if run and held + len(text) > size:
+            yield run
+            run, held = [], 0
+        run.append(text)
+        held += len(text)
+    if run:
+        yield run
+
+
 def map_texts(frame: DataFrame, text: str, results: str,
               compute: Callable[[list[bytes]], list[list]], keep_text: bool = False) -> DataFrame:
     """Add columns computed from a text column.
