@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardioscope.llm.texts import map_texts
+from cardioscope.llm.texts import map_texts, shards
 
 WINDOW = 10
 #: Benchmark text in one broadcast block.
@@ -80,7 +80,7 @@ def edge(column, low: np.ndarray, high: np.ndarray, wanted: np.ndarray, after: b
     low, high = low.copy(), high.copy()
     while (open_ := low < high).any():
         middle = (low + high) // 2
-        found = column(np.minimum(middle, high - open_))
+        found = column(np.where(open_, middle, 0))
         right = open_ & ((found <= wanted) if after else (found < wanted))
         low[right] = middle[right] + 1
         left = open_ & ~right
@@ -131,19 +131,6 @@ def longest_matches(texts: list[list[bytes]], benchmark: Benchmark) -> list[list
     return matches
 
 
-def shards(texts: list[bytes], size: int = SHARD_BYTES):
-    """Cut a list of texts into runs of about ``size`` bytes."""
-    run, held = [], 0
-    for text in texts:
-        if run and held + len(text) > size:
-            yield run
-            run, held = [], 0
-        run.append(text)
-        held += len(text)
-    if run:
-        yield run
-
-
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                       item_text: str = "text", window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``documents`` with the columns ``n_words`` and ``matches``, the passages shared with benchmark items.
@@ -160,7 +147,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "t
 
         def search(texts: list[bytes], sent=sent) -> list[list]:
             counts, matches = [], []
-            for shard in shards(texts):
+            for shard in shards(texts, SHARD_BYTES):
                 words = [words_of(t) for t in shard]
                 counts += map(len, words)
                 matches += longest_matches(words, sent.value)
