@@ -60,14 +60,16 @@ def stream_distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One streamed message per payload record id (retries dropped)."""
     paths = jobs.StreamPaths.under(job_dir(spark, "distinct_records", fresh=True))
     _finish(jobs.start_distinct_records(spark, record_topic(tables_dir), paths))
-    return spark.read.parquet(paths.output)
+    return jobs.read_distinct_records(spark, paths.output)
 
 
-def stream_score_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and save the preparation and forest, then score the whole topic
-    with the saved copies (loaded back, never refitted)."""
-    run = fit_save_and_report(spark, tables_dir)
-    preparation, forest = load_models(run.model_folder)
+def stream_score_records(spark: SparkSession, tables_dir: str, model_folder: str | None = None) -> DataFrame:
+    """Score the whole topic with the models saved in ``model_folder``.
+
+    Without a folder, the preparation and forest are trained and saved first.
+    """
+    folder = model_folder or fit_save_and_report(spark, tables_dir).model_folder
+    preparation, forest = load_models(folder)
     paths = jobs.StreamPaths.under(job_dir(spark, "scored_stream", fresh=True))
     _finish(jobs.start_scoring(spark, record_topic(tables_dir), preparation, forest, paths))
     return jobs.read_store(spark, paths.output)

@@ -31,7 +31,8 @@ from cardioscope.schema import ANSWERS, FACETS, LABEL
 from cardioscope.sources.topic import TopicSource, decode_topic
 
 PREVIEW_COLUMNS = ["general_health", "age_category", "bmi", "heart_disease", "predicted_heart_disease"]
-DEDUP_DELAY = "10 minutes"
+#: Stores that are folders of files; any other one is a table or collection with its own name.
+FILE_FORMATS = {"parquet", "orc", "json", "csv", "avro"}
 REFRESH_EVERY = "5 seconds"
 
 
@@ -82,10 +83,11 @@ def clean_decoded(decoded: DataFrame) -> DataFrame:
 class BatchWriter:
     """``foreachBatch`` callback: skip empty batches, preview, store idempotently.
 
-    The batch is persisted once for the preview and the store, and written
-    under ``batch_id=<id>`` with overwrite, so a replayed micro-batch leaves
-    exactly one copy.  ``store_format`` and ``store_options`` let the store
-    be any batch data source; a non-file store should be keyed so that a
+    The batch is persisted once for the preview and the store.  In a folder it
+    is written under ``batch_id=<id>`` with overwrite, so a replayed
+    micro-batch leaves exactly one copy; the first batch is written even if
+    empty, so the store always has its columns.  To any other store, named by
+    ``store_options``, it is appended; keyed by partition and offset there, a
     replay is an upsert.
     """
 
@@ -99,17 +101,20 @@ class BatchWriter:
         self.store_options = store_options or {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch = batch.persist()
         try:
-            if self.preview_rows:
+            empty = batch.isEmpty()
+            if empty and batch_id > 0:
+                return
+            if self.preview_rows and not empty:
                 cols = self.preview_columns or batch.columns
                 batch.select(*cols).show(self.preview_rows, truncate=False)
             if self.store_path is not None:
-                target = f"{self.store_path}/batch_id={batch_id}"
-                (batch.write.format(self.store_format).options(**self.store_options)
-                 .mode("overwrite").save(target))
+                writer = batch.write.format(self.store_format).options(**self.store_options)
+                if self.store_format in FILE_FORMATS:
+                    writer.mode("overwrite").save(f"{self.store_path}/batch_id={batch_id}")
+                else:
+                    writer.mode("append").save()
         finally:
             batch.unpersist()
 
@@ -138,25 +143,36 @@ def start_prepare(spark: SparkSession, source: TopicSource, paths: StreamPaths,
                     .option("checkpointLocation", paths.checkpoint), trigger).start()
 
 
+def earliest_copies(rows: DataFrame) -> DataFrame:
+    """One row per record id: the copy with the earliest timestamp, partition and offset."""
+    columns = [name for name in rows.columns if name != "record_id"]
+    return (rows.groupBy("record_id")
+            .agg(F.min_by(F.struct(*columns), F.struct("timestamp", "partition", "offset")).alias("copy"))
+            .select("record_id", *(f"copy.{name}" for name in columns)))
+
+
 def start_distinct_records(spark: SparkSession, source: TopicSource, paths: StreamPaths,
-                           trigger: str | None = None, delay: str = DEDUP_DELAY) -> StreamingQuery:
-    """One row per payload record id, dropping producer retries.
+                           trigger: str | None = None) -> StreamingQuery:
+    """Store the earliest copy of each payload record id of every micro-batch.
 
-    Retries repeat a message at a later offset of the same partition within
-    seconds, so the first copy read is the earliest one.  Deduplication state
-    lives only until the watermark (``delay`` behind the newest broker
-    timestamp) passes, which bounds it by the retry window, not by the topic.
+    A retry, or a message of a partition that is read later, may come in
+    another batch, however late: ``read_distinct_records`` settles these, so no
+    message is dropped for its age and no state is kept between batches.
     """
     rows = (
         decoded_stream(spark, source)
         .where(F.col("payload_record_id").isNotNull())
         .withColumnRenamed("payload_record_id", "record_id")
         .select("record_id", "partition", "offset", "timestamp", *ANSWERS)
-        .withWatermark("timestamp", delay)
-        .dropDuplicatesWithinWatermark(["record_id"])
     )
-    return _trigger(rows.writeStream.format("parquet").outputMode("append")
-                    .option("checkpointLocation", paths.checkpoint), trigger).start(paths.output)
+    writer = BatchWriter(paths.output, preview_rows=0)
+    return _trigger(rows.writeStream.foreachBatch(lambda batch, number: writer(earliest_copies(batch), number))
+                    .option("checkpointLocation", paths.checkpoint), trigger).start()
+
+
+def read_distinct_records(spark: SparkSession, path: str) -> DataFrame:
+    """One row per record id over all stored batches."""
+    return earliest_copies(read_store(spark, path))
 
 
 def start_scoring(spark: SparkSession, source: TopicSource, preparation: PipelineModel, forest,
