@@ -1,14 +1,10 @@
-"""Seeded, repeatable per-key buckets for sampling and splitting.
+"""Seeded, repeatable positions of keys for sampling and splitting.
 
-A row's bucket depends only on its key and a seed, never on partitioning,
+A row's position depends only on its key and a seed, never on partitioning,
 file order or other rows, so copies of a record always land together and a
-rerun gives the same sample.  The arithmetic is plain 64-bit integer maths,
-so the same buckets can be computed in any SQL engine:
-
-    a = ((key mod P) * multiplier + seed) mod P,   bucket = (a * a mod P) mod 10000
-
-with P = 2^31 - 1.  Sampling and splitting use different multipliers so that
-a sampled row says nothing about its split.
+rerun gives the same sample.  Positions come from a 64-bit hash, fine enough
+for any fraction of any number of keys.  Sampling and splitting hash
+differently, so that a sampled row says nothing about its split.
 """
 
 from __future__ import annotations
@@ -16,23 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MODULUS = 2147483647
-BUCKETS = 10000
-SAMPLE_MULTIPLIER = 69621
-SPLIT_MULTIPLIER = 40692
-
 
-def key_bucket(key: str | Column, seed: int, multiplier: int) -> Column:
-    """Bucket in [0, 10000) of an integer key under a seed."""
-    k = F.col(key) if isinstance(key, str) else key
-    a = F.pmod(F.pmod(k.cast("long"), F.lit(MODULUS)) * F.lit(multiplier) + F.lit(int(seed)), F.lit(MODULUS))
-    return F.pmod(F.pmod(a * a, F.lit(MODULUS)), F.lit(BUCKETS))
+def key_position(key: str, seed: int, purpose: str) -> Column:
+    """Position in [0, 1) of a key under a seed, evenly spread."""
+    hashed = F.xxhash64(F.col(key).cast("long"), F.lit(int(seed)), F.lit(purpose))
+    return F.shiftrightunsigned(hashed, 11) / F.lit(2.0**53)
 
 
-def sample_bucket(key: str | Column, seed: int) -> Column:
-    return key_bucket(key, seed, SAMPLE_MULTIPLIER)
+def sample_position(key: str, seed: int) -> Column:
+    return key_position(key, seed, "sample")
 
 
-def split_bucket(key: str | Column, seed: int) -> Column:
-    # The split stream is offset by one from the sampling seed.
-    return key_bucket(key, seed + 1, SPLIT_MULTIPLIER)
+def split_position(key: str, seed: int) -> Column:
+    return key_position(key, seed, "split")

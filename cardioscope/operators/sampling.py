@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardioscope.functions.buckets import BUCKETS, sample_bucket, split_bucket
+from cardioscope.functions.buckets import sample_position, split_position
 from cardioscope.schema import LABEL
 
-TEST_FROM = 8000          # buckets 8000..9999: test (20%)
-VALIDATION_FROM = 7200    # buckets 7200..7999: validation (10% of the rest)
+TEST_FROM = 0.8           # the last 20% of positions: test
+VALIDATION_FROM = 0.72    # the 8% before them: validation (10% of the rest)
 
 
 def fraction_sample(df: DataFrame, fraction: float = 0.1, seed: int = 42,
@@ -25,7 +25,7 @@ def fraction_sample(df: DataFrame, fraction: float = 0.1, seed: int = 42,
         raise ValueError("fraction must lie in (0, 1]")
     if key not in df.columns:
         return df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return df.where(sample_bucket(key, seed) < F.lit(fraction * BUCKETS))
+    return df.where(sample_position(key, seed) < F.lit(float(fraction)))
 
 
 def class_sizes(df: DataFrame, label: str = LABEL) -> tuple[int, int]:
@@ -41,8 +41,7 @@ def balance_classes(df: DataFrame, seed: int = 42, key: str = "record_id",
                     label: str = LABEL) -> DataFrame:
     """Every 'Yes' row plus each 'No' row with probability Y / N; others vanish.
 
-    The keep test is an exact integer comparison on the key's bucket:
-    ``bucket * N < Y * 10000``.  Fails clearly when there are no 'No' rows
+    Fails clearly when there are no 'No' rows
     or when 'Yes' outnumbers 'No'.
     """
     yes, no = class_sizes(df, label)
@@ -53,17 +52,17 @@ def balance_classes(df: DataFrame, seed: int = 42, key: str = "record_id",
     if key not in df.columns:
         return df.where(F.col(label) == "Yes").unionByName(
             df.where(F.col(label) == "No").sample(False, yes / no, seed))
-    keep_no = (F.col(label) == "No") & (sample_bucket(key, seed) * F.lit(no) < F.lit(yes * BUCKETS))
+    keep_no = (F.col(label) == "No") & (sample_position(key, seed) < F.lit(yes / no))
     return df.where((F.col(label) == "Yes") | keep_no)
 
 
 def split_column(key: str = "record_id", seed: int = 42, validation: bool = False) -> F.Column:
     """'test' for about 20% of keys; with ``validation``, 'validation' for 10% of
     the rest; 'train' otherwise.  The test keys are the same either way."""
-    b = split_bucket(key, seed)
-    out = F.when(b >= F.lit(TEST_FROM), F.lit("test"))
+    position = split_position(key, seed)
+    out = F.when(position >= F.lit(TEST_FROM), F.lit("test"))
     if validation:
-        out = out.when(b >= F.lit(VALIDATION_FROM), F.lit("validation"))
+        out = out.when(position >= F.lit(VALIDATION_FROM), F.lit("validation"))
     return out.otherwise(F.lit("train"))
 
 

@@ -122,31 +122,9 @@ SELECT AVG(-(label * ln(greatest(least(score, 1 - 1e-7), 1e-7))
 FROM ({SCORED_ROWS_SQL}) s"""
 
 
-# Seeded buckets of functions.buckets, in SQL (sampling and split streams).
-SAMPLE_BUCKET_SQL = "(((record_id % 2147483647) * 69621 + 42) % 2147483647) " \
-    "* (((record_id % 2147483647) * 69621 + 42) % 2147483647) % 2147483647 % 10000"
-SPLIT_BUCKET_SQL = "(((record_id % 2147483647) * 40692 + 43) % 2147483647) " \
-    "* (((record_id % 2147483647) * 40692 + 43) % 2147483647) % 2147483647 % 10000"
 CLEANED_SQL = f"""
 SELECT {RECORD_COLUMNS_SQL}, bmi / {AGE_MIDPOINT_SQL} AS bmi_age_ratio
 FROM survey_records WHERE {CLEANED_WHERE}"""
-FRACTION_SAMPLE_SQL = f"""
-SELECT {RECORD_COLUMNS_SQL} FROM survey_records WHERE {SAMPLE_BUCKET_SQL} < 1000"""
-BALANCE_CLASSES_SQL = f"""
-WITH c AS ({CLEANED_SQL}),
-k AS (SELECT COUNT(*) FILTER (WHERE heart_disease = 'Yes') AS y,
-             COUNT(*) FILTER (WHERE heart_disease = 'No') AS n FROM c)
-SELECT c.* FROM c, k
-WHERE c.heart_disease = 'Yes' OR (c.heart_disease = 'No' AND {SAMPLE_BUCKET_SQL} * k.n < k.y * 10000)"""
-TRAIN_TEST_SPLIT_SQL = f"""
-SELECT record_id, heart_disease,
-       CASE WHEN {SPLIT_BUCKET_SQL} >= 8000 THEN 'test' ELSE 'train' END AS split
-FROM survey_records WHERE {CLEANED_WHERE} AND heart_disease IN ('Yes', 'No')"""
-VALIDATION_SPLIT_SQL = f"""
-SELECT record_id, heart_disease,
-       CASE WHEN {SPLIT_BUCKET_SQL} >= 8000 THEN 'test'
-            WHEN {SPLIT_BUCKET_SQL} >= 7200 THEN 'validation' ELSE 'train' END AS split
-FROM survey_records WHERE {CLEANED_WHERE} AND heart_disease IN ('Yes', 'No')"""
 CATEGORICAL_COLUMNS_SQL = ("general_health, checkup, sex, age_category, smoking_history, exercise, "
                            "skin_cancer, other_cancer, depression, diabetes, arthritis")
 INDEX_CATEGORIES_SQL = f"""
@@ -183,21 +161,6 @@ SELECT record_id,
          AS scaled_features
 FROM l JOIN s USING (i)
 GROUP BY rid, record_id"""
-PREPARE_FEATURES_SQL = f"""
-WITH codes AS ({INDEX_CATEGORIES_SQL}),
-b AS ({BALANCE_CLASSES_SQL}),
-f AS (SELECT r.record_id,
-             CAST(CASE WHEN r.heart_disease = 'Yes' THEN 1 WHEN r.heart_disease = 'No' THEN 0 END AS DOUBLE)
-               AS label,
-             {FEATURE_ARRAY_SQL} AS features
-      FROM b r),
-x AS (SELECT row_number() OVER () AS rid, * FROM f),
-l AS (SELECT rid, i, features[i] AS v FROM x, range(1, 19) t(i)),
-s AS (SELECT i, AVG(v) AS m, STDDEV_SAMP(v) AS sd FROM l GROUP BY i),
-z AS (SELECT rid, list(CASE WHEN s.sd > 0 THEN (l.v - s.m) / s.sd ELSE 0.0 END ORDER BY l.i)::DOUBLE[]
-               AS scaled_features
-      FROM l JOIN s USING (i) GROUP BY rid)
-SELECT x.record_id, x.label, x.features, z.scaled_features FROM x JOIN z USING (rid)"""
 COMPARE_SCORERS_SQL = f"""
 WITH base AS ({SCORED_ROWS_SQL.replace("AS score", "AS score, " + AGE_MIDPOINT_SQL + " / 128.0 AS age_score, bmi / 64.0 AS bmi_score")}),
 s AS (
@@ -372,13 +335,11 @@ def training_set(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Trai
     balanced = sampling.balance_classes(cleaned, seed)
     preparation = encoding.fit_preparation(cleaned, balanced)
     rows = sampling.validation_split(encoding.with_label(preparation.transform(balanced)), seed)
-    # Iterative fits run one task per partition: spread a small training set
-    # over all cores (a large one already has enough partitions).  Rows are
-    # sorted within partitions so that seeded sampling inside the estimators
-    # sees the same order on every run.
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores, "record_id").sortWithinPartitions("record_id")
+    # Iterative fits run one task per partition.  Rows are sorted within
+    # partitions, so that seeded sampling inside the estimators sees the same
+    # order on every run.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(partitions, "record_id").sortWithinPartitions("record_id")
     # Written to the shared checkpoint folder: every fit re-reads the same
     # rows without re-running cleaning and balancing, nothing stays pinned
     # in executor memory, and a lost executor loses nothing.

@@ -40,15 +40,10 @@ CASES = [
     (training.confusion_matrix, training.CONFUSION_MATRIX_SQL),
     (training.log_loss, training.LOG_LOSS_SQL),
     (training.compare_scorers, training.COMPARE_SCORERS_SQL),
-    (training.fraction_sample, training.FRACTION_SAMPLE_SQL),
-    (training.balance_classes, training.BALANCE_CLASSES_SQL),
-    (training.train_test_split, training.TRAIN_TEST_SPLIT_SQL),
-    (training.validation_split, training.VALIDATION_SPLIT_SQL),
     (training.index_categories, training.INDEX_CATEGORIES_SQL),
     (training.index_label, training.INDEX_LABEL_SQL),
     (training.assemble_features, training.ASSEMBLE_FEATURES_SQL),
     (training.standardize, training.STANDARDIZE_SQL),
-    (training.prepare_features, training.PREPARE_FEATURES_SQL),
     (streams.demo_send_and_read, streams.DEMO_SEND_AND_READ_SQL),
 ]
 
