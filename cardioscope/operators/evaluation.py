@@ -86,7 +86,7 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score",
     probs = [i / buckets for i in range(1, buckets)]
     cuts = per_score.approxQuantile("s", probs, 1.0 / (4 * buckets))
     finite = sorted({float(c) for c in cuts if c == c and c not in (float("inf"), float("-inf"))})
-    splits = [float("-inf")] + finite + [float("inf")]
+    splits = [float("-inf")] + (finite or [0.0]) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="b",
                           handleInvalid="keep").transform(per_score)
     per_bucket = bucketed.groupBy(*groups, "b").agg(F.sum("neg").alias("bneg"))
@@ -100,10 +100,10 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score",
     scored = bucketed.join(before, [*groups, "b"]).withColumn(
         "neg_below", F.col("neg_before") + F.coalesce(F.sum("neg").over(within), F.lit(0)))
     agg = scored.groupBy(*groups).agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("u"),
+        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0).cast("double")).alias("u"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),
     )
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("u") / (F.col("P") * F.col("N")))
+    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("u") / F.col("P") / F.col("N"))
     if not groups:
         # An empty input has no group at all; the global aggregate keeps one row.
         return agg.agg(F.max(auc).alias("auc"))

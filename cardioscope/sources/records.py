@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardioscope.schema import RECORD_SCHEMA, REPORT_SCHEMA
 from cardioscope.session import table_path
+from cardioscope.sources.sinks import REPORT_OPTIONS
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -20,7 +21,7 @@ def read_survey_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported prediction report folder (CSV with a header line)."""
-    return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path)
+    return spark.read.schema(REPORT_SCHEMA).options(**REPORT_OPTIONS, multiLine=True).csv(path)
 
 
 def _is_missing_path(err: AnalysisException) -> bool:

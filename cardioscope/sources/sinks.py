@@ -28,15 +28,16 @@ def write_table(df: DataFrame, database: str, table: str, location: str | None =
     writer.saveAsTable(f"{database}.{table}")
 
 
+#: How reports are written and read, so that every text comes back as it was:
+#: quotes are doubled, and a missing value differs from the empty text.
+REPORT_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
+                  "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Overwrite a CSV folder with one header line per part file, no index column.
 
     Values are written exactly as they are: the writer's default trimming of
     leading and trailing spaces is turned off.
     """
-    (df.write.mode("overwrite")
-     .option("header", True)
-     .option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    df.write.mode("overwrite").options(**REPORT_OPTIONS).csv(path)
