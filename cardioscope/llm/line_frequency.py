@@ -6,9 +6,12 @@ documents are counted per host and line, lines above the limit are removed,
 and documents that lose most of their words that way are rejected.
 
 Copies of a document say nothing about its lines, so a document counts for a
-line by what stands around the line: the smallest hash of its other lines.
-A page that was copied a thousand times counts about once, while a footer
-under a thousand different articles counts a thousand times.
+line by what stands around the line: one of its other lines, drawn by hash and
+long ones more often, so that near copies mostly draw the same one.  A line is
+furniture if it stands in many surroundings, about as many as documents.  A page
+that was copied a thousand times keeps its lines; a footer under a thousand
+different articles goes.  Where furniture has many lines, one of them may be
+drawn in most documents and so hide the others; that takes a rare hash.
 
 Defined results: a null or empty text has no words and fails the base rule; a
 null host is a host of its own; rows that share an id are one document to
@@ -17,6 +20,7 @@ line removal; a row without id keeps its lines.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pandas as pd
@@ -27,8 +31,10 @@ from pyspark.sql import functions as F
 from cardioscope.llm.texts import map_texts
 from cardioscope.session import materialize
 
-#: A line in more distinct documents of a host than this is removed.
+#: A line in more distinct surroundings on a host than this is removed ...
 MAX_DOCUMENTS = 20
+#: ... unless these are fewer than this share of its documents, which then are copies of each other.
+MIN_DISTINCT_SHARE = 0.5
 #: Documents that keep a smaller share of their words are rejected.
 MIN_KEPT_SHARE = 0.5
 MIN_WORDS = 50
@@ -77,7 +83,8 @@ def hashed_lines(text: bytes) -> list[dict]:
     for line in text.split(b"\n"):
         if n := len(line.split()):
             words[line_hash(line)] += n
-    first, second = (sorted(words) + [0, 0])[:2]
+    drawn = sorted(words, key=lambda line: (-math.log((line + (1 << 63) + 0.5) / 2**64) / words[line], line))
+    first, second = (drawn + [0, 0])[:2]
     if len(words) == 1:
         first = 0
     return [{"line": line, "around": second if line == first else first, "words": n}
@@ -88,14 +95,16 @@ def describe(texts: list[bytes]) -> list[list]:
     return [*map(list, zip(*map(text_statistics, texts), strict=True)), [hashed_lines(t) for t in texts]]
 
 
-def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """(host, line) of the lines in more than ``max_documents`` distinct documents of a host.
+def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS,
+                   min_distinct_share: float = MIN_DISTINCT_SHARE) -> DataFrame:
+    """(host, line) of the lines that stand in more than ``max_documents`` distinct documents of a host.
 
     Both counts are combined before each shuffle, so a line in every document costs no task more.
     """
-    return (lines.select("host", "line", "around").distinct()
-            .groupBy("host", "line").count()
-            .where(F.col("count") > max_documents).select("host", "line"))
+    return (lines.groupBy("host", "line", "around").count()
+            .groupBy("host", "line").agg(F.count("*").alias("distinct"), F.sum("count").alias("documents"))
+            .where((F.col("distinct") > max_documents) & (F.col("distinct") >= min_distinct_share * F.col("documents")))
+            .select("host", "line"))
 
 
 def judge_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",

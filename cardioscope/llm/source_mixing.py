@@ -121,5 +121,5 @@ def mix_sources(documents: DataFrame, weights: DataFrame, doc_id: str = "doc_id"
     report = copies(rows, plan, seed).select(F.col("id").alias(doc_id), "size", "source_size",
                                              F.col("source_target").alias("target"), "copies")
     taken = (copies(documents.select(*keys, F.struct("*").alias("row")), plan, seed)
-             .select("row", F.explode(F.expr("sequence(1L, copies)")).alias("copy")).where("copy > 0"))
+             .select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))))
     return report, taken.select("row.*")
