@@ -26,7 +26,7 @@ from cardioscope.operators import encoding, evaluation, models, sampling
 from cardioscope.operators.cleaning import clean_records
 from cardioscope.plans.sql_fragments import AGE_MIDPOINT_SQL, CLEANED_WHERE, RECORD_COLUMNS_SQL
 from cardioscope.schema import FEATURE_SLOTS, LABEL, PREDICTED_LABEL, REPORT_COLUMNS, WIRE_TO_COLUMN
-from cardioscope.session import job_dir, materialize
+from cardioscope.session import checkpoint_rows, job_dir
 from cardioscope.sources.records import read_report, read_survey_records
 from cardioscope.sources.sinks import write_csv_report
 
@@ -343,7 +343,7 @@ def training_set(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Trai
     # Written to the shared checkpoint folder: every fit re-reads the same
     # rows without re-running cleaning and balancing, nothing stays pinned
     # in executor memory, and a lost executor loses nothing.
-    return TrainingSet(preparation, materialize(rows))
+    return TrainingSet(preparation, checkpoint_rows(rows))
 
 
 def prepare_features(spark: SparkSession, tables_dir: str) -> DataFrame:

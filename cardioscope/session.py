@@ -74,4 +74,19 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = f"{job_dir(df.sparkSession, 'table', fresh=True)}/rows"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def checkpoint_rows(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, column metadata and all.
+
+    For frames with model features, whose attribute metadata Parquet cannot
+    always hold.  The frame is cached only while the checkpoint is written, so
+    it is computed once.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
