@@ -1,31 +1,38 @@
 """Model inputs: category codes, label codes, the 18-slot feature vector, scaling.
 
-The category codes are computed with one distributed aggregation over the
-unpivoted categorical answers; only the resulting vocabulary (a few hundred
-values) reaches the driver, where it becomes an MLlib ``StringIndexerModel``.
-The fitted preparation is an MLlib ``PipelineModel`` (indexer, assembler,
-scaler) that scores batch and streaming frames alike.
+The category codes are a table (column, value, n, code).  They are ranked and
+attached to records by Spark and never pass through the driver, so an answer
+may hold any number of different texts.  A fitted ``Preparation`` (codes,
+assembler, scaler) serves batch and streaming frames alike.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StandardScaler, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardioscope.functions.columns import label_to_binary
 from cardioscope.schema import CATEGORICAL_FEATURES, FEATURE_SLOTS, LABEL
+from cardioscope.session import materialize
 
 FEATURES = "features"
 SCALED = "scaled_features"
-MAX_VOCABULARY = 1_000_000
 
 
 def category_codes(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """(column, value, n, code): codes from 0 by falling count, ties by value."""
+    """(column, value, n, code): codes from 0 by falling count, ties by value.
+
+    The values are range-partitioned in code order and numbered within each
+    partition; a partition's first code is the number of values before it.  A
+    column with very many values is thus spread over many tasks.
+    """
     columns = columns or CATEGORICAL_FEATURES
+    order = [F.col("n").desc(), F.col("value").asc()]
     counted = (
         df.select(*columns)
         .unpivot([], columns, "column", "value")
@@ -33,28 +40,44 @@ def category_codes(df: DataFrame, columns: list[str] | None = None) -> DataFrame
         .groupBy("column", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    w = Window.partitionBy("column").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counted.withColumn("code", (F.row_number().over(w) - 1).cast("double"))
+    ranged = materialize(counted.repartitionByRange("column", *order).withColumn("part", F.spark_partition_id()))
+    earlier = Window.partitionBy("column").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = ranged.groupBy("column", "part").count().select(
+        "column", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
+    place = F.row_number().over(Window.partitionBy("column", "part").orderBy(*order)) - 1
+    return (ranged.withColumn("place", place).join(firsts, ["column", "part"])
+            .select("column", "value", "n", (F.col("first") + F.col("place")).cast("double").alias("code")))
 
 
-def fit_indexer(df: DataFrame, columns: list[str] | None = None,
-                handle_invalid: str = "keep") -> StringIndexerModel:
-    """A multi-column ``StringIndexerModel`` with the frequency codes of ``df``.
+def attach_codes(df: DataFrame, codes: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Add ``<column>_idx`` per column; null and unseen values get the code after the last one."""
+    sizes = {r["column"]: float(r["count"]) for r in codes.groupBy("column").count().collect()}
+    for c in columns or CATEGORICAL_FEATURES:
+        own = codes.where(F.col("column") == c).select(F.col("value").alias(f"_{c}"), F.col("code").alias(f"_{c}_code"))
+        df = (df.join(own, F.col(c) == F.col(f"_{c}"), "left")
+              .withColumn(f"{c}_idx", F.coalesce(f"_{c}_code", F.lit(sizes.get(c, 0.0))))
+              .drop(f"_{c}", f"_{c}_code"))
+    return df
 
-    Unseen values get the extra code len(labels) by default (``"keep"``);
-    pass ``"error"`` to reject them.
-    """
-    columns = columns or CATEGORICAL_FEATURES
-    rows = category_codes(df, columns).select("column", "value", "code").limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError("category vocabulary too large to index")
-    labels: dict[str, list[tuple[float, str]]] = {c: [] for c in columns}
-    for r in rows:
-        labels[r["column"]].append((r["code"], r["value"]))
-    arrays = [[v for _, v in sorted(labels[c])] for c in columns]
-    return StringIndexerModel.from_arrays_of_labels(
-        arrays, inputCols=columns, outputCols=[f"{c}_idx" for c in columns],
-        handleInvalid=handle_invalid)
+
+@dataclass
+class Preparation:
+    """Fitted category codes, and the stages that make feature vectors of coded rows."""
+
+    codes: DataFrame
+    vectors: PipelineModel
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self.vectors.transform(attach_codes(df, self.codes))
+
+    def save(self, folder: str) -> None:
+        """Write codes and stages to ``folder``, which must not hold a preparation yet."""
+        self.codes.write.parquet(f"{folder}/codes")
+        self.vectors.save(f"{folder}/vectors")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Preparation:
+        return cls(spark.read.parquet(f"{folder}/codes"), PipelineModel.load(f"{folder}/vectors"))
 
 
 def with_label(df: DataFrame, column: str = LABEL, name: str = "label") -> DataFrame:
@@ -73,18 +96,17 @@ def scaler(input_col: str = FEATURES, output: str = SCALED) -> StandardScaler:
     return StandardScaler(inputCol=input_col, outputCol=output, withMean=True, withStd=True)
 
 
-def fit_preparation(index_rows: DataFrame, scale_rows: DataFrame | None = None) -> PipelineModel:
-    """Indexer fitted on ``index_rows``; scaler fitted on ``scale_rows`` (default the same)."""
-    indexer = fit_indexer(index_rows)
-    assemble = assembler()
+def fit_preparation(index_rows: DataFrame, scale_rows: DataFrame | None = None) -> Preparation:
+    """Codes fitted on ``index_rows``; scaler fitted on ``scale_rows`` (default the same)."""
+    raw = unscaled_preparation(index_rows)
     rows = scale_rows if scale_rows is not None else index_rows
-    scale = scaler().fit(assemble.transform(indexer.transform(rows)))
-    return PipelineModel(stages=[indexer, assemble, scale])
+    scale = scaler().fit(raw.transform(rows))
+    return Preparation(raw.codes, PipelineModel(stages=[*raw.vectors.stages, scale]))
 
 
-def unscaled_preparation(index_rows: DataFrame) -> PipelineModel:
-    """Indexer and assembler only (inputs of models trained on raw features)."""
-    return PipelineModel(stages=[fit_indexer(index_rows), assembler()])
+def unscaled_preparation(index_rows: DataFrame) -> Preparation:
+    """Codes and assembler only (inputs of models trained on raw features)."""
+    return Preparation(materialize(category_codes(index_rows)), PipelineModel(stages=[assembler()]))
 
 
 def as_arrays(df: DataFrame, *vector_cols: str) -> DataFrame:

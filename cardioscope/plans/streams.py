@@ -69,7 +69,7 @@ def stream_score_records(spark: SparkSession, tables_dir: str, model_folder: str
     Without a folder, the preparation and forest are trained and saved first.
     """
     folder = model_folder or fit_save_and_report(spark, tables_dir).model_folder
-    preparation, forest = load_models(folder)
+    preparation, forest = load_models(spark, folder)
     paths = jobs.StreamPaths.under(job_dir(spark, "scored_stream", fresh=True))
     _finish(jobs.start_scoring(spark, record_topic(tables_dir), preparation, forest, paths))
     return jobs.read_store(spark, paths.output)

@@ -1,6 +1,6 @@
 """Feature preparation, training, scoring and evaluation jobs.
 
-The training flow follows the project's modelling notebook: clean the
+Training takes these steps: clean the
 history, code categories over all cleaned rows, balance the classes by
 sampling 'No' rows down, standardise over the balanced rows, hold out 20%
 by record id, then fit a random forest and a logistic regression on the
@@ -16,7 +16,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -320,7 +319,7 @@ def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
 class TrainingSet:
     """Balanced, prepared rows with split labels, and the fitted preparation."""
 
-    preparation: PipelineModel
+    preparation: encoding.Preparation
     rows: DataFrame
 
 
@@ -425,7 +424,7 @@ def top_features(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame
         "rank", "feature", "importance")
 
 
-def score_records(preparation: PipelineModel, forest, records: DataFrame) -> DataFrame:
+def score_records(preparation: encoding.Preparation, forest, records: DataFrame) -> DataFrame:
     """Cleaned records scored by the preparation and forest: p_yes and prediction."""
     return models.score(forest, preparation.transform(records))
 
@@ -437,25 +436,25 @@ def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_records(ts.preparation, forest, cleaned).select("record_id", "p_yes", "prediction")
 
 
-def save_models(preparation: PipelineModel, forest, folder: str) -> tuple[str, str]:
-    """Write the preparation and the forest under ``folder``, replacing older copies."""
+def save_models(preparation: encoding.Preparation, forest, folder: str) -> tuple[str, str]:
+    """Write the preparation and the forest under ``folder``, which must not hold models yet."""
     prep_path, forest_path = f"{folder}/preparation", f"{folder}/forest"
-    preparation.write().overwrite().save(prep_path)
-    forest.write().overwrite().save(forest_path)
+    preparation.save(prep_path)
+    forest.save(forest_path)
     return prep_path, forest_path
 
 
-def load_models(folder: str) -> tuple[PipelineModel, RandomForestClassificationModel]:
-    return (PipelineModel.load(f"{folder}/preparation"),
+def load_models(spark: SparkSession, folder: str) -> tuple[encoding.Preparation, RandomForestClassificationModel]:
+    return (encoding.Preparation.load(spark, f"{folder}/preparation"),
             RandomForestClassificationModel.load(f"{folder}/forest"))
 
 
 def score_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the preparation and forest, load them back and score cleaned records."""
     ts, forest = _forest_fit(spark, tables_dir)
-    folder = job_dir(spark, "models")
+    folder = job_dir(spark, "models", fresh=True)
     save_models(ts.preparation, forest, folder)
-    preparation, loaded = load_models(folder)
+    preparation, loaded = load_models(spark, folder)
     cleaned = cleaned_records(spark, tables_dir)
     return score_records(preparation, loaded, cleaned).select("record_id", "p_yes", "prediction")
 
@@ -485,9 +484,9 @@ def fit_save_and_report(spark: SparkSession, tables_dir: str, seed: int = SEED,
     ts = ts or training_set(spark, tables_dir, seed)
     forest = models.fit_forest(_train_rows(ts.rows), seed=seed)
     test_scored = models.score(forest, _test_rows(ts.rows))
-    folder = job_dir(spark, "models")
+    folder = job_dir(spark, "models", fresh=True)
     save_models(ts.preparation, forest, folder)
-    report_path = job_dir(spark, "prediction_report")
+    report_path = job_dir(spark, "prediction_report", fresh=True)
     write_csv_report(prediction_report(test_scored), report_path)
     return ForestRun(ts, forest, test_scored, folder, report_path)
 

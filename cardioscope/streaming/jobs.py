@@ -18,13 +18,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardioscope.functions.columns import bmi_age_ratio
 from cardioscope.operators.cleaning import BMI_HIGH, BMI_LOW, drop_incomplete
+from cardioscope.operators.encoding import Preparation
 from cardioscope.operators.models import score
 from cardioscope.operators.summaries import ADDITIVE_MEASURES, additive_measures
 from cardioscope.schema import ANSWERS, FACETS, LABEL
@@ -175,7 +175,7 @@ def read_distinct_records(spark: SparkSession, path: str) -> DataFrame:
     return earliest_copies(read_store(spark, path))
 
 
-def start_scoring(spark: SparkSession, source: TopicSource, preparation: PipelineModel, forest,
+def start_scoring(spark: SparkSession, source: TopicSource, preparation: Preparation, forest,
                   paths: StreamPaths, trigger: str | None = None, preview_rows: int = 10,
                   store_format: str = "parquet", store_options: dict | None = None) -> StreamingQuery:
     """Score the stream with saved models; append each scored batch to a store.

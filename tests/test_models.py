@@ -64,12 +64,13 @@ def test_forest_rerun_is_identical(spark, tables_dir):
     assert first.exceptAll(second).count() == 0
 
 
-def test_saved_models_score_like_fitted(spark, tables_dir, run):
-    preparation, forest = training.load_models(run.model_folder)
+def test_saved_models_score_like_fitted(spark, tables_dir):
+    fitted = training.fit_save_and_report(spark, tables_dir)
+    preparation, forest = training.load_models(spark, fitted.model_folder)
     cleaned = training.cleaned_records(spark, tables_dir)
     scored = training.score_records(preparation, forest, cleaned)
-    again = training.score_records(preparation, forest, cleaned)
-    diff = scored.select("record_id", "p_yes").exceptAll(again.select("record_id", "p_yes"))
+    before = training.score_records(fitted.training.preparation, fitted.forest, cleaned)
+    diff = scored.select("record_id", "p_yes").exceptAll(before.select("record_id", "p_yes"))
     assert diff.count() == 0
     bad = scored.where((F.col("p_yes") < 0) | (F.col("p_yes") > 1)
                        | ((F.col("p_yes") > 0.5) & (F.col("prediction") != 1.0))

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cardioscope.operators import evaluation, sampling
+from cardioscope.operators import encoding, evaluation, sampling
 from cardioscope.schema import REPORT_SCHEMA
 from cardioscope.session import job_dir
 from cardioscope.sources.records import read_report
@@ -63,3 +63,21 @@ def test_first_batch_is_stored_even_if_empty(spark, number, stored):
     else:
         with pytest.raises(Exception):
             jobs.read_store(spark, folder)
+
+
+def test_codes_of_very_many_values(spark):
+    # 300,000 made-up comments: number i stands twice if it divides by 3, else once.
+    comments = spark.range(300_000).select(
+        F.format_string("comment %06d", "id").alias("comment"), (F.col("id") % 3 == 0).alias("twice"))
+    rows = comments.unionByName(comments.where("twice")).select("comment", F.lit("same").alias("other"))
+    codes = encoding.category_codes(rows, ["comment", "other"])
+    i = F.substring("value", 9, 6).cast("int")
+    expected = F.when(i % 3 == 0, i / 3).otherwise(100_000 + i - F.floor(i / 3) - 1)
+    comment_codes = codes.where(F.col("column") == "comment")
+    assert comment_codes.count() == 300_000
+    assert comment_codes.where(F.col("code") != expected).count() == 0
+    more = rows.unionByName(spark.createDataFrame([("unseen", None)], "comment string, other string"))
+    coded = encoding.attach_codes(more, codes, ["comment", "other"])
+    assert coded.count() == 400_001
+    last = coded.where("comment = 'unseen'").first()
+    assert (last.comment_idx, last.other_idx) == (300_000.0, 1.0)
