@@ -13,14 +13,15 @@ with records:
    match; this bounds the combination table by the selections' vocabulary,
    not by the data volume.
 2. Each selection has a *signature*: the set of facets it constrains (at most
-   2^10 of them).  Its lists expand into the tuples of accepted values over
-   those facets only.
-3. Combinations are replicated once per signature in use, with unconstrained
-   facets masked to null; a semi-join against the accepted (signature,
-   tuple) keys (broadcast when their count is small) drops projections no
-   selection accepts, the rest is re-aggregated, and a null-safe equi-join
-   on (signature, masked tuple) hands every selection exactly the
-   combinations it accepts.
+   2^10 of them).  Combinations are replicated once per signature in use, with
+   unconstrained facets masked to null.
+3. The distinct masked tuples that occur are joined to the selections by
+   signature and one *anchor* facet, and checked against the other lists.  A
+   selection takes one row per anchor value, however long its lists are, and
+   tuples that no record has are never written out.
+4. A semi-join drops masked rows that no selection accepts, the rest is
+   re-aggregated, and a null-safe equi-join on (signature, masked tuple) hands
+   every selection exactly the combinations it accepts.
 
 Latest rows per selection keep the latest n rows of each combination, then
 resolve selections over growing arrival-time prefixes of that table (see
@@ -44,8 +45,6 @@ from cardioscope.session import materialize
 # Upper bound on distinct listed values collected to fold unlisted facet
 # values; above it the fold is skipped (results stay exact, tables grow).
 MAX_LISTED_VALUES = 100_000
-# Largest number of accepted (signature, tuple) keys shipped to every task.
-MAX_BROADCAST_KEYS = 2_000_000
 
 
 def selection_of(filters: DataFrame, filter_id: int | None = None) -> dict[str, list[str]]:
@@ -98,21 +97,6 @@ def _clean_lists(filters: DataFrame) -> DataFrame:
     )
 
 
-def selection_tuples(filters: DataFrame) -> DataFrame:
-    """(filter_id, signature, one column per facet) of every accepted value tuple.
-
-    Unconstrained facets are null.  The signature has bit i set when facet i
-    is constrained.
-    """
-    lists = _clean_lists(filters)
-    out = lists.withColumn("signature", _signature().cast("int"))
-    for f in FACETS:
-        accepted = F.when(F.size(F.col(f)) > 0, F.col(f)).otherwise(
-            F.array(F.lit(None).cast("string")))
-        out = out.withColumn(f, F.explode(accepted))
-    return out.select("filter_id", "signature", *FACETS)
-
-
 def _signature() -> F.Column:
     """Bit i set when facet i's cleaned list is non-empty."""
     return reduce(lambda a, b: a + b, [
@@ -181,6 +165,31 @@ def _by_signature(df: DataFrame, signatures: list[int]) -> DataFrame:
     })
 
 
+def accepted_tuples(combinations: DataFrame, filters: DataFrame, listed: dict[str, list[str]] | None,
+                    signatures: list[int]) -> DataFrame:
+    """(filter_id, signature, one column per facet): the occurring tuples each selection accepts.
+
+    ``combinations`` holds the (folded) facet columns of the records.
+    Unconstrained facets are null.  The signature has bit i set when facet i
+    is constrained.  The anchor is the constrained facet with the most listed
+    values, which parts the tuples best.
+    """
+    masked = _by_signature(combinations.select(*FACETS).distinct(), signatures)
+    constrained = [(F.col("signature").bitwiseAND(F.lit(1 << i)) == 0) | F.col(f).isNotNull()
+                   for i, f in enumerate(FACETS)]
+    anchors = sorted(FACETS, key=lambda f: -len(listed[f])) if listed else FACETS
+    tuples = (masked.where(reduce(lambda a, b: a & b, constrained)).distinct()
+              .withColumn("anchor", F.coalesce(*anchors, F.lit(""))))
+    lists = _clean_lists(filters).withColumn("_signature", _signature())
+    anchor_values = F.coalesce(*[F.when(F.size(f) > 0, F.col(f)) for f in anchors], F.array(F.lit("")))
+    selections = (lists.withColumn("_anchor", F.explode(anchor_values))
+                  .withColumnsRenamed({f: f"_list_{f}" for f in FACETS}))
+    accepted = [(F.size(f"_list_{f}") == 0) | F.array_contains(F.col(f"_list_{f}"), F.col(f)) for f in FACETS]
+    same = (F.col("signature") == F.col("_signature")) & (F.col("anchor") == F.col("_anchor"))
+    return materialize(tuples.join(selections, reduce(lambda a, b: a & b, accepted, same))
+                       .select("filter_id", "signature", *FACETS))
+
+
 def _renamed_keys(tuples: DataFrame) -> DataFrame:
     return tuples.withColumnsRenamed({c: f"_t_{c}" for c in ["signature", *FACETS]})
 
@@ -206,7 +215,7 @@ def cohort_measures(records: DataFrame, filters: DataFrame, label: str = LABEL)
     listed, sigs = selection_metadata(filters)
     names = ADDITIVE_MEASURES
     # The flags are facets too: take their 'Yes' tests before folding.
-    combos = (
+    combos = materialize(
         fold_unlisted(
             records.select(*FACETS, label, *[c for c, _ in CONSUMPTION],
                            (F.col("smoking_history") == F.lit("Yes")).alias("_smokes"),
@@ -218,8 +227,8 @@ def cohort_measures(records: DataFrame, filters: DataFrame, label: str = LABEL)
     )
     if not sigs:
         return combos.limit(0).select(F.lit(None).cast("long").alias("filter_id"), label, *names)
-    tuples = selection_tuples(filters)
-    masked = _accepted_only(_by_signature(combos, sigs), _accepted_keys(tuples))
+    tuples = accepted_tuples(combos, filters, listed, sigs)
+    masked = _accepted_only(_by_signature(combos, sigs), tuples)
     projected = masked.groupBy("signature", *FACETS, label).agg(*[F.sum(c).alias(c) for c in names])
     matched = _match(projected, tuples)
     return matched.groupBy("filter_id", label).agg(
@@ -270,15 +279,15 @@ def cohort_box_summary(records: DataFrame, filters: DataFrame, keys: list[str] |
         cond = cond & F.col(k).isNotNull()
     base = records.where(cond).select(
         *FACETS, *[F.col(k).alias(g) for k, g in zip(keys, group_cols)], v.alias("v"))
-    counts = fold_unlisted(base, listed).groupBy(*FACETS, *group_cols, "v").agg(
-        F.count(F.lit(1)).alias("c"))
+    counts = materialize(fold_unlisted(base, listed).groupBy(*FACETS, *group_cols, "v").agg(
+        F.count(F.lit(1)).alias("c")))
     if not sigs:
         empty = counts.limit(0).select(F.lit(None).cast("long").alias("filter_id"),
                                        *[F.col(g).alias(k) for k, g in zip(keys, group_cols)],
                                        "v", "c")
         return box_from_counts(empty, ["filter_id", *keys])
-    tuples = selection_tuples(filters)
-    masked = _accepted_only(_by_signature(counts, sigs), _accepted_keys(tuples))
+    tuples = accepted_tuples(counts, filters, listed, sigs)
+    masked = _accepted_only(_by_signature(counts, sigs), tuples)
     projected = masked.groupBy("signature", *FACETS, *group_cols, "v").agg(F.sum("c").alias("c"))
     per_filter = _match(projected, tuples).groupBy("filter_id", *group_cols, "v").agg(
         F.sum("c").cast("long").alias("c"))
@@ -292,16 +301,9 @@ def _top_per_group(df: DataFrame, keys: list[str], order: list, n: int) -> DataF
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def _accepted_keys(tuples: DataFrame) -> DataFrame:
-    """Distinct (signature, masked tuple) keys, broadcast when provably small."""
-    keys = _renamed_keys(tuples.select("signature", *FACETS).distinct())
-    if keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
-        return F.broadcast(keys)
-    return keys
-
-
-def _accepted_only(masked: DataFrame, keys: DataFrame) -> DataFrame:
+def _accepted_only(masked: DataFrame, tuples: DataFrame) -> DataFrame:
     """Drop masked rows whose (signature, tuple) no selection accepts."""
+    keys = _renamed_keys(tuples.select("signature", *FACETS).distinct())
     return masked.join(keys, _key_condition(masked, keys), "left_semi")
 
 
@@ -313,7 +315,7 @@ def _latest_per_selection(rows: DataFrame, sigs: list[int], tuples: DataFrame, o
     dropped by a semi-join, each accepted tuple keeps its latest n, and only
     then are tuples joined to the selections listing them.
     """
-    masked = _accepted_only(_by_signature(rows, sigs), _accepted_keys(tuples))
+    masked = _accepted_only(_by_signature(rows, sigs), tuples)
     per_tuple = _top_per_group(masked, ["signature", *FACETS], order, n)
     by_filter = Window.partitionBy("filter_id").orderBy(*order)
     return (_match(per_tuple, tuples)
@@ -334,8 +336,8 @@ def cohort_latest_rows(records: DataFrame, filters: DataFrame, n: int = 50,
     outside it is older.  The cuts are approximate quantiles of arrival time
     chosen so the prefixes hold about ``frontier``, ``frontier * growth``, ...
     rows (a larger prefix only while it is at most 1/growth of the table);
-    the last pass covers all candidates for the narrow selections still open.  Each pass replicates its prefix only over the signatures of
-    the selections still open.
+    the last pass covers all candidates for the narrow selections still open.
+    Each pass replicates its prefix only over the signatures of these.
     """
     columns = columns or LATEST_COLUMNS
     frontier = frontier or n * 40
@@ -362,7 +364,7 @@ def cohort_latest_rows(records: DataFrame, filters: DataFrame, n: int = 50,
         fractions.append(1.0 - size / total)
         size *= growth
     cuts = candidates.approxQuantile("_t", fractions, 0.001) if fractions else []
-    open_tuples = selection_tuples(filters)
+    open_tuples = accepted_tuples(candidates, filters, listed, sigs)
     parts = []
     for cut in [*sorted(set(cuts), reverse=True), None]:
         open_sigs = sorted(r[0] for r in open_tuples.select("signature").distinct().collect())

@@ -5,8 +5,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cardioscope.operators import encoding, evaluation, sampling
-from cardioscope.schema import REPORT_SCHEMA
+from cardioscope.operators import cohorts, encoding, evaluation, sampling
+from cardioscope.schema import FACETS, REPORT_SCHEMA
 from cardioscope.session import job_dir
 from cardioscope.sources.records import read_report
 from cardioscope.sources.sinks import write_csv_report
@@ -81,3 +81,18 @@ def test_codes_of_very_many_values(spark):
     assert coded.count() == 400_001
     last = coded.where("comment = 'unseen'").first()
     assert (last.comment_idx, last.other_idx) == (300_000.0, 1.0)
+
+
+def test_long_lists_in_every_facet_are_not_multiplied_out(spark):
+    # Made-up answers; 30 values in each of ten lists would make 30 ** 10 tuples.
+    values = [f"v{i}" for i in range(30)]
+    rows = [tuple(f"v{(i * (k + 1)) % 33}" for k in range(len(FACETS))) for i in range(200)] + [(None,) * len(FACETS)]
+    records = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in FACETS))
+    lists = ", ".join(f"{f} array<string>" for f in FACETS)
+    filters = spark.createDataFrame(
+        [(1, *[values] * len(FACETS)), (2, ["v1", None], *[[]] * (len(FACETS) - 1)), (3, *[None] * len(FACETS))],
+        f"filter_id long, {lists}")
+    listed, signatures = cohorts.selection_metadata(filters)
+    got = cohorts.accepted_tuples(records, filters, listed, signatures).groupBy("filter_id").count().collect()
+    accepted = {row for row in rows if all(v in values for v in row)}
+    assert {r.filter_id: r["count"] for r in got} == {1: len(accepted), 2: 1, 3: 1}
