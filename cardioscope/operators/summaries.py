@@ -172,17 +172,18 @@ def class_share(df: DataFrame, label: str = LABEL) -> DataFrame:
     ).select(label, "n", "share", "rank")
 
 
-def risk_profile_aggs() -> list:
-    """Aggregates of the risk profile: n, percent smokers and exercisers, means."""
+def risk_profile_aggs(present: list[str]) -> list:
+    """Aggregates of the risk profile: n, percent smokers and exercisers, means.
+
+    Measures whose column is not ``present`` are left out.
+    """
     n = F.count(F.lit(1))
-    out = [
+    flags = [("smoking_history", "smoking_pct"), ("exercise", "exercise_pct")]
+    return [
         n.alias("n"),
-        (F.lit(100.0) * count_if(F.col("smoking_history") == F.lit("Yes")) / n).alias("smoking_pct"),
-        (F.lit(100.0) * count_if(F.col("exercise") == F.lit("Yes")) / n).alias("exercise_pct"),
+        *[(F.lit(100.0) * count_if(F.col(c) == F.lit("Yes")) / n).alias(name) for c, name in flags if c in present],
+        *[F.avg(usable(c)).alias(f"avg_{short}") for c, short in CONSUMPTION if c in present],
     ]
-    for column, short in CONSUMPTION:
-        out.append(F.avg(usable(column)).alias(f"avg_{short}"))
-    return out
 
 
 # Additive measures of a group of records, from which class shares and risk
@@ -210,9 +211,10 @@ def additive_measures(smokes: F.Column | None = None, exercises: F.Column | None
 def risk_profile(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Per non-null label: n, percent smokers and exercisers, mean consumption.
 
-    Null or odd flags stay in the denominator; means skip null and NaN.
+    Null or odd flags stay in the denominator; means skip null and NaN.  A
+    table without some of these columns gets no figures for them.
     """
-    return df.where(F.col(label).isNotNull()).groupBy(label).agg(*risk_profile_aggs())
+    return df.where(F.col(label).isNotNull()).groupBy(label).agg(*risk_profile_aggs(df.columns))
 
 
 def facet_values(df: DataFrame, facets: list[str] | None = None) -> DataFrame:

@@ -196,13 +196,19 @@ def fallback_scan(spark: SparkSession, tables_dir: str, report_path: str | None
 
 
 def figures(selected: DataFrame) -> dict[str, DataFrame]:
-    """The dashboard's four figures over already-selected rows."""
-    return {
+    """The dashboard's four figures over already-selected rows.
+
+    Rows of a prediction report serve too, under their table names (see
+    ``report_as_records``); they carry no arrival time, so they have no latest rows.
+    """
+    figs = {
         "class_share": summaries.class_share(selected),
         "box_by_age_class": summaries.box_summary(selected, [AGE, LABEL]),
         "risk_profile": summaries.risk_profile(selected),
-        "latest_rows": ordering.latest_rows(selected, 50),
     }
+    if "arrived_at" in selected.columns:
+        figs["latest_rows"] = ordering.latest_rows(selected, 50)
+    return figs
 
 
 def figures_long(figs: dict[str, DataFrame]) -> DataFrame:

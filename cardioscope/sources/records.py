@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from cardioscope.schema import RECORD_SCHEMA, REPORT_SCHEMA
+from cardioscope.schema import RECORD_SCHEMA, REPORT_SCHEMA, WIRE_TO_COLUMN
 from cardioscope.session import table_path
 from cardioscope.sources.sinks import REPORT_OPTIONS
 
@@ -24,6 +24,11 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).options(**REPORT_OPTIONS, multiLine=True).csv(path)
 
 
+def report_as_records(report: DataFrame) -> DataFrame:
+    """A prediction report with its answers under the names of the record history."""
+    return report.withColumnsRenamed(WIRE_TO_COLUMN)
+
+
 def _is_missing_path(err: AnalysisException) -> bool:
     cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
     return (cond() if cond else None) == "PATH_NOT_FOUND"

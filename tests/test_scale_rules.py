@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardioscope.operators import cohorts, encoding, evaluation, sampling
+from cardioscope.plans import dashboard
 from cardioscope.schema import FACETS, REPORT_SCHEMA
 from cardioscope.session import job_dir
-from cardioscope.sources.records import read_report
+from cardioscope.sources.records import read_report, report_as_records
 from cardioscope.sources.sinks import write_csv_report
 from cardioscope.sources.topic import TopicSource
 from cardioscope.streaming import jobs
@@ -96,3 +97,19 @@ def test_long_lists_in_every_facet_are_not_multiplied_out(spark):
     got = cohorts.accepted_tuples(records, filters, listed, signatures).groupBy("filter_id").count().collect()
     accepted = {row for row in rows if all(v in values for v in row)}
     assert {r.filter_id: r["count"] for r in got} == {1: len(accepted), 2: 1, 3: 1}
+
+
+def test_dashboard_figures_over_a_report(spark):
+    # Made-up report rows: every answer is Yes, but for the age band, the sex and the numbers.
+    answers = {"Age_Category": "60-64", "Sex": "Female"}
+    rows = spark.range(4).select(*(
+        (F.lit(answers.get(f.name, "Yes")) if f.dataType.simpleString() == "string" else F.col("id") + 20.0)
+        .cast(f.dataType).alias(f.name) for f in REPORT_SCHEMA))
+    selected = cohorts.facet_filter(report_as_records(rows), {"sex": ["Female"], "diabetes": ["No"]})
+    figures = dashboard.figures(selected)
+    assert set(figures) == {"class_share", "box_by_age_class", "risk_profile"}
+    profile = figures["risk_profile"].first().asDict()
+    assert profile == {"heart_disease": "Yes", "n": 4, "smoking_pct": 100.0, "exercise_pct": 100.0,
+                       "avg_alcohol": 21.5, "avg_fruit": 21.5, "avg_green_vegetables": 21.5}
+    assert figures["box_by_age_class"].first().median == 21.5
+    assert dashboard.figures_long(figures).where("figure = 'class_share'").count() == 2
