@@ -8,10 +8,15 @@ result is a probability for each text, and so its code length per byte.
 
 The model reads words in lower case (A-Z only) with one space between them and
 a line feed at the end, so spacing costs nothing.  Counts come from all
-training texts.  Decisions seen in less than 1 / ``RESOLUTION`` of the training
-bytes share one estimate with the others below the same context; at most
-8 * (DEPTH + 1) * RESOLUTION decisions remain whatever the size of the corpus,
-so the model can be sent to every executor.
+training texts.  Decisions met less than ``LEAST`` times share one estimate
+with the others below the same context; all others are kept, so the model grows
+with the corpus and is held as a table.
+
+Decisions with the same bits before them and the same ``NEAR`` preceding bytes
+form a subtree, and each subtree is weighted by itself.  Only the tree above
+them, whose size the alphabet bounds, is sent to every executor.  Texts are
+scored in shards: a shard asks for each of its distinct contexts once, the asked
+contexts meet the table's part that holds them, and the answers return to the shard.
 
 Beside it stands a plain word model: add-one estimates over all distinct
 words.  Its frequent words, at most ``FREQUENT_WORDS``, are sent too; the rest
@@ -23,8 +28,9 @@ scored; a row without id is training text.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +42,22 @@ from cardioscope.session import materialize
 
 #: At most 5: a byte and its context fill six bytes of a number.
 DEPTH = 5
-RESOLUTION = 1 << 18
+#: Preceding bytes that a subtree's contexts share.
+NEAR = 2
+#: Decisions met less often have no estimate of their own.
+LEAST = 2
 FREQUENT_WORDS = 1 << 18
 #: The word model's token for the end of a text, which no word can be.
 END = b"\n"
 
 #: Text held as numbers at once; they take some fifty times its size.
 SHARD_BYTES = 4 << 20
+#: The same where contexts are asked for and looked up, beside a whole shard.
+LOOKED_UP_BYTES = 1 << 20
+#: Text that asks for its contexts together.
+ASKING_BYTES = 32 << 20
+#: Text for each further part of the model's table.
+PART_BYTES = 64 << 20
 #: Texts scored at once, numbered in the two bytes that a context leaves free.
 MOST_TEXTS = 1 << 16
 LOG_2 = np.log(2)
@@ -96,7 +111,7 @@ def decisions(held: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
     return held & ~np.uint64(255) | before, (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
 
 
-def frequent_decisions(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+def frequent_decisions(batches: Iterator[pa.RecordBatch], least: int = LEAST) -> Iterator[pa.RecordBatch]:
     """Zeros and ones of each decision met at least ``least`` times; a context's rows come in one partition."""
     rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
     if rows is None:
@@ -127,10 +142,53 @@ def next_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return (ones + 0.5) / (zeros + ones + 1.0)
 
 
+def log10_bytes(keys: list[np.ndarray], ones: list[np.ndarray], held: np.ndarray) -> np.ndarray:
+    """Logarithm of the probability of each byte in its context, both as from ``contexts``.
+
+    ``keys`` has the sorted decisions of each depth, ``ones`` their probabilities of a one.
+    """
+    result = np.zeros(len(held))
+    for bit in range(8):
+        key, one = decisions(held, bit)
+        chance, open_ = np.full(len(held), 0.5), np.arange(len(held))
+        for d in range(len(keys) - 1, -1, -1):
+            if len(keys[d]):
+                wanted = key[open_] & low_bytes(d + 1)
+                place = np.minimum(np.searchsorted(keys[d], wanted), len(keys[d]) - 1)
+                found = keys[d][place] == wanted
+                chance[open_[found]] = ones[d][place[found]]
+                open_ = open_[~found]
+        result += np.log10(np.where(one, chance, 1 - chance))
+    return result
+
+
+def score_texts(texts: list[bytes], depth: int, log10: Callable[[np.ndarray], np.ndarray]) -> list[float]:
+    """log10 probability of each text in plain form; ``log10`` gives that of distinct bytes in their contexts.
+
+    A text's number stands below the contexts while they are sorted, so
+    that each distinct context is looked up once and no order is undone.
+    """
+    if len(texts) > MOST_TEXTS:
+        return score_texts(texts[:MOST_TEXTS], depth, log10) + score_texts(texts[MOST_TEXTS:], depth, log10)
+    owner = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(text) for text in texts])
+    packed = np.sort(contexts(texts, depth) << np.uint64(16) | owner)
+    held = packed >> np.uint64(16)
+    first = np.concatenate([[True], held[1:] != held[:-1]])
+    values = log10(held[first])[np.cumsum(first) - 1]
+    return np.bincount((packed & low_bytes(2)).astype(np.int64), values, len(texts)).tolist()
+
+
 class ContextTree:
-    """Probability of a one for every frequent decision, all depths mixed."""
+    """Probability of a one for every frequent decision, all depths mixed.
+
+    A tree that starts at depth ``first`` is a set of subtrees, each mixed by
+    itself.  ``totals`` are the log probabilities of the subtrees that hang at
+    the deepest decisions; what the tree above gives these is then in ``mixed``
+    and ``left``: a decision with probability p in its subtree has mixed + left * p.
+    """
 
-    def __init__(self, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, depth: int):
+    def __init__(self, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, depth: int,
+                 first: int = 0, totals: np.ndarray | None = None):
         self.depth = depth
         order = np.argsort(keys)
         keys, zeros, ones = keys[order], zeros[order].astype(float), ones[order].astype(float)
@@ -142,7 +200,9 @@ class ContextTree:
         rest_zeros, rest_ones, below = zeros.copy(), ones.copy(), np.zeros(len(keys))
         weight, parent = np.ones(len(keys)), [np.zeros(0, dtype=np.int64)] * (depth + 1)
         total = own.copy()
-        for d in range(depth - 1, -1, -1):
+        if totals is not None:
+            total[level[depth]] = totals[order][level[depth]]
+        for d in range(depth - 1, first - 1, -1):
             here, deeper = level[d], level[d + 1]
             parent[d + 1] = up = np.searchsorted(self.keys[d], self.keys[d + 1] & low_bytes(d + 1))
             size = here.stop - here.start
@@ -152,64 +212,151 @@ class ContextTree:
             total[here] = np.logaddexp(own[here], below[here]) - LOG_2
             weight[here] = np.exp(own[here] - LOG_2 - total[here])
 
-        self.ones = []
+        self.total, self.ones = total, []
         mixed, left = np.zeros(1), np.ones(1)
         for d in range(depth + 1):
-            here, up = level[d], parent[d] if d else np.zeros(level[0].stop, dtype=np.int64)
+            here, up = level[d], parent[d] if d > first else np.zeros(len(self.keys[d]), dtype=np.int64)
             single = next_one(zeros[here], ones[here])
-            mixed, left = mixed[up] + left[up] * weight[here] * single, left[up] * (1 - weight[here])
+            self.mixed, self.left = mixed[up], left[up]
+            if d >= first:
+                mixed, left = self.mixed + self.left * weight[here] * single, self.left * (1 - weight[here])
             seen = rest_zeros[here] + rest_ones[here] > 0
-            self.ones.append(mixed + left * np.where(seen, next_one(rest_zeros[here], rest_ones[here]), single))
+            self.ones.append(mixed + left * np.where(seen, next_one(rest_zeros[here], rest_ones[here]), single)
+                             if d >= first else np.zeros(0))
 
     def log10(self, held: np.ndarray) -> np.ndarray:
         """Logarithm of the probability of each byte in its context, both as from ``contexts``."""
-        result = np.zeros(len(held))
-        for bit in range(8):
-            key, one = decisions(held, bit)
-            chance, open_ = np.full(len(held), 0.5), np.arange(len(held))
-            for d in range(self.depth, -1, -1):
-                if len(self.keys[d]):
-                    wanted = key[open_] & low_bytes(d + 1)
-                    place = np.minimum(np.searchsorted(self.keys[d], wanted), len(self.keys[d]) - 1)
-                    found = self.keys[d][place] == wanted
-                    chance[open_[found]] = self.ones[d][place[found]]
-                    open_ = open_[~found]
-            result += np.log10(np.where(one, chance, 1 - chance))
-        return result
+        return log10_bytes(self.keys, self.ones, held)
 
     def score(self, texts: list[bytes]) -> list[float]:
-        """log10 probability of each text in plain form.
-
-        A text's number stands below the contexts while they are sorted, so
-        that each distinct context is looked up once and no order is undone.
-        """
-        if len(texts) > MOST_TEXTS:
-            return self.score(texts[:MOST_TEXTS]) + self.score(texts[MOST_TEXTS:])
-        owner = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(text) for text in texts])
-        packed = np.sort(contexts(texts, self.depth) << np.uint64(16) | owner)
-        held = packed >> np.uint64(16)
-        first = np.concatenate([[True], held[1:] != held[:-1]])
-        values = self.log10(held[first])[np.cumsum(first) - 1]
-        return np.bincount((packed & low_bytes(2)).astype(np.int64), values, len(texts)).tolist()
-
-
-def learn_tree(texts: DataFrame, text: str = "text", depth: int = DEPTH, resolution: int = RESOLUTION) -> ContextTree:
-    """Fit the model to all ``texts``; what reaches the driver is bounded by ``resolution``."""
+        """log10 probability of each text in plain form."""
+        return score_texts(texts, self.depth, self.log10)
+
+
+def parts_of(held: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the model's table for each context, by its last ``NEAR`` + 1 bytes."""
+    near = held >> np.uint64(8) & low_bytes(NEAR + 1)
+    return ((near * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+
+
+def by_part(held: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that ``held`` touches, and the places of its contexts."""
+    part = parts_of(held, parts)
+    order = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.diff(part[order])) + 1
+    for places in np.split(order, cuts) if len(order) else ():
+        yield int(part[places[0]]), places
+
+
+def numbers(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    """All numbers in a column of binary values, one value after the other."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def weigh_subtrees(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Mix the subtrees; the decisions of a subtree come in one partition.
+
+    Part -1 has what the tree above needs: zeros, ones, the subtree's total and
+    its probability of a one, for each decision of depth ``NEAR`` or less.  The
+    other parts have the probability of a one in the subtree.
+    """
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return
+    rows = pa.Table.from_batches(batches)
+    keys, zeros, ones = (rows.column(i).to_numpy() for i in range(3))
+    order = np.argsort(keys)
+    keys, zeros, ones = keys[order].view(np.uint64), zeros[order].astype(float), ones[order].astype(float)
+    start, deeper = np.searchsorted(keys, np.array([NEAR, NEAR + 1], dtype=np.uint64) << np.uint64(56))
+    tree = ContextTree(keys[start:], zeros[start:], ones[start:], DEPTH, first=NEAR)
+    chances = np.concatenate([np.zeros(start), *tree.ones])
+    totals = np.concatenate([np.zeros(start), tree.total])
+    found = [(-1, keys[:deeper].tobytes(), np.stack([x[:deeper] for x in (zeros, ones, totals, chances)], axis=1).tobytes())]
+    found += [(part, keys[deeper:][at].tobytes(), chances[deeper:][at].tobytes()) for part, at in by_part(keys[deeper:], parts)]
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=["part", "keys", "chances"])
+
+
+def learn_tree(texts: DataFrame, parts: int, text: str = "text") -> tuple[DataFrame, ContextTree]:
+    """Fit the model to all ``texts``: the table of its subtrees in ``parts`` parts, and the tree above them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                keys, counts = context_counts([plain(t) for t in utf8(batch.column(0))], depth)
+                keys, counts = context_counts([plain(t) for t in utf8(batch.column(0))], DEPTH)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "count"])
 
-    counts = materialize(texts.select(text).mapInArrow(count, "key long, count long")
-                         .groupBy("key").agg(F.sum("count").alias("count")))
-    size = counts.where(F.shiftrightunsigned("key", 56) == 0).agg(F.sum("count")).first()[0] or 0
-    least = max(2.0, size / resolution)
-    frequent = (counts.repartition(F.shiftright("key", 8))
-                .mapInArrow(lambda batches: frequent_decisions(batches, least), "key long, zeros long, ones long")
-                .toArrow())
-    keys, zeros, ones = (frequent.column(i).to_numpy() for i in range(3))
-    return ContextTree(keys.view(np.uint64), zeros, ones, depth)
+    counts = texts.select(text).mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    subtrees = materialize(
+        counts.repartition(F.shiftright("key", 8)).mapInArrow(frequent_decisions, "key long, zeros long, ones long")
+        .repartition(F.col("key").bitwiseAND(int(low_bytes(NEAR + 1))))
+        .mapInArrow(lambda batches: weigh_subtrees(batches, parts), "part long, keys binary, chances binary"))
+    above = subtrees.where("part = -1").toArrow()
+    keys = numbers(above.column("keys"), "<u8")
+    zeros, ones, totals, chances = numbers(above.column("chances"), "<f8").reshape(-1, 4).T
+    top = ContextTree(keys, zeros, ones, NEAR, totals=totals)
+    top.ones[NEAR] = top.mixed + top.left * chances[np.argsort(keys)][len(keys) - len(top.mixed):]
+    return subtrees.where("part >= 0"), top
+
+
+def distinct_contexts(texts: list[bytes]) -> np.ndarray:
+    """Each byte of the texts with the ``DEPTH`` bytes before it, once and in order."""
+    found = np.zeros(0, np.uint64)
+    for shard in shards(texts, LOOKED_UP_BYTES):
+        held = np.sort(contexts(shard, DEPTH))
+        found = np.sort(np.concatenate([found, held[np.diff(held, prepend=~held[:1]) != 0]]))
+        found = found[np.diff(found, prepend=~found[:1]) != 0]
+    return found
+
+
+def ask(texts: list[bytes], parts: int) -> list[list]:
+    """Deal texts in plain form to shards: each text's shard and place, and in a shard's first row what it asks."""
+    dealt = []
+    for run in shards(texts, ASKING_BYTES):
+        shard, joined, held = uuid.uuid4().int >> 65, b"".join(run), distinct_contexts(run)
+        asks = [{"part": part, "held": held[at].tobytes()} for part, at in by_part(held, parts)]
+        dealt += [(shard, place, None, None, None) for place in range(len(run))]
+        dealt[-len(run)] = (shard, 0, pa.compress(joined, "zstd", asbytes=True), len(joined), asks)
+    return [list(column) for column in zip(*dealt)] or [[]] * 5
+
+
+def tree_scores(asking: DataFrame, subtrees: DataFrame, top: ContextTree) -> DataFrame:
+    """(shard, place, score) of every text of the shards.
+
+    ``asking`` has one row per ``shard`` with its ``texts`` in plain form,
+    compressed, their ``size`` and the contexts that it ``asks`` for in each part.
+    """
+    sent = asking.sparkSession.sparkContext.broadcast(top)
+
+    def answer(asks: pa.Table, nodes: pa.Table) -> pa.Table:
+        above = sent.value
+        keys, chances = numbers(nodes.column("keys"), "<u8"), numbers(nodes.column("chances"), "<f8")
+        order = np.argsort(keys)
+        keys, chances = keys[order], chances[order]
+        up = np.searchsorted(above.keys[NEAR], keys & low_bytes(NEAR + 1))
+        chances = above.mixed[up] + above.left[up] * chances
+        cuts = np.searchsorted(keys, np.arange(NEAR + 1, DEPTH + 2, dtype=np.uint64) << np.uint64(56))
+        levels = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+        held, place = np.unique(numbers(asks.column("held"), "<u8"), return_inverse=True)
+        logs = log10_bytes(above.keys + [keys[at] & low_bytes(7) for at in levels],
+                           above.ones + [chances[at] for at in levels], held)[place]
+        ends = np.cumsum([len(x) // 8 for x in asks.column("held").to_pylist()])
+        return pa.table({"shard": asks.column("shard"), "held": asks.column("held"),
+                         "logs": pa.array([x.tobytes() for x in np.split(logs, ends[:-1])], pa.binary())})
+
+    def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        held, logs = numbers(answers.column("held"), "<u8"), numbers(answers.column("logs"), "<f8")
+        order = np.argsort(held)
+        held, logs = held[order], logs[order]
+        shard, packed, size = (texts.column(name)[0].as_py() for name in ("shard", "texts", "size"))
+        forms = pa.decompress(packed, size, "zstd", asbytes=True).splitlines(keepends=True)
+        scores = [x for run in shards(forms, LOOKED_UP_BYTES)
+                  for x in score_texts(run, DEPTH, lambda wanted: logs[np.searchsorted(held, wanted)])]
+        return pa.table({"shard": pa.array([shard] * len(scores), pa.int64()),
+                         "place": pa.array(range(len(scores)), pa.int64()), "score": pa.array(scores, pa.float64())})
+
+    answers = (asking.select("shard", F.inline("asks")).groupBy("part").cogroup(subtrees.groupBy("part"))
+               .applyInArrow(answer, "shard long, held binary, logs binary"))
+    return (asking.select("shard", "texts", "size").groupBy("shard").cogroup(answers.groupBy("shard"))
+            .applyInArrow(add_up, "shard long, place long, score double"))
 
 
 def word_counts(texts: DataFrame, text: str = "text") -> DataFrame:
@@ -249,7 +396,9 @@ def score_documents(documents: DataFrame, held_out: Column, doc_id: str = "doc_i
     rows = documents.select(F.col(doc_id).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                             F.col(text).alias("body"))
     training = rows.where("not held_out").select("body")
-    tree = spark.sparkContext.broadcast(learn_tree(training, "body"))
+    size = rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    parts = 64 + size // PART_BYTES
+    subtrees, top = learn_tree(training, parts, "body")
     words = materialize(word_counts(training, "body"))
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     frequent = frequent_words(words).select("word", F.log10(F.col("count") + 1)).toArrow()
@@ -265,10 +414,14 @@ def score_documents(documents: DataFrame, held_out: Column, doc_id: str = "doc_i
             sums.append(sum(filter(None, logs)))
             rare.append([token for token, log in zip(tokens, logs) if log is None])
         forms = [plain(t) for t in texts]
-        return [counts, sums, rare, [x for shard in shards(forms, SHARD_BYTES) for x in tree.value.score(shard)], [len(f) for f in forms]]
-
-    scored = materialize(map_texts(rows, "body", "n_tokens long, logs double, rare array<binary>, score double, size long",
-                                   score).withColumn("row", F.monotonically_increasing_id()))
+        return [counts, sums, rare, [len(f) for f in forms], *ask(forms, parts)]
+
+    scored = materialize(map_texts(
+        rows, "body", "n_tokens long, logs double, rare array<binary>, size long, shard long, place long, "
+        "texts binary, texts_size long, asks array<struct<part: long, held: binary>>", score)
+        .withColumn("row", F.monotonically_increasing_id()))
+    asking = scored.where("texts is not null").select("shard", "texts", F.col("texts_size").alias("size"), "asks")
+    trees = tree_scores(asking, subtrees, top)
     looked_up = (scored.select("row", F.explode("rare").alias("word")).join(words, "word")
                  .groupBy("row").agg(F.count("*").alias("rare_seen"),
                                      F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")))
@@ -276,7 +429,8 @@ def score_documents(documents: DataFrame, held_out: Column, doc_id: str = "doc_i
     def either(own: str, rare: str) -> Column:
         return F.col(own) + F.coalesce(rare, F.lit(0))
 
-    return (scored.withColumn("seen", F.col("n_tokens") - F.size("rare")).drop("rare").join(looked_up, "row", "left")
+    return (scored.withColumn("seen", F.col("n_tokens") - F.size("rare")).drop("rare", "texts", "texts_size", "asks")
+            .join(looked_up, "row", "left").join(trees, ["shard", "place"])
             .select(F.col("id").alias(doc_id), "held_out", "n_tokens", either("seen", "rare_seen").alias("n_known"),
                     F.lit(tokens).cast("long").alias("train_tokens"),
                     (either("logs", "rare_logs") - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -207,6 +208,27 @@ def test_context_tree_is_a_distribution_and_predicts():
     assert tree.score([texts[31]]) == pytest.approx(tree.score(texts[30:33])[1:2])
 
 
+def test_context_tree_keeps_rare_passages_of_large_corpora(spark):
+    """Every decision met twice counts, however much other text there is."""
+    passage = "Quartz jumbled vexing sphinx, kept by foxglove dwarves!"
+    texts = [made_up_text(i, 3000) for i in range(100)] + [f"{made_up_text(200 + i, 5)} {passage}" for i in range(3)]
+    rows = [(i, text) for i, text in enumerate([*texts, passage, made_up_text(300, 50)])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.score for r in context_tree.score_documents(documents, F.col("doc_id") >= len(texts)).collect()}
+
+    keys, counts = context_tree.context_counts([context_tree.plain(t.encode()) for t in texts], context_tree.DEPTH)
+    batch = pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "count"])
+
+    def in_memory(least: int) -> list[float]:
+        kept = pa.Table.from_batches(context_tree.frequent_decisions(iter([batch]), least))
+        keys, zeros, ones = (kept.column(i).to_numpy() for i in range(3))
+        tree = context_tree.ContextTree(keys.view(np.uint64), zeros, ones, context_tree.DEPTH)
+        return tree.score([context_tree.plain(text.encode()) for _, text in rows])
+
+    assert [got[i] for i in range(len(rows))] == pytest.approx(in_memory(2), rel=1e-9)
+    assert got[len(texts)] > 0.6 * in_memory(4)[len(texts)]
+
+
 def test_scores_of_odd_rows(documents):
     rows = context_tree.score_documents(documents, F.col("doc_id") % 5 == 0).collect()
     texts = {i: (t or "").encode().lower().split() + [b"\n"] for i, t, *_ in odd_rows()}
