@@ -5,13 +5,10 @@ licences, footers), not content.  Lines are normalised and hashed, distinct
 documents are counted per host and line, lines above the limit are removed,
 and documents that lose most of their words that way are rejected.
 
-Copies of a document say nothing about its lines, so a document counts for a
-line by what stands around the line: one of its other lines, drawn by hash and
-long ones more often, so that near copies mostly draw the same one.  A line is
-furniture if it stands in many surroundings, about as many as documents.  A page
-that was copied a thousand times keeps its lines; a footer under a thousand
-different articles goes.  Where furniture has many lines, one of them may be
-drawn in most documents and so hide the others; that takes a rare hash.
+Copies of a document say nothing about its lines, so near-duplicates, as SimHash
+finds them, count as one document.  A page that was copied a thousand times keeps
+its lines; a footer or a menu under a thousand different articles goes, however
+many lines it has.
 
 Defined results: a null or empty text has no words and fails the base rule; a
 null host is a host of its own; rows that share an id are one document to
@@ -20,7 +17,6 @@ line removal; a row without id keeps its lines.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 
 import pandas as pd
@@ -28,10 +24,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardioscope.llm.components import connected_components
+from cardioscope.llm.simhash import fingerprint, fingerprint_links
 from cardioscope.llm.texts import map_texts
 from cardioscope.session import materialize
 
-#: A line in more distinct surroundings on a host than this is removed ...
+#: A line in more distinct documents of a host than this is removed ...
 MAX_DOCUMENTS = 20
 #: ... unless these are fewer than this share of its documents, which then are copies of each other.
 MIN_DISTINCT_SHARE = 0.5
@@ -44,7 +42,7 @@ SYMBOLS = b"#*$%&|<>"
 DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 
 STATISTICS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
-LINES = "lines array<struct<line: long, around: long, words: long>>"
+LINES = "fingerprint long, lines array<struct<line: long, words: long>>"
 
 
 def line_hash(line: bytes) -> int:
@@ -78,21 +76,25 @@ def text_statistics(text: bytes) -> tuple[int, int, int, int, int]:
 
 
 def hashed_lines(text: bytes) -> list[dict]:
-    """Each distinct line with a word: its hash, its surroundings, its words in all."""
+    """Each distinct line with a word: its hash and its words in all."""
     words: Counter = Counter()
     for line in text.split(b"\n"):
         if n := len(line.split()):
             words[line_hash(line)] += n
-    drawn = sorted(words, key=lambda line: (-math.log((line + (1 << 63) + 0.5) / 2**64) / words[line], line))
-    first, second = (drawn + [0, 0])[:2]
-    if len(words) == 1:
-        first = 0
-    return [{"line": line, "around": second if line == first else first, "words": n}
-            for line, n in words.items()]
+    return [{"line": line, "words": n} for line, n in words.items()]
 
 
 def describe(texts: list[bytes]) -> list[list]:
-    return [*map(list, zip(*map(text_statistics, texts), strict=True)), [hashed_lines(t) for t in texts]]
+    return [*map(list, zip(*map(text_statistics, texts), strict=True)),
+            [fingerprint(t) for t in texts], [hashed_lines(t) for t in texts]]
+
+
+def lines_of_classes(described: DataFrame) -> DataFrame:
+    """(host, line, class) of every line; near-duplicate documents share a ``class``."""
+    distinct = materialize(described.select("fingerprint", F.col("fingerprint").alias("id")).distinct())
+    classes = materialize(connected_components(fingerprint_links(distinct)).withColumnRenamed("node", "fingerprint"))
+    return (described.select("fingerprint", "host", "lines.line").join(classes, "fingerprint", "left")
+            .select("host", F.explode("line").alias("line"), F.coalesce("root", "fingerprint").alias("class")))
 
 
 def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS,
@@ -101,7 +103,7 @@ def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS,
 
     Both counts are combined before each shuffle, so a line in every document costs no task more.
     """
-    return (lines.groupBy("host", "line", "around").count()
+    return (lines.groupBy("host", "line", "class").count()
             .groupBy("host", "line").agg(F.count("*").alias("distinct"), F.sum("count").alias("documents"))
             .where((F.col("distinct") > max_documents) & (F.col("distinct") >= min_distinct_share * F.col("documents")))
             .select("host", "line"))
@@ -120,14 +122,14 @@ def judge_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
                          F.coalesce(F.concat(F.lit("="), host), F.lit("")).alias("host")),
         "body", f"{STATISTICS}, {LINES}", describe))
     lines = described.select("id", "host", F.inline("lines"))
-    frequent = materialize(frequent_lines(lines, max_documents))
+    frequent = materialize(frequent_lines(lines_of_classes(described), max_documents))
     removed = (lines.join(frequent, ["host", "line"])
                .groupBy("id").agg(F.collect_set("line").alias("removed_lines"),
                                   F.sum("words").alias("removed_words")))
     n = F.col("n_words")
     failed = (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n)
     lost = F.coalesce("removed_words", F.lit(0))
-    return (described.drop("host", "lines").join(removed, "id", "left")
+    return (described.drop("host", "lines", "fingerprint").join(removed, "id", "left")
             .withColumns({"base_failed": failed, "removed_words": lost,
                           "kept": ~failed & (n - lost >= min_kept_share * n)})
             .select(F.col("id").alias(doc_id), "n_words", "word_chars", "n_symbols", "n_dup_lines",

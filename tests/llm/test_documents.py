@@ -117,6 +117,15 @@ def test_line_frequency_spares_copies(spark):
     assert kept == {i: b for i, b in enumerate(body)} | {100 + i: page for i in range(30)} | articles
 
 
+@pytest.mark.parametrize("n_lines", [5, 12])
+def test_line_frequency_finds_furniture_of_many_lines(spark, n_lines):
+    menu = "\n".join(made_up_text(600 + i, 10) for i in range(n_lines))
+    rows = [(i, f"{menu}\n{made_up_text(700 + i, 100)}", "h") for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = line_frequency.judge_documents(documents).select("removed_words", "kept").distinct().collect()
+    assert [tuple(r) for r in judged] == [(10 * n_lines, n_lines == 5)]
+
+
 def test_text_statistics():
     text = "a b c a b c\nx # é\nx # é\n \n".encode()
     assert line_frequency.text_statistics(text) == (12, 12, 2, 1, 12)
