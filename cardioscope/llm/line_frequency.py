@@ -29,10 +29,8 @@ from cardioscope.llm.simhash import fingerprint, fingerprint_links
 from cardioscope.llm.texts import map_texts
 from cardioscope.session import materialize
 
-#: A line in more distinct documents of a host than this is removed ...
+#: A line in more distinct documents of a host than this is removed.
 MAX_DOCUMENTS = 20
-#: ... unless these are fewer than this share of its documents, which then are copies of each other.
-MIN_DISTINCT_SHARE = 0.5
 #: Documents that keep a smaller share of their words are rejected.
 MIN_KEPT_SHARE = 0.5
 MIN_WORDS = 50
@@ -97,16 +95,13 @@ def lines_of_classes(described: DataFrame) -> DataFrame:
             .select("host", F.explode("line").alias("line"), F.coalesce("root", "fingerprint").alias("class")))
 
 
-def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS,
-                   min_distinct_share: float = MIN_DISTINCT_SHARE) -> DataFrame:
+def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """(host, line) of the lines that stand in more than ``max_documents`` distinct documents of a host.
 
-    Both counts are combined before each shuffle, so a line in every document costs no task more.
+    Rows are combined before each shuffle, so a line in every document costs no task more.
     """
-    return (lines.groupBy("host", "line", "class").count()
-            .groupBy("host", "line").agg(F.count("*").alias("distinct"), F.sum("count").alias("documents"))
-            .where((F.col("distinct") > max_documents) & (F.col("distinct") >= min_distinct_share * F.col("documents")))
-            .select("host", "line"))
+    return (lines.select("host", "line", "class").distinct().groupBy("host", "line").count()
+            .where(F.col("count") > max_documents).select("host", "line"))
 
 
 def judge_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",

@@ -126,6 +126,16 @@ def test_line_frequency_finds_furniture_of_many_lines(spark, n_lines):
     assert [tuple(r) for r in judged] == [(10 * n_lines, n_lines == 5)]
 
 
+def test_copies_do_not_shield_the_furniture_of_their_host(spark):
+    footer = "All rights reserved"
+    articles = {i: made_up_text(700 + i, 60) for i in range(30)}
+    page = f"{made_up_text(99, 60)}\n{footer}"
+    rows = [(i, f"{article}\n{footer}", "h") for i, article in articles.items()] + [(100 + i, page, "h") for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in line_frequency.keep_good_documents(documents).collect()}
+    assert kept == articles | {100 + i: made_up_text(99, 60) for i in range(60)}
+
+
 def test_text_statistics():
     text = "a b c a b c\nx # é\nx # é\n \n".encode()
     assert line_frequency.text_statistics(text) == (12, 12, 2, 1, 12)
