@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -12,17 +14,21 @@ from cardioscope.llm import (
     decontamination,
     html_extraction,
     line_frequency,
+    line_runs,
+    merkle,
     sharding,
     simhash,
     source_mixing,
     token_counts,
     warc,
+    whitening,
 )
 from cardioscope.session import read_table
 
 SHARDS = 40
 #: Weights that sources get in turn, in code-point order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+CAPITALS = string.ascii_uppercase
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,3 +103,38 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that repeat passages of others, without these passages."""
     return chunk_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitened components of every usable embedding, with what each component explains."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    fitted = whitening.fit_whitening(vectors)
+    if fitted is None or not len(fitted.axes):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    error = whitening.identity_error(vectors, fitted)
+    explained = F.array(*map(F.lit, fitted.explained))
+    return (whitening.whiten(vectors, fitted)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"),
+                    F.col("deviation").cast("long").alias("deviation"), "whitened",
+                    F.element_at(explained, F.col("place") + 1).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hash tree over all documents by source, checked against a copy in which a fifth of the texts lost their capitals."""
+    documents = read_table(spark, tables_dir, "documents")
+    recorded = merkle.leaf_digest(*(F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")))
+    altered = merkle.leaf_digest(*(F.col(name) for name in ("doc_id", "source", "lang", "n_chars")),
+                                 F.translate("text", CAPITALS, CAPITALS.lower()))
+    touched = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    rows = documents.select(F.col("doc_id").alias("id"), F.col("source").alias("group"), recorded.alias("digest"),
+                            F.when(touched, altered).alias("altered"))
+    return (merkle.manifest(rows.withColumn("current", F.coalesce("altered", "digest")))
+            .withColumnRenamed("id", "doc_id"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document loses because many documents have them, and a digest of what is left."""
+    cleaned = line_runs.remove_frequent_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
