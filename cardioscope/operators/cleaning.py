@@ -21,6 +21,11 @@ def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFram
     odd strings count as present.  Only the tested columns are read, so the
     null checks reach the Parquet scan as pushed filters.
     """
+    return df.where(is_complete(df, columns))
+
+
+def is_complete(df: DataFrame, columns: list[str] | None = None) -> F.Column:
+    """True when every tested answer of a row is present."""
     numeric = {c: n for _, c, n in ANSWER_FIELDS}
     tested = columns if columns is not None else [c for _, c, _ in ANSWER_FIELDS]
     types = dict(df.dtypes)
@@ -28,7 +33,7 @@ def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFram
         is_present(c, numeric.get(c, types.get(c) in ("double", "float")))
         for c in tested
     ]
-    return df.where(reduce(lambda a, b: a & b, conds))
+    return reduce(lambda a, b: a & b, conds)
 
 
 def bmi_in_range(df: DataFrame, low: float = BMI_LOW, high: float = BMI_HIGH,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,23 +24,25 @@ FEATURES = "features"
 SCALED = "scaled_features"
 
 
-def category_codes(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, value, n) of the values that occur, nulls left out; one pass, written once."""
+    return materialize(
+        df.select(*columns)
+        .unpivot([], columns, "column", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("column", "value")
+        .agg(F.count(F.lit(1)).alias("n")))
+
+
+def codes_of(counts: DataFrame) -> DataFrame:
     """(column, value, n, code): codes from 0 by falling count, ties by value.
 
     The values are range-partitioned in code order and numbered within each
     partition; a partition's first code is the number of values before it.  A
     column with very many values is thus spread over many tasks.
     """
-    columns = columns or CATEGORICAL_FEATURES
     order = [F.col("n").desc(), F.col("value").asc()]
-    counted = (
-        df.select(*columns)
-        .unpivot([], columns, "column", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("column", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    ranged = materialize(counted.repartitionByRange("column", *order).withColumn("part", F.spark_partition_id()))
+    ranged = materialize(counts.repartitionByRange("column", *order).withColumn("part", F.spark_partition_id()))
     earlier = Window.partitionBy("column").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = ranged.groupBy("column", "part").count().select(
         "column", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
@@ -49,6 +51,11 @@ def category_codes(df: DataFrame, columns: list[str] | None = None) -> DataFrame
             .select("column", "value", "n", (F.col("first") + F.col("place")).cast("double").alias("code")))
 
 
+def category_codes(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The codes of every value of the categorical columns (see ``codes_of``)."""
+    return codes_of(value_counts(df, columns or CATEGORICAL_FEATURES))
+
+
 def attach_codes(df: DataFrame, codes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Add ``<column>_idx`` per column; null and unseen values get the code after the last one."""
     sizes = {r["column"]: float(r["count"]) for r in codes.groupBy("column").count().collect()}
@@ -96,17 +103,21 @@ def scaler(input_col: str = FEATURES, output: str = SCALED) -> StandardScaler:
     return StandardScaler(inputCol=input_col, outputCol=output, withMean=True, withStd=True)
 
 
-def fit_preparation(index_rows: DataFrame, scale_rows: DataFrame | None = None) -> Preparation:
-    """Codes fitted on ``index_rows``; scaler fitted on ``scale_rows`` (default the same)."""
-    raw = unscaled_preparation(index_rows)
-    rows = scale_rows if scale_rows is not None else index_rows
-    scale = scaler().fit(raw.transform(rows))
-    return Preparation(raw.codes, PipelineModel(stages=[*raw.vectors.stages, scale]))
+def fit_preparation(rows: DataFrame) -> Preparation:
+    """Codes and scaler fitted on the same rows."""
+    raw = unscaled_preparation(category_codes(rows))
+    return with_scaler(raw, raw.transform(rows))[0]
 
 
-def unscaled_preparation(index_rows: DataFrame) -> Preparation:
+def unscaled_preparation(codes: DataFrame) -> Preparation:
     """Codes and assembler only (inputs of models trained on raw features)."""
-    return Preparation(materialize(category_codes(index_rows)), PipelineModel(stages=[assembler()]))
+    return Preparation(materialize(codes), PipelineModel(stages=[assembler()]))
+
+
+def with_scaler(raw: Preparation, transformed: DataFrame) -> tuple[Preparation, StandardScalerModel]:
+    """``raw`` with a scaler fitted on rows that it has transformed, and the scaler."""
+    scale = scaler().fit(transformed)
+    return Preparation(raw.codes, PipelineModel(stages=[*raw.vectors.stages, scale])), scale
 
 
 def as_arrays(df: DataFrame, *vector_cols: str) -> DataFrame:

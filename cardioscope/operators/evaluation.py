@@ -2,22 +2,20 @@
 
 All metrics take a table of (label, score, prediction) rows and return
 one-row DataFrames (or one row per group).  The confusion counts come from a
-single aggregation; the exact ROC AUC uses a distributed prefix sum over
-distinct scores (range buckets, then per-bucket windows), so no step holds
-all scores in one task.
+single aggregation; the exact ROC AUC uses running sums over distinct scores,
+so no step holds all scores in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardioscope.functions.columns import count_if, safe_ratio
+from cardioscope.operators.running_sums import running_sums
 
 THRESHOLD = 0.5
 CLIP = 1e-7
-AUC_BUCKETS = 256
 
 
 def threshold(score: str | F.Column = "score", at: float = THRESHOLD, dtype: str = "int") -> F.Column:
@@ -71,42 +69,21 @@ def weighted_prf_cols() -> list[F.Column]:
 
 
 def roc_auc(df: DataFrame, label: str = "label", score: str = "score",
-            groups: list[str] | None = None, buckets: int = AUC_BUCKETS) -> DataFrame:
+            groups: list[str] | None = None) -> DataFrame:
     """Exact ROC AUC (ties count one half) per group; null when a class is absent.
 
     AUC = sum over distinct scores s of pos(s) * (neg below s + neg(s) / 2) / (P N).
-    Distinct scores are cut into range buckets at approximate quantiles (only
-    the cut points reach the driver); negatives below each bucket come from
-    a per-bucket table, and within a bucket from a window ordered by score.
     """
     groups = groups or []
     per_score = df.where(F.col(label).isin(0, 1) & F.col(score).isNotNull()).groupBy(
         *groups, F.col(score).cast("double").alias("s")
     ).agg(count_if(F.col(label) == 1).alias("pos"), count_if(F.col(label) == 0).alias("neg"))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = per_score.approxQuantile("s", probs, 1.0 / (4 * buckets))
-    finite = sorted({float(c) for c in cuts if c == c and c not in (float("inf"), float("-inf"))})
-    splits = [float("-inf")] + (finite or [0.0]) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="b",
-                          handleInvalid="keep").transform(per_score)
-    per_bucket = bucketed.groupBy(*groups, "b").agg(F.sum("neg").alias("bneg"))
-    before = per_bucket.withColumn(
-        "neg_before",
-        F.coalesce(F.sum("bneg").over(
-            Window.partitionBy(*groups).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)),
-    ).drop("bneg")
-    within = Window.partitionBy(*groups, "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    scored = bucketed.join(before, [*groups, "b"]).withColumn(
-        "neg_below", F.col("neg_before") + F.coalesce(F.sum("neg").over(within), F.lit(0)))
-    agg = scored.groupBy(*groups).agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0).cast("double")).alias("u"),
+    neg_below = F.col("neg_upto") - F.col("neg")
+    agg = running_sums(per_score, groups, "s", ["neg"]).groupBy(*groups).agg(
+        F.sum(F.col("pos") * (neg_below + F.col("neg") / 2.0)).alias("u"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),
     )
     auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("u") / F.col("P") / F.col("N"))
-    if not groups:
-        # An empty input has no group at all; the global aggregate keeps one row.
-        return agg.agg(F.max(auc).alias("auc"))
     return agg.select(*groups, auc.alias("auc"))
 
 

@@ -33,10 +33,10 @@ NETWORK_ITERS_PER_ROUND = 3
 
 
 def fit_forest(train: DataFrame, features: str = "scaled_features", label: str = "label",
-               seed: int = 42):
-    """100 trees of depth 5, 32 bins, Gini impurity, bootstrap samples, seeded."""
+               seed: int = 42, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH):
+    """100 trees of depth 5 by default, 32 bins, Gini impurity, bootstrap samples, seeded."""
     return RandomForestClassifier(
-        featuresCol=features, labelCol=label, numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH,
+        featuresCol=features, labelCol=label, numTrees=trees, maxDepth=depth,
         maxBins=FOREST_BINS, impurity="gini", bootstrap=True, seed=seed,
     ).fit(train)
 

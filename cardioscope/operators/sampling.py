@@ -44,7 +44,12 @@ def balance_classes(df: DataFrame, seed: int = 42, key: str = "record_id",
     Fails clearly when there are no 'No' rows
     or when 'Yes' outnumbers 'No'.
     """
-    yes, no = class_sizes(df, label)
+    return keep_balanced(df, *class_sizes(df, label), seed, key, label)
+
+
+def keep_balanced(df: DataFrame, yes: int, no: int, seed: int = 42, key: str = "record_id",
+                  label: str = LABEL) -> DataFrame:
+    """``balance_classes`` for known numbers of 'Yes' and 'No' rows."""
     if no == 0:
         raise ValueError("cannot balance: no 'No' rows")
     if yes > no:

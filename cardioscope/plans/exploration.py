@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardioscope.functions.columns import age_midpoint as midpoint_of, label_to_binary as label_code
-from cardioscope.operators import cleaning, ordering, summaries
+from cardioscope.operators import cleaning, odds, ordering, summaries
 from cardioscope.plans.sql_fragments import AGE_MIDPOINT_SQL, CLEANED_WHERE, RECORD_COLUMNS_SQL
 from cardioscope.schema import AGE, LABEL
 from cardioscope.sources.records import read_survey_records
@@ -73,6 +73,19 @@ FROM survey_records QUALIFY rank <= 20"""
 CLEANED_RECORDS_SQL = f"""
 SELECT {RECORD_COLUMNS_SQL}, bmi / {AGE_MIDPOINT_SQL} AS bmi_age_ratio
 FROM survey_records WHERE {CLEANED_WHERE}"""
+RISK_FACTOR_ODDS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (record_id) *, {AGE_MIDPOINT_SQL} AS m FROM survey_records
+           WHERE {CLEANED_WHERE} AND heart_disease IN ('Yes', 'No')),
+l AS (UNPIVOT r ON {", ".join(odds.FACTORS)} INTO NAME factor VALUE answer),
+s AS (SELECT factor, m, COUNT(*)::DOUBLE AS t,
+             COUNT(*) FILTER (WHERE answer = 'Yes' AND heart_disease = 'Yes')::DOUBLE AS a,
+             COUNT(*) FILTER (WHERE answer = 'Yes' AND heart_disease = 'No')::DOUBLE AS b,
+             COUNT(*) FILTER (WHERE answer = 'No' AND heart_disease = 'Yes')::DOUBLE AS c,
+             COUNT(*) FILTER (WHERE answer = 'No' AND heart_disease = 'No')::DOUBLE AS d
+      FROM l WHERE answer IN ('Yes', 'No') GROUP BY factor, m)
+SELECT factor, CAST(SUM(t) AS BIGINT) AS n, SUM(a) * SUM(d) / NULLIF(SUM(b) * SUM(c), 0) AS crude_odds_ratio,
+       SUM(a * d / t) / NULLIF(SUM(b * c / t), 0) AS adjusted_odds_ratio
+FROM s GROUP BY factor"""
 BOX_BY_CLASS_SQL = """
 WITH v AS (
   SELECT heart_disease, bmi FROM survey_records
@@ -234,3 +247,8 @@ def clean_and_store_records(spark: SparkSession, tables_dir: str,
     path = job_dir(spark, "cleaned_survey_records")
     location = job_dir(spark, f"tables/{database}/{table}")
     return clean_and_store(records(spark, tables_dir), path, database, table, location)
+
+
+def risk_factor_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crude and age-adjusted odds ratio of heart disease for each yes/no risk factor, each record once."""
+    return odds.factor_odds(cleaning.clean_records(records(spark, tables_dir), with_ratio=False).dropDuplicates(["record_id"]))

@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardioscope.operators import cohorts
-from cardioscope.plans import dashboard
-from cardioscope.plans.training import fit_save_and_report, load_models
+from cardioscope.plans import dashboard, serving
 from cardioscope.schema import ANSWERS
-from cardioscope.session import job_dir, read_table
+from cardioscope.session import job_dir, path_exists, read_table, warehouse_name
 from cardioscope.sources.records import read_survey_records
 from cardioscope.sources.topic import (
     RECORD_TOPIC, TopicSource, as_messages, decode_topic, publish, topic_range,
 )
 from cardioscope.streaming import jobs
+from cardioscope.streaming.prediction_store import PredictionStore
 
 MESSAGES_TABLE = "record_messages"
 
@@ -64,27 +64,33 @@ def stream_distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_score_records(spark: SparkSession, tables_dir: str, model_folder: str | None = None) -> DataFrame:
-    """Score the whole topic with the models saved in ``model_folder``.
-
-    Without a folder, the preparation and forest are trained and saved first.
-    """
-    folder = model_folder or fit_save_and_report(spark, tables_dir).model_folder
-    preparation, forest = load_models(spark, folder)
+    """Score the whole topic with the saved models (see ``serving.served_models``)."""
+    preparation, forest = serving.served_models(spark, tables_dir, model_folder)
     paths = jobs.StreamPaths.under(job_dir(spark, "scored_stream", fresh=True))
     _finish(jobs.start_scoring(spark, record_topic(tables_dir), preparation, forest, paths))
     return jobs.read_store(spark, paths.output)
 
 
-def _live_table(spark: SparkSession, tables_dir: str) -> jobs.LiveTable:
-    table = jobs.LiveTable(job_dir(spark, "live_table", fresh=True))
-    table.seed_history(read_survey_records(spark, tables_dir))
-    _finish(table.start(spark, record_topic(tables_dir)))
+def live_prediction_store(spark: SparkSession, tables_dir: str, model_folder: str | None = None,
+                          name: str | None = None) -> DataFrame:
+    """One current prediction per record of the topic, kept in the named store across runs."""
+    preparation, forest = serving.served_models(spark, tables_dir, model_folder)
+    name = name or warehouse_name("record_predictions", tables_dir)
+    store = PredictionStore(spark, name, job_dir(spark, f"stores/{name}"))
+    _finish(store.start(record_topic(tables_dir), preparation, forest))
+    return store.read()
+
+
+def caught_up_table(spark: SparkSession, tables_dir: str) -> jobs.LiveTable:
+    """A live table that holds everything the topic has now."""
+    table = jobs.LiveTable(job_dir(spark, "live_table", fresh=True), read_survey_records(spark, tables_dir))
+    _finish(table.start(record_topic(tables_dir)))
     return table
 
 
 def live_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History plus every streamed JSON-object message, aligned by name."""
-    return _live_table(spark, tables_dir).read(spark)
+    return caught_up_table(spark, tables_dir).read()
 
 
 def live_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,12 +98,7 @@ def live_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = jobs.StreamPaths.under(job_dir(spark, "live_summaries", fresh=True))
     _finish(jobs.start_live_summaries(spark, record_topic(tables_dir), paths))
     history = jobs.history_rows(read_survey_records(spark, tables_dir))
-    try:
-        state = spark.read.parquet(paths.output)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        state = None
+    state = spark.read.parquet(paths.output) if path_exists(spark, paths.output) else None
     return jobs.merge_summaries(history, state)
 
 

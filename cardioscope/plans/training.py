@@ -24,7 +24,7 @@ from cardioscope.functions.columns import age_midpoint, label_to_binary, predict
 from cardioscope.operators import encoding, evaluation, models, sampling
 from cardioscope.operators.cleaning import clean_records
 from cardioscope.plans.sql_fragments import AGE_MIDPOINT_SQL, CLEANED_WHERE, RECORD_COLUMNS_SQL
-from cardioscope.schema import FEATURE_SLOTS, LABEL, PREDICTED_LABEL, REPORT_COLUMNS, WIRE_TO_COLUMN
+from cardioscope.schema import CATEGORICAL_FEATURES, FEATURE_SLOTS, LABEL, PREDICTED_LABEL, REPORT_COLUMNS, WIRE_TO_COLUMN
 from cardioscope.session import checkpoint_rows, job_dir
 from cardioscope.sources.records import read_report, read_survey_records
 from cardioscope.sources.sinks import write_csv_report
@@ -35,6 +35,13 @@ SEED = 42
 # Rule-based scores
 
 
+def age_smoking_score() -> F.Column:
+    """The age midpoint, plus 20 for smokers, as a share of 128."""
+    m = age_midpoint("age_category").cast("double")
+    smoker = F.col("smoking_history") == F.lit("Yes")
+    return F.when(smoker, m + F.lit(20.0)).otherwise(m) / F.lit(128.0)
+
+
 def rule_scores(cleaned: DataFrame) -> DataFrame:
     """Labelled cleaned rows with three rule-based scores in [0, 1]-ish scale.
 
@@ -42,13 +49,12 @@ def rule_scores(cleaned: DataFrame) -> DataFrame:
     bmi: BMI / 64.  Only rows labelled exactly 'Yes' or 'No' are scored.
     """
     m = age_midpoint("age_category").cast("double")
-    smoker = F.col("smoking_history") == F.lit("Yes")
     return (
         cleaned.withColumn("label", label_to_binary(LABEL, "int"))
         .where(F.col("label").isNotNull())
         .select(
             "record_id", "label",
-            (F.when(smoker, m + F.lit(20.0)).otherwise(m) / F.lit(128.0)).alias("score"),
+            age_smoking_score().alias("score"),
             (m / F.lit(128.0)).alias("age_score"),
             (F.col("bmi") / F.lit(64.0)).alias("bmi_score"),
         )
@@ -302,7 +308,7 @@ def index_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw 18-slot feature array of each cleaned row."""
     cleaned = cleaned_records(spark, tables_dir)
-    prep = encoding.unscaled_preparation(cleaned)
+    prep = encoding.unscaled_preparation(encoding.category_codes(cleaned))
     return encoding.as_arrays(prep.transform(cleaned), encoding.FEATURES).select(
         "record_id", encoding.FEATURES)
 
@@ -323,26 +329,33 @@ class TrainingSet:
     rows: DataFrame
 
 
-def training_set(spark: SparkSession, tables_dir: str, seed: int = SEED) -> TrainingSet:
+def balanced_training_set(cleaned: DataFrame, seed: int = SEED) -> TrainingSet:
     """Codes over all cleaned rows, balance, scale over balanced rows, split by id.
 
     ``split`` is 'train', 'validation' or 'test'; the forest and the
     regression train on 'train' and 'validation' together (the 80% side).
-    The rows are checkpointed, since every estimator reads them repeatedly.
+    The history is read twice: once to count the values of all categories, the
+    label among them, and once to write the balanced rows.  All else reads the
+    written rows.
     """
-    cleaned = cleaned_records(spark, tables_dir)
-    balanced = sampling.balance_classes(cleaned, seed)
-    preparation = encoding.fit_preparation(cleaned, balanced)
-    rows = sampling.validation_split(encoding.with_label(preparation.transform(balanced)), seed)
+    spark = cleaned.sparkSession
+    counts = encoding.value_counts(cleaned, [*CATEGORICAL_FEATURES, LABEL])
+    sizes = {row.value: row.n for row in counts.where((F.col("column") == LABEL) & F.col("value").isin("Yes", "No")).collect()}
+    balanced = sampling.keep_balanced(cleaned, sizes.get("Yes", 0), sizes.get("No", 0), seed)
+    raw = encoding.unscaled_preparation(encoding.codes_of(counts.where(F.col("column") != LABEL)))
+    rows = sampling.validation_split(encoding.with_label(raw.transform(balanced)), seed)
     # Iterative fits run one task per partition.  Rows are sorted within
     # partitions, so that seeded sampling inside the estimators sees the same
     # order on every run.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartition(partitions, "record_id").sortWithinPartitions("record_id")
-    # Written to the shared checkpoint folder: every fit re-reads the same
-    # rows without re-running cleaning and balancing, nothing stays pinned
-    # in executor memory, and a lost executor loses nothing.
-    return TrainingSet(preparation, checkpoint_rows(rows))
+    rows = checkpoint_rows(rows.repartition(partitions, "record_id").sortWithinPartitions("record_id"))
+    preparation, scaler = encoding.with_scaler(raw, rows)
+    return TrainingSet(preparation, scaler.transform(rows))
+
+
+def training_set(spark: SparkSession, tables_dir: str, seed: int = SEED) -> TrainingSet:
+    """The balanced, prepared rows of the survey history."""
+    return balanced_training_set(cleaned_records(spark, tables_dir), seed)
 
 
 def prepare_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,6 +422,12 @@ def _forest_fit(spark: SparkSession, tables_dir: str):
     return ts, models.fit_forest(_train_rows(ts.rows), seed=SEED)
 
 
+def fit_forest_on_history(spark: SparkSession, tables_dir: str):
+    """The preparation and the forest, fitted to the training rows of the history."""
+    ts, forest = _forest_fit(spark, tables_dir)
+    return ts.preparation, forest
+
+
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forest's impurity importances by feature name."""
     _, forest = _forest_fit(spark, tables_dir)

@@ -43,6 +43,18 @@ LABEL = "heart_disease"
 BMI = "bmi"
 AGE = "age_category"
 
+# The standard spellings of text answers, as the questionnaire offers them.
+YES_NO = ["Yes", "No"]
+STANDARD_ANSWERS = {
+    "general_health": ["Excellent", "Very Good", "Good", "Fair", "Poor"],
+    "checkup": ["Past year", "1-2 years ago", "2-5 years ago", "5+ years ago", "Never"],
+    "sex": ["Female", "Male"],
+    "age_category": ["18-24", *(f"{age}-{age + 4}" for age in range(25, 80, 5)), "80+"],
+    "diabetes": ["No", "Yes", "No, borderline", "Yes, during pregnancy only"],
+    **{name: YES_NO for name in ("exercise", "heart_disease", "skin_cancer", "other_cancer", "depression",
+                                 "arthritis", "smoking_history")},
+}
+
 # Bookkeeping columns of the stored history: key, site and the two clocks.
 RECORD_KEYS = ["record_id", "site_code", "collected_at", "arrived_at"]
 RECORD_COLUMNS = RECORD_KEYS + ANSWERS

@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -65,6 +67,26 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return path
 
 
+def warehouse_name(name: str, tables_dir: str) -> str:
+    """``name`` with a suffix of its own for each tables folder, for outputs that last."""
+    return f"{name}_{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
+
+
+def is_missing_path(err: AnalysisException) -> bool:
+    return err.getCondition() == "PATH_NOT_FOUND"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reads."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as err:
+        if is_missing_path(err):
+            return False
+        raise
+    return True
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and return the written table.
 

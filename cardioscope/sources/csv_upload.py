@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardioscope.schema import ANSWER_FIELDS, WIRE_NAMES, WIRE_SCHEMA
+from cardioscope.schema import ANSWER_FIELDS, ANSWERS, WIRE_NAMES, WIRE_SCHEMA
 
 # Parser options shared by both readers: doubled quotes inside a quoted field
 # stand for one quote, text is kept untrimmed and an empty field is null.
@@ -49,16 +49,13 @@ def _strip_line(line: F.Column) -> F.Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def parse_upload_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no",
-                       line_col: str = "line") -> DataFrame:
-    """Parse raw upload lines under the fixed 19-field schema, keeping their origin.
+def data_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no",
+               line_col: str = "line") -> DataFrame:
+    """The lines that hold a record, with ``text``: the line without its carriage return.
 
     Each file's first line is its header.  Skipped: the header, blank lines,
     and lines equal to the file's header once a leading byte-order mark and a
-    trailing carriage return are removed.  Fields map by position to the
-    header's 19 wire names and come out under table names; text is kept as
-    written (empty is null), unparsable numbers are null for that field only,
-    missing trailing fields are null and extra fields are ignored.
+    trailing carriage return are removed.
 
     The header of each file is attached with an equi-join on file name
     (one row per file on the small side), which adaptive execution splits
@@ -72,18 +69,36 @@ def parse_upload_lines(lines: DataFrame, file_col: str = "file_name", line_no_co
         .where(F.col(line_no_col) == F.col("_first_no"))
         .select(file_col, "_first_no", norm.alias("_header"))
     )
-    body = lines.join(headers, [file_col], "left")
-    kept = body.where(
+    return lines.join(headers, [file_col], "left").where(
         (F.col(line_no_col) != F.col("_first_no"))
         & (F.trim(text) != F.lit(""))
         & (norm != F.col("_header"))
-    )
+    ).select(*lines.columns, text.alias("text"))
+
+
+def parsed_answers(text: str = "text") -> list[F.Column]:
+    """The 19 answers of a data line under the fixed schema.
+
+    Fields map by position to the header's 19 wire names and come out under
+    table names; text is kept as written (empty is null), unparsable numbers
+    are null for that field only, missing trailing fields are null and extra
+    fields are ignored.
+    """
     # Fields map by position, so the parse schema can use table names.
-    parsed = F.from_csv(text, ANSWER_DDL, CSV_OPTIONS)
-    return kept.select(
-        F.col(file_col), F.col(line_no_col),
-        *[parsed[c].alias(c) for _, c, _ in ANSWER_FIELDS],
-    )
+    parsed = F.from_csv(F.col(text), ANSWER_DDL, CSV_OPTIONS)
+    return [parsed[c].alias(c) for c in ANSWERS]
+
+
+def field_count(text: str = "text") -> F.Column:
+    """Number of fields of a line: its commas outside double quotes, and one."""
+    unquoted = F.regexp_replace(text, '"(?:[^"]|"")*+(?:"|$)', "")
+    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
+
+
+def parse_upload_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no",
+                       line_col: str = "line") -> DataFrame:
+    """Parse raw upload lines under the fixed 19-field schema, keeping their origin."""
+    return data_lines(lines, file_col, line_no_col, line_col).select(file_col, line_no_col, *parsed_answers())
 
 
 def header_line() -> str:

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cardioscope.schema import RECORD_SCHEMA, REPORT_SCHEMA, WIRE_TO_COLUMN
-from cardioscope.session import table_path
+from cardioscope.session import is_missing_path, table_path
 from cardioscope.sources.sinks import REPORT_OPTIONS
 
 
@@ -29,11 +29,6 @@ def report_as_records(report: DataFrame) -> DataFrame:
     return report.withColumnsRenamed(WIRE_TO_COLUMN)
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
-    cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
-    return (cond() if cond else None) == "PATH_NOT_FOUND"
-
-
 def history_or_records(spark: SparkSession, report_path: str, records: DataFrame) -> DataFrame:
     """Dashboard history: the prediction report when its folder exists, else the records.
 
@@ -44,6 +39,6 @@ def history_or_records(spark: SparkSession, report_path: str, records: DataFrame
     try:
         return read_report(spark, report_path)
     except AnalysisException as err:
-        if _is_missing_path(err):
+        if is_missing_path(err):
             return records
         raise

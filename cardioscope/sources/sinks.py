@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cardioscope.session import path_exists
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -28,6 +31,26 @@ def write_table(df: DataFrame, database: str, table: str, location: str | None =
     writer.saveAsTable(f"{database}.{table}")
 
 
+def ensure_table(spark: SparkSession, table: str, schema: StructType, location: str,
+                 partition_by: list[str] | None = None) -> None:
+    """Give the Parquet files at ``location`` the name ``table``, now and in later sessions.
+
+    The files may exist before the name does: a catalog that forgets its tables
+    with the session finds all rows again.
+    """
+    if not spark.catalog.tableExists(table):
+        partitions = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet{partitions} LOCATION '{location}'")
+    if partition_by and path_exists(spark, location):
+        spark.catalog.recoverPartitions(table)
+
+
+def append_rows(df: DataFrame, table: str, location: str) -> None:
+    """Append to the named table, which is created at ``location`` if it is new."""
+    ensure_table(df.sparkSession, table, df.schema, location)
+    df.write.insertInto(table)
+
+
 #: How reports are written and read, so that every text comes back as it was:
 #: quotes are doubled, and a missing value differs from the empty text.
 REPORT_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,

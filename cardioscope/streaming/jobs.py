@@ -28,6 +28,7 @@ from cardioscope.operators.encoding import Preparation
 from cardioscope.operators.models import score
 from cardioscope.operators.summaries import ADDITIVE_MEASURES, additive_measures
 from cardioscope.schema import ANSWERS, FACETS, LABEL
+from cardioscope.session import path_exists
 from cardioscope.sources.topic import TopicSource, decode_topic
 
 PREVIEW_COLUMNS = ["general_health", "age_category", "bmi", "heart_disease", "predicted_heart_disease"]
@@ -48,7 +49,7 @@ class StreamPaths:
         return cls(output=f"{folder}/output", checkpoint=f"{folder}/checkpoint")
 
 
-def _trigger(writer, trigger: str | None):
+def with_trigger(writer, trigger: str | None):
     if trigger is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
@@ -129,7 +130,7 @@ def start_decode_preview(spark: SparkSession, source: TopicSource, paths: Stream
     """Decode the topic under the 19-field schema; preview and store each batch."""
     rows = decoded_stream(spark, source).select("partition", "offset", *ANSWERS)
     writer = BatchWriter(paths.output, preview_rows=preview_rows)
-    return _trigger(rows.writeStream.foreachBatch(writer)
+    return with_trigger(rows.writeStream.foreachBatch(writer)
                     .option("checkpointLocation", paths.checkpoint), trigger).start()
 
 
@@ -139,7 +140,7 @@ def start_prepare(spark: SparkSession, source: TopicSource, paths: StreamPaths,
     rows = clean_decoded(decoded_stream(spark, source)).select(
         "partition", "offset", *ANSWERS, "bmi_age_ratio")
     writer = BatchWriter(paths.output, preview_rows=0)
-    return _trigger(rows.writeStream.foreachBatch(writer)
+    return with_trigger(rows.writeStream.foreachBatch(writer)
                     .option("checkpointLocation", paths.checkpoint), trigger).start()
 
 
@@ -166,7 +167,7 @@ def start_distinct_records(spark: SparkSession, source: TopicSource, paths: Stre
         .select("record_id", "partition", "offset", "timestamp", *ANSWERS)
     )
     writer = BatchWriter(paths.output, preview_rows=0)
-    return _trigger(rows.writeStream.foreachBatch(lambda batch, number: writer(earliest_copies(batch), number))
+    return with_trigger(rows.writeStream.foreachBatch(lambda batch, number: writer(earliest_copies(batch), number))
                     .option("checkpointLocation", paths.checkpoint), trigger).start()
 
 
@@ -191,13 +192,10 @@ def start_scoring(spark: SparkSession, source: TopicSource, preparation: Prepara
         "partition", "offset", "record_id", *ANSWERS, "bmi_age_ratio", "prediction", "p_yes",
         F.col("prediction").alias("predicted_heart_disease"))
     writer = BatchWriter(paths.output, PREVIEW_COLUMNS, preview_rows, store_format, store_options)
-    return _trigger(rows.writeStream.foreachBatch(writer)
+    return with_trigger(rows.writeStream.foreachBatch(writer)
                     .option("checkpointLocation", paths.checkpoint), trigger).start()
 
 
-LIVE_COLUMNS = ["source", "record_id", "site_code", "arrived_at", "partition", "offset", *ANSWERS]
-
-
 def live_rows(decoded: DataFrame) -> DataFrame:
     """Stream rows admitted to the live table: every message holding a JSON object."""
     return decoded.where(F.col("is_object")).select(
@@ -219,37 +217,30 @@ def history_rows(records: DataFrame) -> DataFrame:
 
 @dataclass
 class LiveTable:
-    """History written once plus stream arrivals appended by a file sink."""
+    """The history, read where it lies, plus stream arrivals appended by a file sink."""
 
     folder: str
-
-    @property
-    def history_path(self) -> str:
-        return f"{self.folder}/history"
+    records: DataFrame
 
     @property
     def stream_paths(self) -> StreamPaths:
         return StreamPaths(output=f"{self.folder}/stream", checkpoint=f"{self.folder}/checkpoint")
 
-    def seed_history(self, records: DataFrame) -> None:
-        history_rows(records).write.mode("overwrite").parquet(self.history_path)
-
-    def start(self, spark: SparkSession, source: TopicSource,
-              trigger: str | None = None) -> StreamingQuery:
-        rows = live_rows(decoded_stream(spark, source, object_flag=True))
+    def start(self, source: TopicSource, trigger: str | None = None) -> StreamingQuery:
+        rows = live_rows(decoded_stream(self.records.sparkSession, source, object_flag=True))
         paths = self.stream_paths
-        return _trigger(rows.writeStream.format("parquet").outputMode("append")
+        return with_trigger(rows.writeStream.format("parquet").outputMode("append")
                         .option("checkpointLocation", paths.checkpoint), trigger).start(paths.output)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        history = spark.read.parquet(self.history_path)
-        try:
-            stream = spark.read.parquet(self.stream_paths.output)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            return history.select(*LIVE_COLUMNS)
-        return history.unionByName(stream, allowMissingColumns=True).select(*LIVE_COLUMNS)
+    def arrivals(self) -> DataFrame:
+        """The stream rows appended so far."""
+        spark, history = self.records.sparkSession, history_rows(self.records)
+        if not path_exists(spark, self.stream_paths.output):
+            return history.limit(0)
+        return spark.read.schema(history.schema).parquet(self.stream_paths.output)
+
+    def read(self) -> DataFrame:
+        return history_rows(self.records).unionByName(self.arrivals())
 
 
 SUMMARY_KEYS = [*FACETS, LABEL]
@@ -269,7 +260,7 @@ def start_live_summaries(spark: SparkSession, source: TopicSource, paths: Stream
     rows = live_rows(decoded_stream(spark, source, object_flag=True))
     agg = rows.groupBy(*SUMMARY_KEYS).agg(*additive_measures())
     writer = BatchWriter(paths.output, preview_rows=0)
-    return _trigger(agg.writeStream.outputMode("update").foreachBatch(writer)
+    return with_trigger(agg.writeStream.outputMode("update").foreachBatch(writer)
                     .option("checkpointLocation", paths.checkpoint), trigger).start()
 
 
@@ -291,23 +282,20 @@ def merge_summaries(history: DataFrame, stream_state: DataFrame | None) -> DataF
 class LiveDashboard:
     """History plus live arrivals, refreshed on a timer, filtered on demand.
 
-    ``start`` seeds the live table with the history and appends topic
-    arrivals every ``refresh`` interval; ``figures`` recomputes the
+    ``start`` appends topic arrivals to the live table every ``refresh`` interval; ``figures`` recomputes the
     dashboard's figures for a selection over everything appended so far.
     """
 
     def __init__(self, spark: SparkSession, records: DataFrame, source: TopicSource,
                  folder: str, refresh: str = REFRESH_EVERY):
         self.spark = spark
-        self.records = records
         self.source = source
-        self.table = LiveTable(folder)
+        self.table = LiveTable(folder, records)
         self.refresh = refresh
         self.query: StreamingQuery | None = None
 
     def start(self) -> "LiveDashboard":
-        self.table.seed_history(self.records)
-        self.query = self.table.start(self.spark, self.source, trigger=self.refresh)
+        self.query = self.table.start(self.source, trigger=self.refresh)
         return self
 
     def catch_up(self) -> None:
@@ -316,7 +304,7 @@ class LiveDashboard:
             self.query.processAllAvailable()
 
     def rows(self) -> DataFrame:
-        return self.table.read(self.spark)
+        return self.table.read()
 
     def figures(self, selection: dict[str, list[str]] | None) -> dict[str, DataFrame]:
         from cardioscope.operators.cohorts import facet_filter

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardioscope.plans import dashboard, exploration, streams, training
+from cardioscope.plans import dashboard, exploration, streams, training, uploads
 from tests.compare import assert_same
 
 CASES = [
@@ -21,6 +21,8 @@ CASES = [
     (exploration.label_to_binary, exploration.LABEL_TO_BINARY_SQL),
     (exploration.head_rows, exploration.HEAD_ROWS_SQL),
     (exploration.clean_and_store_records, exploration.CLEANED_RECORDS_SQL),
+    (exploration.risk_factor_odds, exploration.RISK_FACTOR_ODDS_SQL),
+    (uploads.load_uploads, uploads.LOAD_UPLOADS_SQL),
     (dashboard.facet_filter, dashboard.FACET_FILTER_SQL),
     (dashboard.class_share, dashboard.CLASS_SHARE_SQL),
     (dashboard.risk_profile, dashboard.RISK_PROFILE_SQL),

@@ -180,7 +180,7 @@ def test_auc_brute_force_with_many_ties(spark):
     pos = [s for y, s in rows if y == 1]
     neg = [s for y, s in rows if y == 0]
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
-    assert abs(evaluation.roc_auc(df, buckets=7).first().auc - wins / (len(pos) * len(neg))) < 1e-12
+    assert abs(evaluation.roc_auc(df).first().auc - wins / (len(pos) * len(neg))) < 1e-12
 
 
 def test_auc_null_when_one_class(spark):

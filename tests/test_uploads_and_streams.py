@@ -122,12 +122,11 @@ def test_live_jobs_restart_without_double_counting(spark, small_tables_dir):
     source = streams.record_topic(small_tables_dir)
     records = read_survey_records(spark, small_tables_dir)
 
-    table = jobs.LiveTable(job_dir(spark, "live_restart", fresh=True))
-    table.seed_history(records)
+    table = jobs.LiveTable(job_dir(spark, "live_restart", fresh=True), records)
     for _ in range(2):
-        jobs.run_to_end(table.start(spark, source))
+        jobs.run_to_end(table.start(source))
     once = streams.live_table(spark, small_tables_dir)
-    assert table.read(spark).count() == once.count()
+    assert table.read().count() == once.count()
 
     paths = jobs.StreamPaths.under(job_dir(spark, "summaries_restart", fresh=True))
     for _ in range(2):
