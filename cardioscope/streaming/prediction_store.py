@@ -15,8 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from cardioscope.operators.encoding import Preparation
 from cardioscope.operators.models import score
@@ -27,8 +27,9 @@ from cardioscope.streaming import jobs
 
 BUCKETS = 64
 POSITION = ["timestamp", "partition", "offset"]
-STORE_SCHEMA = StructType.fromDDL(
-    "record_id long, partition int, offset long, timestamp timestamp, heart_disease string, p_yes double, prediction double")
+STORE_SCHEMA = (T.StructType().add("record_id", T.LongType()).add("partition", T.IntegerType()).add("offset", T.LongType())
+                .add("timestamp", T.TimestampType()).add("heart_disease", T.StringType())
+                .add("p_yes", T.DoubleType()).add("prediction", T.DoubleType()))
 
 
 def latest_messages(rows: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ class PredictionStore:
         self.rows_path = f"{folder}/rows"
 
     def _ensure_table(self) -> None:
-        ensure_table(self.spark, self.name, StructType.fromDDL(f"{STORE_SCHEMA.toDDL()}, bucket INT"), self.rows_path, ["bucket"])
+        schema = T.StructType([*STORE_SCHEMA, T.StructField("bucket", T.IntegerType())])
+        ensure_table(self.spark, self.name, schema, self.rows_path, ["bucket"])
 
     def read(self) -> DataFrame:
         self._ensure_table()
