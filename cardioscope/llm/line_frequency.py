@@ -11,8 +11,9 @@ its lines; a footer or a menu under a thousand different articles goes, however
 many lines it has.
 
 Defined results: a null or empty text has no words and fails the base rule; a
-null host is a host of its own; rows that share an id are one document to
-line removal; a row without id keeps its lines.
+null host is a host of its own; a row that is repeated gets the verdict that it
+would get alone, and rows that share an id are judged each by its own text; a
+row without id keeps its lines.
 """
 
 from __future__ import annotations
@@ -116,15 +117,15 @@ def judge_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
         documents.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("body"),
                          F.coalesce(F.concat(F.lit("="), host), F.lit("")).alias("host")),
         "body", f"{STATISTICS}, {LINES}", describe))
-    lines = described.select("id", "host", F.inline("lines"))
+    lines = described.select("id", "text_hash", "host", F.inline("lines"))
     frequent = materialize(frequent_lines(lines_of_classes(described), max_documents))
-    removed = (lines.join(frequent, ["host", "line"])
-               .groupBy("id").agg(F.collect_set("line").alias("removed_lines"),
+    removed = (lines.join(frequent, ["host", "line"]).select("id", "text_hash", "line", "words").distinct()
+               .groupBy("id", "text_hash").agg(F.collect_set("line").alias("removed_lines"),
                                   F.sum("words").alias("removed_words")))
     n = F.col("n_words")
     failed = (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n)
     lost = F.coalesce("removed_words", F.lit(0))
-    return (described.drop("host", "lines", "fingerprint").join(removed, "id", "left")
+    return (described.drop("host", "lines", "fingerprint").join(removed, ["id", "text_hash"], "left")
             .withColumns({"base_failed": failed, "removed_words": lost,
                           "kept": ~failed & (n - lost >= min_kept_share * n)})
             .select(F.col("id").alias(doc_id), "n_words", "word_chars", "n_symbols", "n_dup_lines",

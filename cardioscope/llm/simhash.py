@@ -137,8 +137,13 @@ def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: s
 def one_of_each_class(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents with the smallest id of their near-duplicate class, columns unchanged.
 
-    Rows that share an id stay or go together; a row without id stays.
+    Rows that share an id stay or go together, but of repeated rows one stays; a
+    row without id stays.
     """
-    copies = (near_duplicate_classes(documents, doc_id, text, **options)
-              .where(F.col(doc_id) != F.col("component_id")).select(doc_id).distinct())
-    return documents.join(copies, doc_id, "left_anti").select(documents.columns)
+    marked = materialize(near_duplicate_classes(documents, doc_id, text, **options))
+    copies = marked.where(F.col(doc_id) != F.col("component_id")).select(doc_id).distinct()
+    repeated = materialize(marked.where(F.col(doc_id).isNotNull()).groupBy(doc_id).count().where("count > 1").select(doc_id))
+    kept = documents.join(copies, doc_id, "left_anti").select(documents.columns)
+    again = kept.join(repeated, doc_id, "left_semi").withColumn("_text_hash", F.xxhash64(text))
+    return (kept.join(repeated, doc_id, "left_anti").select(documents.columns)
+            .unionByName(again.dropDuplicates([doc_id, "_text_hash"]).select(documents.columns)))

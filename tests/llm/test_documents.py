@@ -136,6 +136,17 @@ def test_copies_do_not_shield_the_furniture_of_their_host(spark):
     assert kept == articles | {100 + i: made_up_text(99, 60) for i in range(60)}
 
 
+def test_repeated_rows_change_no_verdict(spark):
+    """A load that ran twice: 30 of 90 words are a footer, in each copy."""
+    footer = made_up_text(50, 30)
+    rows = [(i, f"{made_up_text(i, 60)}\n{footer}", "h") for i in range(40)] + [(3, made_up_text(77, 60), "h")]
+    once = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    single, double = (sorted(map(tuple, line_frequency.judge_documents(table).select("doc_id", "n_words", "removed_words", "kept").collect()))
+                      for table in (once, once.union(once)))
+    assert double == sorted(single * 2) and all(kept for *_, kept in single) and (3, 60, 0, True) in single
+    assert sorted(map(tuple, simhash.one_of_each_class(once.union(once)).collect())) == sorted(map(tuple, simhash.one_of_each_class(once).collect()))
+
+
 def test_text_statistics():
     text = "a b c a b c\nx # é\nx # é\n \n".encode()
     assert line_frequency.text_statistics(text) == (12, 12, 2, 1, 12)

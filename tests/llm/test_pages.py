@@ -1,8 +1,11 @@
 """Page operators: archive round trips and text extraction from made-up pages."""
 
 import hashlib
+import itertools
 import random
 
+import numpy as np
+
 from cardioscope.llm import html_extraction, warc
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var a="</p>";</script></head><body>
@@ -63,6 +66,47 @@ def test_regions_inside_the_article_are_left_out(spark):
     assert text == "A title\nFirst words with a link and a break in the line."
 
 
+def test_articles_inside_wrappers(spark):
+    """Layout classes and page-wide forms around an article hide nothing; comments stay out even as articles."""
+    labeller = html_extraction.learn_labeller(spark.createDataFrame([(page(i),) for i in range(40)], "html string"))
+    story = "<h1>A title</h1><p>The first words of a story that goes on for a while, as stories do on most days of the year."
+    expected = "A title\nThe first words of a story that goes on for a while, as stories do on most days of the year."
+    comment = "<article><p>What a nice story this is, I read it twice and will read it again tomorrow morning.</p></article>"
+    for around in ('<div class="content-sidebar-wrap"><main>{}</main></div>', '<form id="aspnetForm"><nav>Menu</nav><article>{}</article></form>',
+                   '<div class="has-cookie-banner"><div><article>{}</article></div></div>', '<main class="related-layout">{}</main>'):
+        page_html = around.format(story) + f'<div class="comments">{comment}</div><section id="related">{comment}</section>'
+        assert html_extraction.main_text(page_html, labeller) == expected
+
+
+def test_formulas_stay_in_their_line(spark):
+    labeller = html_extraction.learn_labeller(spark.createDataFrame([(page(i),) for i in range(40)], "html string"))
+    text = html_extraction.main_text("<article><p>Let <math><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow></math> hold from now on.</article>", labeller)
+    assert text == "Let x=2 hold from now on."
+
+
+def test_pages_without_labels(spark):
+    """No page names its regions: long sentences are found all the same, menus are not."""
+    body = "".join(f"<div>Sentence {i} of a page that has no classes at all, only divisions with text of some length in them.</div>" for i in range(4))
+    pages = spark.createDataFrame([(f"<div><a href=/>Home</a></div>{body}<div>&copy; Site</div>",), ("<p>Some text.</p>",)], "html string")
+    labeller = html_extraction.learn_labeller(pages)
+    texts = sorted((row.text for row in html_extraction.extract_text(pages, labeller).collect()), key=len)
+    assert texts[1].count("\n") == 3 and "Home" not in texts[1] and "Site" not in texts[1]
+
+
+def test_decoding_finds_the_best_of_all_label_sequences():
+    draw = np.random.default_rng(8)
+    for length in range(1, 9):
+        labeller = html_extraction.BlockLabeller()
+        labeller.emission, labeller.transition = draw.normal(size=labeller.emission.shape), draw.normal(size=(2, 2))
+        features = draw.integers(0, 2, (length, len(html_extraction.FEATURES)))
+        scores = features @ labeller.emission
+
+        def total(labels):
+            return sum(scores[i, k] for i, k in enumerate(labels)) + sum(labeller.transition[a, b] for a, b in zip(labels, labels[1:]))
+
+        assert tuple(labeller.decode(features)) == max(itertools.product((0, 1), repeat=length), key=total)
+
+
 def test_no_labelled_pages(spark):
     pages = spark.createDataFrame([("<p>Some text.</p>",)], "html string")
     labeller = html_extraction.learn_labeller(pages.limit(0))
