@@ -4,48 +4,31 @@ A selection lists accepted values per facet.  A record matches when, for
 every facet whose list is non-empty, its value is one of the listed values
 (exact text; a null value never matches).  Null or empty lists impose nothing.
 
-Evaluating every saved selection at once is done without pairing selections
-with records:
-
-1. Records are aggregated to *facet combinations* (one row per occurring
-   tuple of facet values, plus whatever measures are needed).  Facet values
-   that no selection lists are folded to null first, since they can never
-   match; this bounds the combination table by the selections' vocabulary,
-   not by the data volume.
-2. Each selection has a *signature*: the set of facets it constrains (at most
-   2^10 of them).  Combinations are replicated once per signature in use, with
-   unconstrained facets masked to null.
-3. The distinct masked tuples that occur are joined to the selections by
-   signature and one *anchor* facet, and checked against the other lists.  A
-   selection takes one row per anchor value, however long its lists are, and
-   tuples that no record has are never written out.
-4. A semi-join drops masked rows that no selection accepts, the rest is
-   re-aggregated, and a null-safe equi-join on (signature, masked tuple) hands
-   every selection exactly the combinations it accepts.
-
-Latest rows per selection keep the latest n rows of each combination, then
-resolve selections over growing arrival-time prefixes of that table (see
-``cohort_latest_rows``).  Box plots per selection carry (value, count) pairs
-through the same join.
+Figures of every saved selection at once come from one pass over reduced
+records.  Records are first aggregated to facet combinations; a bitmap index (see
+``selection_index``) then tells which selections accept a combination.  Sums per
+selection are added up inside the tasks, so no pairs of selection and record are
+written out; latest rows keep at most n per selection and task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardioscope.functions.columns import usable
 from cardioscope.operators.ordering import LATEST_COLUMNS
-from cardioscope.operators.summaries import ADDITIVE_MEASURES, additive_measures
+from cardioscope.operators.selection_index import SelectionBlock, selection_blocks
+from cardioscope.operators.summaries import ADDITIVE_MEASURES, additive_measures, box_from_counts
 from cardioscope.schema import CONSUMPTION, FACETS, LABEL
 from cardioscope.session import materialize
 
-# Upper bound on distinct listed values collected to fold unlisted facet
-# values; above it the fold is skipped (results stay exact, tables grow).
-MAX_LISTED_VALUES = 100_000
-
 
 def selection_of(filters: DataFrame, filter_id: int | None = None) -> dict[str, list[str]]:
     """The lists of one saved selection (the smallest id by default).
@@ -89,121 +72,11 @@ def facet_filter(df: DataFrame, selection: dict[str, list[str]] | None) -> DataF
 # Every selection at once
 
 
-def _clean_lists(filters: DataFrame) -> DataFrame:
-    return filters.select(
-        "filter_id",
-        *[F.array_distinct(F.filter(F.coalesce(F.col(f), F.array().cast("array<string>")),
-                                    lambda x: x.isNotNull())).alias(f) for f in FACETS],
-    )
-
-
-def _signature() -> F.Column:
-    """Bit i set when facet i's cleaned list is non-empty."""
-    return reduce(lambda a, b: a + b, [
-        F.when(F.size(F.col(f)) > 0, F.lit(1 << i)).otherwise(F.lit(0))
-        for i, f in enumerate(FACETS)
-    ])
-
-
-def selection_metadata(filters: DataFrame) -> tuple[dict[str, list[str]] | None, list[int]]:
-    """Listed values per facet (None when too many) and the signatures in use.
-
-    One small job: both come from the distinct (kind, facet, value) rows of
-    the selections, bounded by the vocabulary plus at most 1024 signatures.
-    """
-    lists = _clean_lists(filters)
-    values = (
-        lists.select(F.explode(F.array(*[
-            F.struct(F.lit(f).alias("facet"), F.col(f).alias("vals")) for f in FACETS
-        ])).alias("p"))
-        .select(F.lit("value").alias("kind"), "p.facet", F.explode("p.vals").alias("value"))
-    )
-    signatures = lists.select(F.lit("signature").alias("kind"), F.lit(None).cast("string").alias("facet"),
-                              _signature().cast("string").alias("value"))
-    limit = MAX_LISTED_VALUES + 1024
-    rows = values.unionByName(signatures).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        # Too many listed values to fold; the signatures alone are few.
-        sigs = sorted(int(r[0]) for r in signatures.select("value").distinct().collect())
-        return None, sigs
-    sigs = sorted(int(r["value"]) for r in rows if r["kind"] == "signature")
-    pairs = [r for r in rows if r["kind"] == "value"]
-    if len(pairs) > MAX_LISTED_VALUES:
-        return None, sigs
-    listed: dict[str, list[str]] = {f: [] for f in FACETS}
-    for r in pairs:
-        listed[r["facet"]].append(r["value"])
-    return listed, sigs
-
-
-def signatures_in_use(filters: DataFrame) -> list[int]:
-    """Distinct signatures of the saved selections (at most 1024 values)."""
-    return selection_metadata(filters)[1]
-
-
-def listed_values(filters: DataFrame) -> dict[str, list[str]] | None:
-    """Distinct values listed per facet across selections, or None when too many."""
-    return selection_metadata(filters)[0]
-
-
-def fold_unlisted(df: DataFrame, listed: dict[str, list[str]] | None) -> DataFrame:
-    """Replace facet values that no selection lists by null (they never match)."""
-    if listed is None:
-        return df
-    return df.withColumns({
-        f: (F.when(F.col(f).isin(listed[f]), F.col(f)) if listed[f] else F.lit(None).cast("string"))
-        for f in FACETS
-    })
-
-
-def _by_signature(df: DataFrame, signatures: list[int]) -> DataFrame:
-    """Replicate rows once per signature, masking unconstrained facets to null."""
-    out = df.withColumn("signature", F.explode(F.array(*[F.lit(s) for s in signatures])))
-    return out.withColumns({
-        f: F.when((F.col("signature").bitwiseAND(F.lit(1 << i))) != 0, F.col(f))
-        for i, f in enumerate(FACETS)
-    })
-
-
-def accepted_tuples(combinations: DataFrame, filters: DataFrame, listed: dict[str, list[str]] | None,
-                    signatures: list[int]) -> DataFrame:
-    """(filter_id, signature, one column per facet): the occurring tuples each selection accepts.
-
-    ``combinations`` holds the (folded) facet columns of the records.
-    Unconstrained facets are null.  The signature has bit i set when facet i
-    is constrained.  The anchor is the constrained facet with the most listed
-    values, which parts the tuples best.
-    """
-    masked = _by_signature(combinations.select(*FACETS).distinct(), signatures)
-    constrained = [(F.col("signature").bitwiseAND(F.lit(1 << i)) == 0) | F.col(f).isNotNull()
-                   for i, f in enumerate(FACETS)]
-    anchors = sorted(FACETS, key=lambda f: -len(listed[f])) if listed else FACETS
-    tuples = (masked.where(reduce(lambda a, b: a & b, constrained)).distinct()
-              .withColumn("anchor", F.coalesce(*anchors, F.lit(""))))
-    lists = _clean_lists(filters).withColumn("_signature", _signature())
-    anchor_values = F.coalesce(*[F.when(F.size(f) > 0, F.col(f)) for f in anchors], F.array(F.lit("")))
-    selections = (lists.withColumn("_anchor", F.explode(anchor_values))
-                  .withColumnsRenamed({f: f"_list_{f}" for f in FACETS}))
-    accepted = [(F.size(f"_list_{f}") == 0) | F.array_contains(F.col(f"_list_{f}"), F.col(f)) for f in FACETS]
-    same = (F.col("signature") == F.col("_signature")) & (F.col("anchor") == F.col("_anchor"))
-    return materialize(tuples.join(selections, reduce(lambda a, b: a & b, accepted, same))
-                       .select("filter_id", "signature", *FACETS))
-
-
-def _renamed_keys(tuples: DataFrame) -> DataFrame:
-    return tuples.withColumnsRenamed({c: f"_t_{c}" for c in ["signature", *FACETS]})
-
-
-def _key_condition(df: DataFrame, keys: DataFrame) -> list:
-    return [F.col("signature") == F.col("_t_signature")] + [
-        F.col(f).eqNullSafe(F.col(f"_t_{f}")) for f in FACETS]
-
-
-def _match(df: DataFrame, tuples: DataFrame) -> DataFrame:
-    """Null-safe equi-join of masked rows with selection tuples."""
-    keys = _renamed_keys(tuples)
-    return df.join(keys, _key_condition(df, keys), "inner").drop(
-        *[f"_t_{c}" for c in ["signature", *FACETS]])
+def _for_all_selections(rows: DataFrame, filters: DataFrame, schema: str | T.StructType,
+                        compute: Callable[[SelectionBlock, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """Results of ``compute`` over ``rows`` for every block of selections."""
+    parts = [rows.mapInArrow(lambda batches, block=block: compute(block, batches), schema) for block in selection_blocks(filters)]
+    return reduce(DataFrame.unionByName, parts) if parts else rows.sparkSession.createDataFrame([], schema)
 
 
 def cohort_measures(records: DataFrame, filters: DataFrame, label: str = LABEL) -> DataFrame:
@@ -212,27 +85,30 @@ def cohort_measures(records: DataFrame, filters: DataFrame, label: str = LABEL)
 
     Labels keep their exact text; rows with a null label are kept as a group.
     """
-    listed, sigs = selection_metadata(filters)
     names = ADDITIVE_MEASURES
-    # The flags are facets too: take their 'Yes' tests before folding.
-    combos = materialize(
-        fold_unlisted(
-            records.select(*FACETS, label, *[c for c, _ in CONSUMPTION],
-                           (F.col("smoking_history") == F.lit("Yes")).alias("_smokes"),
-                           (F.col("exercise") == F.lit("Yes")).alias("_exercises")),
-            listed,
-        )
-        .groupBy(*FACETS, label)
-        .agg(*additive_measures(F.col("_smokes"), F.col("_exercises")))
-    )
-    if not sigs:
-        return combos.limit(0).select(F.lit(None).cast("long").alias("filter_id"), label, *names)
-    tuples = accepted_tuples(combos, filters, listed, sigs)
-    masked = _accepted_only(_by_signature(combos, sigs), tuples)
-    projected = masked.groupBy("signature", *FACETS, label).agg(*[F.sum(c).alias(c) for c in names])
-    matched = _match(projected, tuples)
-    return matched.groupBy("filter_id", label).agg(
-        *[F.sum(c).cast("long" if not c.endswith("_sum") else "double").alias(c) for c in names])
+    combinations = materialize(records.groupBy(*FACETS, label).agg(*additive_measures()))
+
+    def add_up(block: SelectionBlock, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str | None, np.ndarray] = {}
+        for batch in batches:
+            labels = np.array(batch.column(label).to_pylist(), dtype=object)
+            measures = np.column_stack([batch.column(name).fill_null(0).to_numpy(zero_copy_only=False) for name in names]).astype(float)
+            for start, accepted in block.accepted(batch):
+                own = labels[start:start + len(accepted)]
+                for value in set(own):
+                    chosen = np.array([other == value for other in own])
+                    added = accepted[chosen].T.astype(float) @ measures[start:start + len(accepted)][chosen]
+                    totals[value] = totals.get(value, 0) + added
+        for value, total in totals.items():
+            found = np.flatnonzero(total[:, 0])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(block.ids[found]), pa.array([value] * len(found), pa.string())]
+                + [pa.array(total[found, k] if name.endswith("_sum") else total[found, k].astype(np.int64)) for k, name in enumerate(names)],
+                names=["filter_id", label, *names])
+
+    kinds = ", ".join(f"{name} {'double' if name.endswith('_sum') else 'long'}" for name in names)
+    return (_for_all_selections(combinations, filters, f"filter_id long, {label} string, {kinds}", add_up)
+            .groupBy("filter_id", label).agg(*[F.sum(c).alias(c) for c in names]))
 
 
 def cohort_class_share(records: DataFrame, filters: DataFrame, label: str = LABEL) -> DataFrame:
@@ -263,123 +139,66 @@ def cohort_box_summary(records: DataFrame, filters: DataFrame, keys: list[str] |
                        value: str = "bmi") -> DataFrame:
     """Per selection: box-plot figures of a measure per group of non-null keys.
 
-    Records are reduced to (facet combination, group, value, count); the
-    counts are carried through the signature join like the other cohort
-    figures, and the quartiles and whiskers of each (selection, group) come
-    from its distinct values with their counts.
+    Records are reduced to (facet combination, group, value, count).  Rows of
+    equal group and value meet in one task, which counts them for every selection.
     """
-    from cardioscope.operators.summaries import box_from_counts
-
     keys = keys or ["age_category", LABEL]
-    group_cols = [f"_g_{k}" for k in keys]
-    listed, sigs = selection_metadata(filters)
+    groups = [f"_g_{k}" for k in keys]
     v = usable(value)
-    cond = v.isNotNull()
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    base = records.where(cond).select(
-        *FACETS, *[F.col(k).alias(g) for k, g in zip(keys, group_cols)], v.alias("v"))
-    counts = materialize(fold_unlisted(base, listed).groupBy(*FACETS, *group_cols, "v").agg(
-        F.count(F.lit(1)).alias("c")))
-    if not sigs:
-        empty = counts.limit(0).select(F.lit(None).cast("long").alias("filter_id"),
-                                       *[F.col(g).alias(k) for k, g in zip(keys, group_cols)],
-                                       "v", "c")
-        return box_from_counts(empty, ["filter_id", *keys])
-    tuples = accepted_tuples(counts, filters, listed, sigs)
-    masked = _accepted_only(_by_signature(counts, sigs), tuples)
-    projected = masked.groupBy("signature", *FACETS, *group_cols, "v").agg(F.sum("c").alias("c"))
-    per_filter = _match(projected, tuples).groupBy("filter_id", *group_cols, "v").agg(
-        F.sum("c").cast("long").alias("c"))
-    renamed = per_filter.withColumnsRenamed(dict(zip(group_cols, keys)))
-    return box_from_counts(renamed, ["filter_id", *keys])
-
-
-def _top_per_group(df: DataFrame, keys: list[str], order: list, n: int) -> DataFrame:
-    """At most n rows per group; Spark limits each group before the shuffle."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
-
-
-def _accepted_only(masked: DataFrame, tuples: DataFrame) -> DataFrame:
-    """Drop masked rows whose (signature, tuple) no selection accepts."""
-    keys = _renamed_keys(tuples.select("signature", *FACETS).distinct())
-    return masked.join(keys, _key_condition(masked, keys), "left_semi")
-
-
-def _latest_per_selection(rows: DataFrame, sigs: list[int], tuples: DataFrame, order: list,
-                          n: int) -> DataFrame:
-    """Latest n rows per selection among ``rows`` (facet columns already folded).
-
-    Rows are replicated per signature, rows with no accepting selection are
-    dropped by a semi-join, each accepted tuple keeps its latest n, and only
-    then are tuples joined to the selections listing them.
-    """
-    masked = _accepted_only(_by_signature(rows, sigs), tuples)
-    per_tuple = _top_per_group(masked, ["signature", *FACETS], order, n)
-    by_filter = Window.partitionBy("filter_id").orderBy(*order)
-    return (_match(per_tuple, tuples)
-            .withColumn("rank", F.row_number().over(by_filter).cast("int"))
-            .where(F.col("rank") <= n))
+    present = reduce(lambda a, b: a & b, (F.col(k).isNotNull() for k in keys), v.isNotNull())
+    counts = (records.where(present).select(*FACETS, *[F.col(k).alias(g) for k, g in zip(keys, groups)], v.alias("v"))
+              .groupBy(*FACETS, *groups, "v").agg(F.count(F.lit(1)).alias("c"))
+              .repartition(*groups, "v").sortWithinPartitions(*groups, "v"))
+
+    def count(block: SelectionBlock, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell = [batch.column(name) for name in [*groups, "v"]]
+            codes = np.stack([column.dictionary_encode().indices.to_numpy() for column in cell])
+            changes = np.r_[True, (codes[:, 1:] != codes[:, :-1]).any(axis=0)]
+            weights = batch.column("c").to_numpy()
+            for start, accepted in block.accepted(batch):
+                stop = start + len(accepted)
+                first = np.union1d([0], np.flatnonzero(changes[start:stop]))
+                total = np.add.reduceat(accepted * weights[start:stop, None], first, axis=0)
+                at, selection = np.nonzero(total)
+                places = pa.array(start + first[at])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(block.ids[selection]), *(column.take(places) for column in cell), pa.array(total[at, selection])],
+                    names=["filter_id", *keys, "v", "c"])
+
+    schema = f"filter_id long, {', '.join(f'{k} string' for k in keys)}, v double, c long"
+    return box_from_counts(_for_all_selections(counts, filters, schema, count), ["filter_id", *keys])
 
 
 def cohort_latest_rows(records: DataFrame, filters: DataFrame, n: int = 50,
-                       columns: list[str] | None = None, frontier: int | None = None,
-                       growth: int = 64) -> DataFrame:
+                       columns: list[str] | None = None) -> DataFrame:
     """Per selection: its n most recently arrived matching records, ranked.
 
-    Candidates are first cut to the latest n rows of each facet combination
-    (a selection's latest rows are always among them) and checkpointed.
-    Selections are then resolved in passes over growing *prefixes* of the
-    candidates in arrival order: all candidates at or after a time cut.  A
-    selection with n matches inside a prefix is done, since every candidate
-    outside it is older.  The cuts are approximate quantiles of arrival time
-    chosen so the prefixes hold about ``frontier``, ``frontier * growth``, ...
-    rows (a larger prefix only while it is at most 1/growth of the table);
-    the last pass covers all candidates for the narrow selections still open.
-    Each pass replicates its prefix only over the signatures of these.
+    Candidates are the latest n rows of each facet combination, since a
+    selection's latest rows are always among them.  Each task goes through its
+    candidates from the newest on and hands every selection its first n.
     """
     columns = columns or LATEST_COLUMNS
-    frontier = frontier or n * 40
-    listed, sigs = selection_metadata(filters)
-    # Output columns travel under private names: some of them are facets,
-    # and facets get folded and masked on the way.
-    keep = list(dict.fromkeys(columns + ["arrived_at", "record_id"]))
-    order = [F.col("_o_arrived_at").desc(), F.col("_o_record_id").desc()]
-    out_cols = [F.col(f"_o_{c}").alias(c) for c in columns]
-    base = records.select(*[F.col(c).alias(f"_o_{c}") for c in keep], *FACETS)
-    if not sigs:
-        return base.limit(0).select(F.lit(None).cast("long").alias("filter_id"),
-                                    F.lit(None).cast("int").alias("rank"), *out_cols)
-    candidates = materialize(
-        _top_per_group(fold_unlisted(base, listed), FACETS, order, n)
-        .withColumn("_t", F.col("_o_arrived_at").cast("double")))
-    # Prefix sizes: the frontier, then growth-fold larger ones while a pass
-    # still covers at most 1/growth of the candidates (so it costs far less
-    # than the final pass it may avoid).
-    total = candidates.count()
-    fractions = []
-    size = frontier
-    while size < total and (not fractions or size * growth <= total):
-        fractions.append(1.0 - size / total)
-        size *= growth
-    cuts = candidates.approxQuantile("_t", fractions, 0.001) if fractions else []
-    open_tuples = accepted_tuples(candidates, filters, listed, sigs)
-    parts = []
-    for cut in [*sorted(set(cuts), reverse=True), None]:
-        open_sigs = sorted(r[0] for r in open_tuples.select("signature").distinct().collect())
-        if not open_sigs:
-            break
-        prefix = candidates if cut is None else candidates.where(F.col("_t") >= F.lit(cut))
-        found = _latest_per_selection(prefix, open_sigs, open_tuples, order, n)
-        if cut is None:
-            parts.append(found)
-            break
-        found = materialize(found)
-        done = found.where(F.col("rank") == n).select("filter_id")
-        parts.append(found.join(done, "filter_id", "left_semi"))
-        open_tuples = open_tuples.join(done, "filter_id", "left_anti")
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result.select("filter_id", "rank", *out_cols)
+    order = [F.col("arrived_at").desc(), F.col("record_id").desc()]
+    needed = list(dict.fromkeys([*columns, "arrived_at", "record_id", *FACETS]))
+    within = Window.partitionBy(*FACETS).orderBy(*order)
+    candidates = (records.select(*needed).withColumn("_place", F.row_number().over(within)).where(F.col("_place") <= n)
+                  .drop("_place").sortWithinPartitions(*order))
+    kept = list(dict.fromkeys([*columns, "arrived_at", "record_id"]))
+
+    def take_latest(block: SelectionBlock, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = np.zeros(len(block.ids), dtype=np.int32)
+        for batch in batches:
+            for start, accepted in block.accepted(batch):
+                reached = taken + np.cumsum(accepted, axis=0, dtype=np.int32)
+                at, selection = np.nonzero(accepted & (reached <= n))
+                taken = reached[-1]
+                places = pa.array(start + at)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(block.ids[selection]), *(batch.column(name).take(places) for name in kept)], names=["filter_id", *kept])
+
+    schema = T.StructType([T.StructField("filter_id", T.LongType()), *(candidates.schema[name] for name in kept)])
+    latest = Window.partitionBy("filter_id").orderBy(*order)
+    return (_for_all_selections(candidates, filters, schema, take_latest)
+            .withColumn("rank", F.row_number().over(latest).cast("int")).where(F.col("rank") <= n)
+            .select("filter_id", "rank", *columns))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardioscope.operators import cohorts, encoding, evaluation, sampling
 from cardioscope.plans import dashboard
-from cardioscope.schema import FACETS, REPORT_SCHEMA
+from cardioscope.schema import CONSUMPTION, FACETS, REPORT_SCHEMA
 from cardioscope.session import job_dir
 from cardioscope.sources.records import read_report, report_as_records
 from cardioscope.sources.sinks import write_csv_report
@@ -93,10 +93,10 @@ def test_long_lists_in_every_facet_are_not_multiplied_out(spark):
     filters = spark.createDataFrame(
         [(1, *[values] * len(FACETS)), (2, ["v1", None], *[[]] * (len(FACETS) - 1)), (3, *[None] * len(FACETS))],
         f"filter_id long, {lists}")
-    listed, signatures = cohorts.selection_metadata(filters)
-    got = cohorts.accepted_tuples(records, filters, listed, signatures).groupBy("filter_id").count().collect()
-    accepted = {row for row in rows if all(v in values for v in row)}
-    assert {r.filter_id: r["count"] for r in got} == {1: len(accepted), 2: 1, 3: 1}
+    records = records.withColumns({"heart_disease": F.lit("No"), **{c: F.lit(1.0) for c, _ in CONSUMPTION}})
+    got = {r.filter_id: r.n for r in cohorts.cohort_measures(records, filters).collect()}
+    accepted = [row for row in rows if all(v in values for v in row)]
+    assert got == {1: len(accepted), 2: sum(row[0] == "v1" for row in rows), 3: len(rows)}
 
 
 def test_dashboard_figures_over_a_report(spark):

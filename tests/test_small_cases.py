@@ -223,15 +223,16 @@ def test_approx_quartiles_within_rank_tolerance(spark, tables_dir):
             assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= 0.01 * n, (key, p)
 
 
-def test_cohort_results_same_without_folding(spark, small_tables_dir, monkeypatch):
+def test_cohort_results_same_in_small_blocks(spark, small_tables_dir, monkeypatch):
+    from cardioscope.operators import selection_index
     from cardioscope.plans import dashboard
 
-    folded = dashboard.cohort_risk_profile(spark, small_tables_dir).collect()
-    latest = dashboard.cohort_latest_rows(spark, small_tables_dir).collect()
-    monkeypatch.setattr(cohorts, "MAX_LISTED_VALUES", 1)
-    assert cohorts.listed_values(spark.read.parquet(f"{small_tables_dir}/cohort_filters.parquet")) is None
-    unfolded = dashboard.cohort_risk_profile(spark, small_tables_dir).collect()
-    latest_unfolded = dashboard.cohort_latest_rows(spark, small_tables_dir).collect()
-    key = lambda r: tuple(str(v) for v in r)
-    assert sorted(folded, key=key) == sorted(unfolded, key=key)
-    assert sorted(latest, key=key) == sorted(latest_unfolded, key=key)
+    def results():
+        jobs = dashboard.cohort_risk_profile, dashboard.cohort_latest_rows, dashboard.cohort_box_by_age_class
+        return [sorted(map(str, job(spark, small_tables_dir).collect())) for job in jobs]
+
+    whole = results()
+    monkeypatch.setattr(selection_index, "BLOCK", 3)
+    monkeypatch.setattr(selection_index, "STRIDE", 7)
+    assert len(list(selection_index.selection_blocks(spark.read.parquet(f"{small_tables_dir}/cohort_filters.parquet")))) == 3
+    assert results() == whole
