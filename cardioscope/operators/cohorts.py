@@ -14,7 +14,7 @@ written out; latest rows keep at most n per selection and task.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,13 @@ from pyspark.sql import types as T
 from cardioscope.functions.columns import usable
 from cardioscope.operators.ordering import LATEST_COLUMNS
 from cardioscope.operators.selection_index import SelectionBlock, selection_blocks
-from cardioscope.operators.summaries import ADDITIVE_MEASURES, additive_measures, box_from_counts
+from cardioscope.operators.summaries import ADDITIVE_MEASURES, QUARTILES, WHISKER_REACH, additive_measures
 from cardioscope.schema import CONSUMPTION, FACETS, LABEL
 from cardioscope.session import materialize
 
+#: Selections whose box plots are computed together.
+CHUNK = 128
+
 
 def selection_of(filters: DataFrame, filter_id: int | None = None) -> dict[str, list[str]]:
     """The lists of one saved selection (the smallest id by default).
@@ -72,11 +75,10 @@ def facet_filter(df: DataFrame, selection: dict[str, list[str]] | None) -> DataF
 # Every selection at once
 
 
-def _for_all_selections(rows: DataFrame, filters: DataFrame, schema: str | T.StructType,
-                        compute: Callable[[SelectionBlock, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """Results of ``compute`` over ``rows`` for every block of selections."""
-    parts = [rows.mapInArrow(lambda batches, block=block: compute(block, batches), schema) for block in selection_blocks(filters)]
-    return reduce(DataFrame.unionByName, parts) if parts else rows.sparkSession.createDataFrame([], schema)
+def _for_all_selections(filters: DataFrame, figures: Callable[[SelectionBlock], DataFrame], schema: str | T.StructType) -> DataFrame:
+    """The rows of ``figures`` for every block of selections."""
+    parts = [figures(block) for block in selection_blocks(filters)]
+    return reduce(DataFrame.unionByName, parts) if parts else filters.sparkSession.createDataFrame([], schema)
 
 
 def cohort_measures(records: DataFrame, filters: DataFrame, label: str = LABEL) -> DataFrame:
@@ -88,7 +90,7 @@ def cohort_measures(records: DataFrame, filters: DataFrame, label: str = LABEL)
     names = ADDITIVE_MEASURES
     combinations = materialize(records.groupBy(*FACETS, label).agg(*additive_measures()))
 
-    def add_up(block: SelectionBlock, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch], block: SelectionBlock) -> Iterator[pa.RecordBatch]:
         totals: dict[str | None, np.ndarray] = {}
         for batch in batches:
             labels = np.array(batch.column(label).to_pylist(), dtype=object)
@@ -107,7 +109,8 @@ def cohort_measures(records: DataFrame, filters: DataFrame, label: str = LABEL)
                 names=["filter_id", label, *names])
 
     kinds = ", ".join(f"{name} {'double' if name.endswith('_sum') else 'long'}" for name in names)
-    return (_for_all_selections(combinations, filters, f"filter_id long, {label} string, {kinds}", add_up)
+    schema = f"filter_id long, {label} string, {kinds}"
+    return (_for_all_selections(filters, lambda block: combinations.mapInArrow(partial(add_up, block=block), schema), schema)
             .groupBy("filter_id", label).agg(*[F.sum(c).alias(c) for c in names]))
 
 
@@ -135,22 +138,48 @@ def cohort_risk_profile(records: DataFrame, filters: DataFrame, label: str = LAB
     )
 
 
+def box_figures(values: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """n, quartiles, whiskers and outliers of each column of ``counts`` over ascending ``values``.
+
+    Quartiles and whiskers are defined as in ``summaries.box_summary``; every column has a value.
+    """
+    upto = counts.cumsum(axis=0)
+    n = upto[-1]
+    quartiles = []
+    for share in QUARTILES:
+        place = share * (n - 1)
+        below = np.floor(place)
+        low, high = (values[(upto <= rank).sum(axis=0)] for rank in (below, np.ceil(place)))
+        quartiles.append(np.where(low == high, low, (below + 1 - place) * low + (place - below) * high))
+    reach = WHISKER_REACH * (quartiles[2] - quartiles[0])
+    above, under = values[:, None] >= quartiles[0] - reach, values[:, None] <= quartiles[2] + reach
+    lower = values[np.argmax((counts > 0) & above, axis=0)]
+    upper = values[::-1][np.argmax(((counts > 0) & under)[::-1], axis=0)]
+    return [n, *quartiles, lower, upper, (counts * ~(above & under)).sum(axis=0)]
+
+
 def cohort_box_summary(records: DataFrame, filters: DataFrame, keys: list[str] | None = None,
                        value: str = "bmi") -> DataFrame:
     """Per selection: box-plot figures of a measure per group of non-null keys.
 
     Records are reduced to (facet combination, group, value, count).  Rows of
     equal group and value meet in one task, which counts them for every selection.
+    The counts of a group travel as one vector per value and ``CHUNK`` selections,
+    so a second task finds the figures of all these selections together.
     """
     keys = keys or ["age_category", LABEL]
     groups = [f"_g_{k}" for k in keys]
     v = usable(value)
     present = reduce(lambda a, b: a & b, (F.col(k).isNotNull() for k in keys), v.isNotNull())
-    counts = (records.where(present).select(*FACETS, *[F.col(k).alias(g) for k, g in zip(keys, groups)], v.alias("v"))
-              .groupBy(*FACETS, *groups, "v").agg(F.count(F.lit(1)).alias("c"))
-              .repartition(*groups, "v").sortWithinPartitions(*groups, "v"))
-
-    def count(block: SelectionBlock, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cells = materialize(
+        records.where(present).select(*FACETS, *[F.col(k).alias(g) for k, g in zip(keys, groups)], v.alias("v"))
+        .groupBy(*FACETS, *groups, "v").agg(F.count(F.lit(1)).alias("c"))
+        .repartition(*groups, "v").sortWithinPartitions(*groups, "v"))
+    figures = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"]
+    names = ", ".join(f"{k} string" for k in keys)
+    schema = f"filter_id long, {names}, " + ", ".join(f"{name} {'long' if name[0] == 'n' else 'double'}" for name in figures)
+
+    def count(batches: Iterator[pa.RecordBatch], block: SelectionBlock) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cell = [batch.column(name) for name in [*groups, "v"]]
             codes = np.stack([column.dictionary_encode().indices.to_numpy() for column in cell])
@@ -160,14 +189,29 @@ def cohort_box_summary(records: DataFrame, filters: DataFrame, keys: list[str] |
                 stop = start + len(accepted)
                 first = np.union1d([0], np.flatnonzero(changes[start:stop]))
                 total = np.add.reduceat(accepted * weights[start:stop, None], first, axis=0)
-                at, selection = np.nonzero(total)
-                places = pa.array(start + first[at])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(block.ids[selection]), *(column.take(places) for column in cell), pa.array(total[at, selection])],
-                    names=["filter_id", *keys, "v", "c"])
-
-    schema = f"filter_id long, {', '.join(f'{k} string' for k in keys)}, v double, c long"
-    return box_from_counts(_for_all_selections(counts, filters, schema, count), ["filter_id", *keys])
+                for chunk in range(0, len(block.ids), CHUNK):
+                    own = total[:, chunk:chunk + CHUNK]
+                    found = np.flatnonzero(own.any(axis=1))
+                    places = pa.array(start + first[found])
+                    yield pa.RecordBatch.from_arrays(
+                        [*(column.take(places) for column in cell), pa.array(np.full(len(found), chunk)),
+                         pa.array([row.tobytes() for row in own[found]], pa.binary())], names=[*keys, "v", "chunk", "counts"])
+
+    def summarise(group: pa.Table, block: SelectionBlock) -> pa.Table:
+        group = group.sort_by("v")
+        values, first = np.unique(group["v"].to_numpy(), return_index=True)
+        counts = np.frombuffer(b"".join(group["counts"].to_pylist()), dtype=np.int64).reshape(group.num_rows, -1)
+        counts = np.add.reduceat(counts, first, axis=0)
+        found = np.flatnonzero(counts.any(axis=0))
+        ids = block.ids[group["chunk"][0].as_py() + found]
+        return pa.table([pa.array(ids), *(pa.array([group[k][0].as_py()] * len(ids), pa.string()) for k in keys),
+                         *map(pa.array, box_figures(values, counts[:, found]))], names=["filter_id", *keys, *figures])
+
+    def boxes(block: SelectionBlock) -> DataFrame:
+        counted = cells.mapInArrow(partial(count, block=block), f"{names}, v double, chunk long, counts binary")
+        return counted.groupBy(*keys, "chunk").applyInArrow(lambda group: summarise(group, block), schema)
+
+    return _for_all_selections(filters, boxes, schema)
 
 
 def cohort_latest_rows(records: DataFrame, filters: DataFrame, n: int = 50,
@@ -186,7 +230,7 @@ def cohort_latest_rows(records: DataFrame, filters: DataFrame, n: int = 50,
                   .drop("_place").sortWithinPartitions(*order))
     kept = list(dict.fromkeys([*columns, "arrived_at", "record_id"]))
 
-    def take_latest(block: SelectionBlock, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def take_latest(batches: Iterator[pa.RecordBatch], block: SelectionBlock) -> Iterator[pa.RecordBatch]:
         taken = np.zeros(len(block.ids), dtype=np.int32)
         for batch in batches:
             for start, accepted in block.accepted(batch):
@@ -199,6 +243,6 @@ def cohort_latest_rows(records: DataFrame, filters: DataFrame, n: int = 50,
 
     schema = T.StructType([T.StructField("filter_id", T.LongType()), *(candidates.schema[name] for name in kept)])
     latest = Window.partitionBy("filter_id").orderBy(*order)
-    return (_for_all_selections(candidates, filters, schema, take_latest)
+    return (_for_all_selections(filters, lambda block: candidates.mapInArrow(partial(take_latest, block=block), schema), schema)
             .withColumn("rank", F.row_number().over(latest).cast("int")).where(F.col("rank") <= n)
             .select("filter_id", "rank", *columns))
