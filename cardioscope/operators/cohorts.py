@@ -25,8 +25,10 @@ from pyspark.sql import types as T
 from cardioscope.functions.columns import usable
 from cardioscope.operators.ordering import LATEST_COLUMNS
 from cardioscope.operators.selection_index import SelectionBlock, selection_blocks
-from cardioscope.operators.summaries import ADDITIVE_MEASURES, QUARTILES, WHISKER_REACH, additive_measures
-from cardioscope.schema import CONSUMPTION, FACETS, LABEL
+from cardioscope.operators.summaries import (
+    ADDITIVE_MEASURES, QUARTILES, WHISKER_REACH, additive_measures, profile_of_measures, share_of_measures,
+)
+from cardioscope.schema import FACETS, LABEL
 from cardioscope.session import materialize
 
 #: Selections whose box plots are computed together.
@@ -116,26 +118,12 @@ def cohort_measures(records: DataFrame, filters: DataFrame, label: str = LABEL)
 
 def cohort_class_share(records: DataFrame, filters: DataFrame, label: str = LABEL) -> DataFrame:
     """Per selection and non-null label: n, share among labelled matches, rank."""
-    m = cohort_measures(records, filters, label).where(F.col(label).isNotNull())
-    by_filter = Window.partitionBy("filter_id")
-    return m.select(
-        "filter_id", label, "n",
-        (F.col("n") / F.sum("n").over(by_filter)).alias("share"),
-        F.row_number().over(by_filter.orderBy(F.col("n").desc(), F.col(label).asc()))
-        .cast("int").alias("rank"),
-    )
+    return share_of_measures(cohort_measures(records, filters, label), label, ["filter_id"])
 
 
 def cohort_risk_profile(records: DataFrame, filters: DataFrame, label: str = LABEL) -> DataFrame:
     """Per selection and non-null label: the risk-profile columns."""
-    m = cohort_measures(records, filters, label).where(F.col(label).isNotNull())
-    return m.select(
-        "filter_id", label, "n",
-        (F.lit(100.0) * F.col("smoking_yes") / F.col("n")).alias("smoking_pct"),
-        (F.lit(100.0) * F.col("exercise_yes") / F.col("n")).alias("exercise_pct"),
-        *[F.try_divide(F.col(f"{s}_sum"), F.col(f"{s}_count")).alias(f"avg_{s}")
-          for _, s in CONSUMPTION],
-    )
+    return profile_of_measures(cohort_measures(records, filters, label), label, ["filter_id"])
 
 
 def box_figures(values: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:

@@ -208,6 +208,24 @@ def additive_measures(smokes: F.Column | None = None, exercises: F.Column | None
     return out
 
 
+def share_of_measures(measures: DataFrame, label: str = LABEL, by: list[str] | None = None) -> DataFrame:
+    """``class_share`` from additive measures per label, for each group of ``by``."""
+    by = by or []
+    own = Window.partitionBy(*by)
+    rank = F.row_number().over(own.orderBy(F.col("n").desc(), F.col(label).asc())).cast("int")
+    return measures.where(F.col(label).isNotNull()).select(
+        *by, label, "n", (F.col("n") / F.sum("n").over(own)).alias("share"), rank.alias("rank"))
+
+
+def profile_of_measures(measures: DataFrame, label: str = LABEL, by: list[str] | None = None) -> DataFrame:
+    """``risk_profile`` from additive measures per label, for each group of ``by``."""
+    return measures.where(F.col(label).isNotNull()).select(
+        *(by or []), label, "n",
+        (F.lit(100.0) * F.col("smoking_yes") / F.col("n")).alias("smoking_pct"),
+        (F.lit(100.0) * F.col("exercise_yes") / F.col("n")).alias("exercise_pct"),
+        *[F.try_divide(F.col(f"{s}_sum"), F.col(f"{s}_count")).alias(f"avg_{s}") for _, s in CONSUMPTION])
+
+
 def risk_profile(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Per non-null label: n, percent smokers and exercisers, mean consumption.
 

@@ -12,34 +12,27 @@ import uuid
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from cardioscope.operators.encoding import Preparation
 from cardioscope.plans import training
-from cardioscope.session import job_dir, path_exists, warehouse_name
+from cardioscope.session import VersionList, job_dir, warehouse_name
 
-PUBLISHED = "version string, place int"
 
-
-def _published(folder: str) -> str:
-    return f"{folder}/published"
+def _versions(spark: SparkSession, folder: str) -> VersionList:
+    return VersionList(spark, f"{folder}/published")
 
 
 def publish_models(preparation: Preparation, forest, folder: str) -> str:
     """Save a pair of models under ``folder`` and put it into use; returns its version."""
-    spark = preparation.codes.sparkSession
     version = uuid.uuid4().hex
     training.save_models(preparation, forest, f"{folder}/{version}")
-    place = spark.read.schema(PUBLISHED).parquet(_published(folder)).count() if path_exists(spark, _published(folder)) else 0
-    spark.createDataFrame([(version, place)], PUBLISHED).coalesce(1).write.mode("append").parquet(_published(folder))
+    _versions(preparation.codes.sparkSession, folder).publish(version)
     return version
 
 
 def version_in_use(spark: SparkSession, folder: str) -> str | None:
     """The pair that was published last; none if the folder has none."""
-    if not path_exists(spark, _published(folder)):
-        return None
-    return spark.read.schema(PUBLISHED).parquet(_published(folder)).agg(F.max_by("version", "place")).first()[0]
+    return _versions(spark, folder).current()
 
 
 def train_if_empty(spark: SparkSession, tables_dir: str, folder: str) -> None:

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from cardioscope.operators import cohorts
 from cardioscope.plans import dashboard, serving
 from cardioscope.schema import ANSWERS
-from cardioscope.session import job_dir, path_exists, read_table, warehouse_name
+from cardioscope.session import job_dir, materialize, path_exists, read_table, warehouse_name
 from cardioscope.sources.records import read_survey_records
 from cardioscope.sources.topic import (
     RECORD_TOPIC, TopicSource, as_messages, decode_topic, publish, topic_range,
 )
 from cardioscope.streaming import jobs
+from cardioscope.streaming.live_dashboard import LiveDashboard
 from cardioscope.streaming.prediction_store import PredictionStore
 
 MESSAGES_TABLE = "record_messages"
@@ -102,26 +103,25 @@ def live_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.merge_summaries(history, state)
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, filter_id: int | None = None) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, tables_dir: str, filter_id: int | None = None,
+                      folder: str | None = None) -> DataFrame:
     """One dashboard refresh over history plus the live topic.
 
-    Starts the live table on its five-second trigger, waits until the
-    topic's current messages are appended, applies a saved selection (the
+    Starts the live dashboard on its five-second trigger, waits until the
+    topic's current messages are counted, applies a saved selection (the
     smallest by default) and returns the four figures in long form
     (figure, age_category, heart_disease, rank, metric, value), written to
-    the dashboard's folder so the result no longer depends on the stream.
+    the shared folder so the result no longer depends on the stream.  With the
+    ``folder`` of an earlier refresh only what arrived since is read.
     """
-    folder = job_dir(spark, "dashboard", fresh=True)
-    board = jobs.LiveDashboard(spark, read_survey_records(spark, tables_dir), record_topic(tables_dir),
-                               f"{folder}/live").start()
+    folder = folder or job_dir(spark, "dashboard", fresh=True)
+    board = LiveDashboard(read_survey_records(spark, tables_dir), record_topic(tables_dir), folder).start()
     try:
         board.catch_up()
         selection = cohorts.selection_of(read_table(spark, tables_dir, "cohort_filters"), filter_id)
-        dashboard.figures_long(board.figures(selection)).write.mode("overwrite").parquet(
-            f"{folder}/figures")
+        return materialize(dashboard.figures_long(board.figures(selection)))
     finally:
         board.stop()
-    return spark.read.parquet(f"{folder}/figures")
 
 
 def topic_range_scan(spark: SparkSession, tables_dir: str, k: int = 7) -> DataFrame:

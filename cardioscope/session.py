@@ -15,6 +15,7 @@ import zlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -112,3 +113,30 @@ def checkpoint_rows(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+class VersionList:
+    """Which of several complete versions of something is in use, kept in a small table at ``path``.
+
+    A version is written in full before its name is added here, so readers never
+    see half of one, and a job that dies on the way changes nothing.
+    """
+
+    COLUMNS = "version string, place int"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+
+    def _last(self) -> tuple[str | None, int]:
+        if not path_exists(self.spark, self.path):
+            return None, -1
+        row = self.spark.read.schema(self.COLUMNS).parquet(self.path).agg(F.max(F.struct("place", "version")).alias("last")).first()
+        return (row.last.version, row.last.place) if row.last else (None, -1)
+
+    def current(self) -> str | None:
+        """The version published last; none at first."""
+        return self._last()[0]
+
+    def publish(self, version: str) -> None:
+        row = (version, self._last()[1] + 1)
+        self.spark.createDataFrame([row], self.COLUMNS).coalesce(1).write.mode("append").parquet(self.path)

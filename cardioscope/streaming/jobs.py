@@ -277,41 +277,3 @@ def merge_summaries(history: DataFrame, stream_state: DataFrame | None) -> DataF
     both = hist.unionByName(latest)
     return both.groupBy(*SUMMARY_KEYS).agg(
         *[F.sum(c).cast("double" if c.endswith("_sum") else "long").alias(c) for c in SUMMARY_MEASURES])
-
-
-class LiveDashboard:
-    """History plus live arrivals, refreshed on a timer, filtered on demand.
-
-    ``start`` appends topic arrivals to the live table every ``refresh`` interval; ``figures`` recomputes the
-    dashboard's figures for a selection over everything appended so far.
-    """
-
-    def __init__(self, spark: SparkSession, records: DataFrame, source: TopicSource,
-                 folder: str, refresh: str = REFRESH_EVERY):
-        self.spark = spark
-        self.source = source
-        self.table = LiveTable(folder, records)
-        self.refresh = refresh
-        self.query: StreamingQuery | None = None
-
-    def start(self) -> "LiveDashboard":
-        self.query = self.table.start(self.source, trigger=self.refresh)
-        return self
-
-    def catch_up(self) -> None:
-        """Block until everything the topic holds now has been appended."""
-        if self.query is not None:
-            self.query.processAllAvailable()
-
-    def rows(self) -> DataFrame:
-        return self.table.read()
-
-    def figures(self, selection: dict[str, list[str]] | None) -> dict[str, DataFrame]:
-        from cardioscope.operators.cohorts import facet_filter
-        from cardioscope.plans.dashboard import figures
-
-        return figures(facet_filter(self.rows(), selection))
-
-    def stop(self) -> None:
-        if self.query is not None:
-            self.query.stop()
