@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vector, Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +61,7 @@ def score(model, df: DataFrame, strict_threshold: bool = False) -> DataFrame:
     out = out.withColumn("p_yes", vector_to_array(F.col("probability"))[1])
     if strict_threshold:
         out = out.withColumn("prediction", threshold("p_yes", dtype="double"))
-    return out.drop("rawPrediction", "probability", "_network_input")
+    return out.drop("rawPrediction", "probability")
 
 
 def importances(spark: SparkSession, forest, names: list[str] | None = None) -> DataFrame:
@@ -93,13 +94,12 @@ def fit_network(train: DataFrame, validation: DataFrame | None = None,
                 n_features: int = 18) -> NetworkFit:
     """Feed-forward network 18-64-32-2 trained in rounds, warm-started each round.
 
-    The network takes raw features: its first stage is an input
-    normalisation layer (z-scores fitted on the training rows), which keeps
-    the sigmoid units out of saturation for inputs such as height in cm.
-    Each round runs ``iters_per_round`` solver iterations from the previous
+    The network takes raw features.  Sigmoid units saturate at inputs such as a
+    height in cm, so the solver works on inputs measured in deviations from
+    their mean, and the first layer's weights are turned back into those for raw
+    inputs at the end.  Each round runs ``iters_per_round`` solver iterations from the previous
     round's weights; loss and accuracy on the training and validation rows
-    are measured in one grouped aggregation per round.  The returned model is
-    a ``PipelineModel`` (normalisation, network) that scores raw features.
+    are measured in one grouped aggregation per round.
     """
     layers = [n_features, *NETWORK_HIDDEN, 2]
     normalise = StandardScaler(inputCol=features, outputCol="_network_input",
@@ -130,4 +130,19 @@ def fit_network(train: DataFrame, validation: DataFrame | None = None,
             })
     finally:
         inputs.unpersist()
-    return NetworkFit(model=PipelineModel(stages=[normalise, network]), history=history)
+    # No solver iterations: the model has exactly these weights.
+    raw = MultilayerPerceptronClassifier(featuresCol=features, labelCol=label, layers=layers, maxIter=0).setInitialWeights(
+        raw_input_weights(weights, normalise.mean.toArray(), normalise.std.toArray(), layers[1]))
+    return NetworkFit(model=raw.fit(train), history=history)
+
+
+def raw_input_weights(weights: Vector, mean: np.ndarray, deviation: np.ndarray, units: int) -> Vector:
+    """Weights of a network on z-scores as those of the same network on raw inputs.
+
+    The first layer's ``units`` weights of each input come first, then its offsets.
+    """
+    values = weights.toArray().copy()
+    first = values[:len(mean) * units].reshape(len(mean), units)
+    first *= np.divide(1.0, deviation, out=np.zeros_like(deviation), where=deviation > 0)[:, None]
+    values[len(mean) * units:(len(mean) + 1) * units] -= mean @ first
+    return Vectors.dense(values)

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cardioscope.operators import evaluation
+from cardioscope.operators import evaluation, models
 from cardioscope.plans import training
 from cardioscope.schema import FEATURE_NAMES
 
@@ -89,3 +89,35 @@ def test_logistic_regression_outputs(spark, tables_dir):
     assert auc > 0.55
     assert out.join(test_ids, "record_id", "left_anti").count() == 0
     assert not math.isnan(auc)
+
+
+def test_network_takes_raw_inputs(spark, tables_dir):
+    """The delivered network has no scaler before it, and scores like the one that was measured in training."""
+    ts = training.training_set(spark, tables_dir)
+    fit = training._network(ts)
+    assert fit.model.getFeaturesCol() == "features" and list(fit.model.getLayers()) == [18, 64, 32, 2]
+    train = models.score(fit.model, ts.rows.where("split = 'train'"))
+    measured = models.loss_and_accuracy(train).first()
+    assert measured.loss == pytest.approx(fit.history[-1]["loss"]) and measured.accuracy == pytest.approx(fit.history[-1]["accuracy"])
+    test = models.score(fit.model, ts.rows.where("split = 'test'"))
+    assert evaluation.roc_auc(test, score="p_yes").first().auc > 0.55
+
+
+def test_neural_classifier_scores_the_test_rows(spark, tables_dir):
+    out = training.neural_classifier(spark, tables_dir)
+    expected = training.training_set(spark, tables_dir).rows.where("split = 'test'")
+    assert out.select("record_id", "label").exceptAll(expected.select("record_id", "label")).count() == 0
+    assert out.count() == expected.count()
+    assert out.where((F.col("p_yes") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
+
+
+def test_top_features_lead_the_importances(spark, small_tables_dir):
+    table = sorted(((-r.importance, r.feature) for r in training.feature_importance(spark, small_tables_dir).collect()))
+    top = training.top_features(spark, small_tables_dir).orderBy("rank").collect()
+    assert [(r.rank, r.feature, -r.importance) for r in top] == [(k, name, value) for k, (value, name) in enumerate(table[:10], 1)]
+
+
+def test_batch_scores_equal_those_of_saved_models(spark, small_tables_dir):
+    scores, saved = training.batch_score(spark, small_tables_dir), training.score_saved_model(spark, small_tables_dir)
+    assert scores.count() == training.cleaned_records(spark, small_tables_dir).count()
+    assert scores.exceptAll(saved).count() == 0 and saved.exceptAll(scores).count() == 0

@@ -44,3 +44,36 @@ def test_history_prefers_an_existing_report(spark, small_tables_dir):
     assert history.count() == report.count() and history.exceptAll(report).count() == 0
     missing = history_or_records(spark, f"{path}-missing", records)
     assert missing.count() == records.count()
+
+
+def test_batches_are_appended_to_a_store_that_is_no_folder(spark, tmp_path):
+    """A made-up store with a writer of its own: two batches arrive, an empty one adds nothing."""
+    from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+
+    from cardioscope.streaming.jobs import BatchWriter
+
+    class NotebookWriter(DataSourceWriter):
+        def __init__(self, options):
+            self.options = options
+
+        def write(self, rows):
+            import uuid
+
+            with open(f"{self.options['shelf']}/{uuid.uuid4().hex}", "w") as page:
+                page.writelines(f"{row.id}\n" for row in rows)
+            return WriterCommitMessage()
+
+    class Notebook(DataSource):
+        @classmethod
+        def name(cls):
+            return "notebook"
+
+        def writer(self, schema, overwrite):
+            assert not overwrite
+            return NotebookWriter(self.options)
+
+    spark.dataSource.register(Notebook)
+    writer = BatchWriter("unused", preview_rows=0, store_format="notebook", store_options={"shelf": str(tmp_path)})
+    for number, batch in enumerate([spark.range(3), spark.range(0), spark.range(3, 7)]):
+        writer(batch, number)
+    assert sorted(int(line) for page in tmp_path.iterdir() for line in page.read_text().split()) == list(range(7))
