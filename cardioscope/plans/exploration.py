@@ -9,7 +9,6 @@ exploration session asks the same of raw records through a SQL view
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardioscope.functions.columns import age_midpoint as midpoint_of, label_to_binary as label_code
 from cardioscope.operators import cleaning, odds, ordering, summaries

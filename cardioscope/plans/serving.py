@@ -49,9 +49,14 @@ def load_published(spark: SparkSession, folder: str) -> tuple[Preparation, Rando
     return training.load_models(spark, f"{folder}/{version}")
 
 
+def default_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where the models for a tables folder are kept unless a job is told otherwise."""
+    return job_dir(spark, warehouse_name("served_models", tables_dir))
+
+
 def served_models(spark: SparkSession, tables_dir: str,
                   folder: str | None = None) -> tuple[Preparation, RandomForestClassificationModel]:
     """The models in use for a tables folder, from the shared folder by default; trained once if there are none."""
-    folder = folder or job_dir(spark, warehouse_name("served_models", tables_dir))
+    folder = folder or default_folder(spark, tables_dir)
     train_if_empty(spark, tables_dir, folder)
     return load_published(spark, folder)
