@@ -81,11 +81,11 @@ class LiveDashboard:
         All earlier batches are complete by then, so they may be merged.
         """
         if batch_id - int(self.merged.current()) >= self.merge_after:
-            self._write_merged({name: self.reduced(name, batch_id) for name in ("totals", "values", "latest")}, batch_id)
+            self._write_merged({name: merge_reduced(name, self.reduced(name, batch_id)) for name in ("totals", "values", "latest")}, batch_id)
         batch = batch.persist()
         try:
             for name, rows in reduce_rows(batch).items():
-                rows.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
+                rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
         finally:
             batch.unpersist()
 
@@ -96,13 +96,13 @@ class LiveDashboard:
         self.merged.publish(str(before))
 
     def reduced(self, name: str, before: int | None = None) -> DataFrame:
-        """One reduced table over history and all batches, or those ``before`` a number."""
+        """Rows of a reduced table from history and all batches, or those ``before`` a number, each batch by itself."""
         start = self.merged.current()
         rows = self.spark.read.parquet(f"{self.folder}/merged/{start}/{name}")
         if path_exists(self.spark, f"{self.folder}/{name}"):
             recent = self.spark.read.parquet(f"{self.folder}/{name}").where(F.col("batch") >= int(start))
             rows = rows.unionByName((recent if before is None else recent.where(F.col("batch") < before)).drop("batch"))
-        return merge_reduced(name, rows)
+        return rows
 
     def catch_up(self) -> None:
         """Block until everything the topic holds now has been counted."""
