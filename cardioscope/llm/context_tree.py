@@ -51,13 +51,15 @@ FREQUENT_WORDS = 1 << 18
 END = b"\n"
 
 #: Text held as numbers at once; they take some fifty times its size.
-SHARD_BYTES = 4 << 20
-#: The same where contexts are asked for and looked up, beside a whole shard.
-LOOKED_UP_BYTES = 1 << 20
+SHARD_BYTES = 1 << 20
 #: Text that asks for its contexts together.
 ASKING_BYTES = 32 << 20
+#: Rows of contexts or decisions weighed at once; a subtree is never cut.
+WEIGHED_ROWS = 1 << 19
 #: Text for each further part of the model's table.
 PART_BYTES = 64 << 20
+#: Text for each further copy of a part, among which the shards that ask are dealt.
+COPY_BYTES = 8 << 30
 #: Texts scored at once, numbered in the two bytes that a context leaves free.
 MOST_TEXTS = 1 << 16
 LOG_2 = np.log(2)
@@ -88,14 +90,27 @@ def low_bytes(count: int) -> np.uint64:
     return np.uint64((1 << 8 * count) - 1)
 
 
+def added_up(held: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct number, in order, with the sum of its counts."""
+    order = np.argsort(held)
+    held = held[order]
+    first = np.flatnonzero(np.diff(held, prepend=~held[:1]))
+    return held[first], np.add.reduceat(counts[order], first)
+
+
 def context_counts(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (depth, context, byte) of some texts, the depth in the top byte, and their counts."""
-    found = [np.unique(contexts(shard, depth), return_counts=True) for shard in shards(texts, SHARD_BYTES)]
+    found, waiting = [], 0
+    for shard in shards(texts, SHARD_BYTES):
+        found.append(np.unique(contexts(shard, depth), return_counts=True))
+        waiting += len(found[-1][0])
+        if waiting > 2 * len(found[0][0]):
+            found = [added_up(*map(np.concatenate, zip(*found)))]
+            waiting = 0
     held, counts = map(np.concatenate, zip(*found))
     keys, sums = [], []
     for d in range(depth, -1, -1):
-        held, place = np.unique(held & low_bytes(d + 1), return_inverse=True)
-        counts = np.bincount(place, counts, len(held)).astype(np.int64)
+        held, counts = added_up(held & low_bytes(d + 1), counts)
         keys.append(held | np.uint64(d << 56))
         sums.append(counts)
     return np.concatenate(keys), np.concatenate(sums)
@@ -111,19 +126,46 @@ def decisions(held: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
     return held & ~np.uint64(255) | before, (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], group: Callable[[np.ndarray], np.ndarray],
+                 size: int = WEIGHED_ROWS) -> Iterator[list[np.ndarray]]:
+    """Columns of about ``size`` rows at a time, cut only between groups of the first column, by which rows are sorted."""
+    held: list[list[np.ndarray]] = []
+    rows = 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append([column.to_numpy() for column in batch.columns])
+            rows += batch.num_rows
+        if rows >= size:
+            columns = [np.concatenate(column) for column in zip(*held)]
+            groups = group(columns[0].view(np.uint64))
+            cut = int(np.flatnonzero(groups != groups[-1])[-1]) + 1 if groups[0] != groups[-1] else 0
+            if cut:
+                yield [column[:cut] for column in columns]
+            held = [[column[cut:].copy() for column in columns]]
+            # A group above the size waits for as many rows again, so that it is not copied for each batch.
+            rows = len(held[0][0]) if cut else 0
+    if held:
+        yield [np.concatenate(column) for column in zip(*held)]
+
+
+def context_of(keys: np.ndarray) -> np.ndarray:
+    return keys >> np.uint64(8)
+
+
+def subtree_of(keys: np.ndarray) -> np.ndarray:
+    return keys & low_bytes(NEAR + 1)
+
+
 def frequent_decisions(batches: Iterator[pa.RecordBatch], least: int = LEAST) -> Iterator[pa.RecordBatch]:
-    """Zeros and ones of each decision met at least ``least`` times; a context's rows come in one partition."""
-    rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-    if rows is None:
-        return
-    held, counts = rows.column("key").to_numpy().view(np.uint64), rows.column("count").to_numpy()
-    for bit in range(8):
-        key, one = decisions(held, bit)
-        key, place = np.unique(key, return_inverse=True)
-        zeros, ones = (np.bincount(place, counts * answer, len(key)).astype(np.int64) for answer in (~one, one))
-        kept = zeros + ones >= least
-        yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (key.view(np.int64), zeros, ones)],
-                                         names=["key", "zeros", "ones"])
+    """Zeros and ones of each decision met at least ``least`` times; a context's rows follow each other."""
+    for keys, counts in whole_groups(batches, context_of):
+        for bit in range(8):
+            key, one = decisions(keys.view(np.uint64), bit)
+            key, place = np.unique(key, return_inverse=True)
+            zeros, ones = (np.bincount(place, counts * answer, len(key)).astype(np.int64) for answer in (~one, one))
+            kept = zeros + ones >= least
+            yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (key.view(np.int64), zeros, ones)],
+                                             names=["key", "zeros", "ones"])
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -254,26 +296,24 @@ def numbers(column: pa.ChunkedArray, kind: str) -> np.ndarray:
 
 
 def weigh_subtrees(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Mix the subtrees; the decisions of a subtree come in one partition.
+    """Mix the subtrees; the decisions of a subtree follow each other.
 
     Part -1 has what the tree above needs: zeros, ones, the subtree's total and
     its probability of a one, for each decision of depth ``NEAR`` or less.  The
     other parts have the probability of a one in the subtree.
     """
-    batches = [batch for batch in batches if batch.num_rows]
-    if not batches:
-        return
-    rows = pa.Table.from_batches(batches)
-    keys, zeros, ones = (rows.column(i).to_numpy() for i in range(3))
-    order = np.argsort(keys)
-    keys, zeros, ones = keys[order].view(np.uint64), zeros[order].astype(float), ones[order].astype(float)
-    start, deeper = np.searchsorted(keys, np.array([NEAR, NEAR + 1], dtype=np.uint64) << np.uint64(56))
-    tree = ContextTree(keys[start:], zeros[start:], ones[start:], DEPTH, first=NEAR)
-    chances = np.concatenate([np.zeros(start), *tree.ones])
-    totals = np.concatenate([np.zeros(start), tree.total])
-    found = [(-1, keys[:deeper].tobytes(), np.stack([x[:deeper] for x in (zeros, ones, totals, chances)], axis=1).tobytes())]
-    found += [(part, keys[deeper:][at].tobytes(), chances[deeper:][at].tobytes()) for part, at in by_part(keys[deeper:], parts)]
-    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=["part", "keys", "chances"])
+    for keys, zeros, ones in whole_groups(batches, subtree_of):
+        order = np.argsort(keys)
+        keys, zeros, ones = keys[order].view(np.uint64), zeros[order].astype(float), ones[order].astype(float)
+        start, deeper = np.searchsorted(keys, np.array([NEAR, NEAR + 1], dtype=np.uint64) << np.uint64(56))
+        tree = ContextTree(keys[start:], zeros[start:], ones[start:], DEPTH, first=NEAR)
+        chances = np.concatenate([np.zeros(start), *tree.ones])
+        totals = np.concatenate([np.zeros(start), tree.total])
+        above = np.stack([x[:deeper] for x in (zeros, ones, totals, chances)], axis=1)
+        found = [(-1, keys[:deeper].tobytes(), above.tobytes())]
+        found += [(part, keys[deeper:][at].tobytes(), chances[deeper:][at].tobytes())
+                  for part, at in by_part(keys[deeper:], parts)]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=["part", "keys", "chances"])
 
 
 def learn_tree(texts: DataFrame, parts: int, text: str = "text") -> tuple[DataFrame, ContextTree]:
@@ -285,9 +325,11 @@ def learn_tree(texts: DataFrame, parts: int, text: str = "text") -> tuple[DataFr
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "count"])
 
     counts = texts.select(text).mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    subtree = F.col("key").bitwiseAND(int(low_bytes(NEAR + 1)))
     subtrees = materialize(
-        counts.repartition(F.shiftright("key", 8)).mapInArrow(frequent_decisions, "key long, zeros long, ones long")
-        .repartition(F.col("key").bitwiseAND(int(low_bytes(NEAR + 1))))
+        counts.repartition(F.shiftright("key", 8)).sortWithinPartitions("key")
+        .mapInArrow(frequent_decisions, "key long, zeros long, ones long")
+        .repartition(subtree).sortWithinPartitions(subtree)
         .mapInArrow(lambda batches: weigh_subtrees(batches, parts), "part long, keys binary, chances binary"))
     above = subtrees.where("part = -1").toArrow()
     keys = numbers(above.column("keys"), "<u8")
@@ -300,7 +342,7 @@ def learn_tree(texts: DataFrame, parts: int, text: str = "text") -> tuple[DataFr
 def distinct_contexts(texts: list[bytes]) -> np.ndarray:
     """Each byte of the texts with the ``DEPTH`` bytes before it, once and in order."""
     found = np.zeros(0, np.uint64)
-    for shard in shards(texts, LOOKED_UP_BYTES):
+    for shard in shards(texts, SHARD_BYTES):
         held = np.sort(contexts(shard, DEPTH))
         found = np.sort(np.concatenate([found, held[np.diff(held, prepend=~held[:1]) != 0]]))
         found = found[np.diff(found, prepend=~found[:1]) != 0]
@@ -311,18 +353,21 @@ def ask(texts: list[bytes], parts: int) -> list[list]:
     """Deal texts in plain form to shards: each text's shard and place, and in a shard's first row what it asks."""
     dealt = []
     for run in shards(texts, ASKING_BYTES):
-        shard, joined, held = uuid.uuid4().int >> 65, b"".join(run), distinct_contexts(run)
+        shard, packed = uuid.uuid4().int >> 65, pa.compress(b"".join(run), "zstd", asbytes=True)
+        held = distinct_contexts(run)
         asks = [{"part": part, "held": held[at].tobytes()} for part, at in by_part(held, parts)]
         dealt += [(shard, place, None, None, None) for place in range(len(run))]
-        dealt[-len(run)] = (shard, 0, pa.compress(joined, "zstd", asbytes=True), len(joined), asks)
+        dealt[-len(run)] = (shard, 0, packed, sum(map(len, run)), asks)
     return [list(column) for column in zip(*dealt)] or [[]] * 5
 
 
-def tree_scores(asking: DataFrame, subtrees: DataFrame, top: ContextTree) -> DataFrame:
+def tree_scores(asking: DataFrame, subtrees: DataFrame, top: ContextTree, copies: int = 1) -> DataFrame:
     """(shard, place, score) of every text of the shards.
 
     ``asking`` has one row per ``shard`` with its ``texts`` in plain form,
     compressed, their ``size`` and the contexts that it ``asks`` for in each part.
+    Every shard asks for the frequent contexts, so the shards are dealt among
+    ``copies`` of the table, and no part answers to more of them as texts are added.
     """
     sent = asking.sparkSession.sparkContext.broadcast(top)
 
@@ -348,12 +393,14 @@ def tree_scores(asking: DataFrame, subtrees: DataFrame, top: ContextTree) -> Dat
         held, logs = held[order], logs[order]
         shard, packed, size = (texts.column(name)[0].as_py() for name in ("shard", "texts", "size"))
         forms = pa.decompress(packed, size, "zstd", asbytes=True).splitlines(keepends=True)
-        scores = [x for run in shards(forms, LOOKED_UP_BYTES)
+        scores = [x for run in shards(forms, SHARD_BYTES)
                   for x in score_texts(run, DEPTH, lambda wanted: logs[np.searchsorted(held, wanted)])]
         return pa.table({"shard": pa.array([shard] * len(scores), pa.int64()),
                          "place": pa.array(range(len(scores)), pa.int64()), "score": pa.array(scores, pa.float64())})
 
-    answers = (asking.select("shard", F.inline("asks")).groupBy("part").cogroup(subtrees.groupBy("part"))
+    asks = asking.select("shard", F.pmod("shard", F.lit(copies)).cast("int").alias("copy"), F.inline("asks"))
+    nodes = subtrees.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    answers = (asks.groupBy("part", "copy").cogroup(nodes.groupBy("part", "copy"))
                .applyInArrow(answer, "shard long, held binary, logs binary"))
     return (asking.select("shard", "texts", "size").groupBy("shard").cogroup(answers.groupBy("shard"))
             .applyInArrow(add_up, "shard long, place long, score double"))
@@ -405,7 +452,7 @@ def score_documents(documents: DataFrame, held_out: Column, doc_id: str = "doc_i
     known = spark.sparkContext.broadcast(dict(zip(*(column.to_pylist() for column in frequent.columns), strict=True)))
 
     def score(texts: list[bytes]) -> list[list]:
-        counts, sums, rare = [], [], []
+        counts, sums, rare, forms = [], [], [], []
         look_up = known.value.get
         for t in texts:
             tokens = [*t.lower().split(), END]
@@ -413,7 +460,7 @@ def score_documents(documents: DataFrame, held_out: Column, doc_id: str = "doc_i
             counts.append(len(tokens))
             sums.append(sum(filter(None, logs)))
             rare.append([token for token, log in zip(tokens, logs) if log is None])
-        forms = [plain(t) for t in texts]
+            forms.append(b" ".join(tokens[:-1]) + END)
         return [counts, sums, rare, [len(f) for f in forms], *ask(forms, parts)]
 
     scored = materialize(map_texts(
@@ -421,7 +468,7 @@ def score_documents(documents: DataFrame, held_out: Column, doc_id: str = "doc_i
         "texts binary, texts_size long, asks array<struct<part: long, held: binary>>", score)
         .withColumn("row", F.monotonically_increasing_id()))
     asking = scored.where("texts is not null").select("shard", "texts", F.col("texts_size").alias("size"), "asks")
-    trees = tree_scores(asking, subtrees, top)
+    trees = tree_scores(asking, subtrees, top, 1 + size // COPY_BYTES)
     looked_up = (scored.select("row", F.explode("rare").alias("word")).join(words, "word")
                  .groupBy("row").agg(F.count("*").alias("rare_seen"),
                                      F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")))

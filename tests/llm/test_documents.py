@@ -238,6 +238,32 @@ def test_context_tree_is_a_distribution_and_predicts():
     assert tree.score([texts[31]]) == pytest.approx(tree.score(texts[30:33])[1:2])
 
 
+def test_rows_are_weighed_in_pieces_that_never_cut_a_group():
+    keys = np.sort(np.random.default_rng(5).choice([1, 2, 3, 900, 901, 40_000], 500, p=[.02, .6, .1, .1, .1, .08]))
+    batches = [pa.RecordBatch.from_arrays([pa.array(part), pa.array(part * 2)], names=["key", "count"])
+               for part in np.split(keys, [0, 7, 150, 151, 420])]
+    pieces = list(context_tree.whole_groups(iter(batches), lambda held: held >> np.uint64(1), size=40))
+    assert len(pieces) > 2
+    assert np.concatenate([piece[0] for piece in pieces]).tolist() == keys.tolist()
+    assert all((piece[1] == 2 * piece[0]).all() for piece in pieces)
+    groups = [set((piece[0] >> 1).tolist()) for piece in pieces]
+    assert sum(map(len, groups)) == len(set.union(*groups))
+    assert list(context_tree.whole_groups(iter([]), context_tree.context_of)) == []
+
+
+def test_scores_do_not_depend_on_copies_or_piece_sizes(spark, monkeypatch):
+    documents = spark.createDataFrame([(i, made_up_text(i % 7, 60)) for i in range(40)], "doc_id long, text string")
+
+    def scores():
+        return {r.doc_id: r.score for r in context_tree.score_documents(documents, F.col("doc_id") % 5 == 0).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(context_tree, "COPY_BYTES", 1 << 12)
+    monkeypatch.setattr(context_tree, "ASKING_BYTES", 1 << 10)
+    monkeypatch.setattr(context_tree, "SHARD_BYTES", 1 << 9)
+    assert scores() == pytest.approx(whole, rel=1e-9)
+
+
 def test_context_tree_keeps_rare_passages_of_large_corpora(spark):
     """Every decision met twice counts, however much other text there is."""
     passage = "Quartz jumbled vexing sphinx, kept by foxglove dwarves!"
