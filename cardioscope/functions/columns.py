@@ -29,6 +29,12 @@ def age_midpoint(age: str | Column = "age_category") -> Column:
     return expr.otherwise(F.lit(AGE_FALLBACK_MIDPOINT)).cast("int")
 
 
+def utc_week(at: str) -> Column:
+    """The Monday, in UTC, of the week that a timestamp falls into, whatever the session's time zone."""
+    day = F.floor(F.unix_seconds(at) / 86_400).cast("int")
+    return F.date_from_unix_date(day - F.pmod(day + 3, F.lit(7)))
+
+
 def bmi_age_ratio(bmi: str | Column = "bmi", age: str | Column = "age_category") -> Column:
     """BMI divided by the age midpoint, unrounded."""
     return col_of(bmi).cast("double") / age_midpoint(age).cast("double")

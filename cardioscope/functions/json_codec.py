@@ -29,7 +29,8 @@ def decode_answers(df: DataFrame, value: str = "value", object_flag: bool = Fals
     its raw text); double fields take JSON numbers and the strings NaN and
     +/-Infinity, anything else gives null for that field only.  A value that
     is not JSON gives null in all fields.  Also adds ``payload_record_id``
-    (the payload's integer record_id) and, with ``object_flag``,
+    (the payload's integer record_id), ``payload_collected_at`` (the time of the
+    answers, as text) and, with ``object_flag``,
     ``is_object`` (true when the value is a JSON object; a second parse).
     """
     text = message_text(value)
@@ -47,6 +48,7 @@ def decode_answers(df: DataFrame, value: str = "value", object_flag: bool = Fals
         *df.columns,
         *[F.col(f"{PAYLOAD}.`{wire}`").alias(name) for wire, name, _ in ANSWER_FIELDS],
         F.col(f"{PAYLOAD}.record_id").alias("payload_record_id"),
+        F.col(f"{PAYLOAD}.collected_at").alias("payload_collected_at"),
         *(["is_object"] if object_flag else []),
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardioscope.functions.columns import count_if, safe_ratio
+from cardioscope.functions.columns import count_if, safe_ratio, utc_week
 from cardioscope.operators.running_sums import running_sums
 
 THRESHOLD = 0.5
@@ -87,6 +87,21 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score",
     return agg.select(*groups, auc.alias("auc"))
 
 
+def weekly_quality(scored: DataFrame, at: str = "answered_at", answer: str = "heart_disease", score: str = "p_yes",
+                   prediction: str = "prediction") -> DataFrame:
+    """Quality of predictions against the answers Yes and No, for each week (Monday to Sunday in UTC) of ``at``.
+
+    Rows with any other answer are left out, and so is a week without rows.
+    ``auc`` is null in a week that lacks one of the two answers.
+    """
+    rows = scored.where(F.col(answer).isin("Yes", "No")).select(
+        utc_week(at).alias("week"), F.when(F.col(answer) == "Yes", 1).otherwise(0).alias("label"), score, prediction)
+    counts = confusion_counts(rows, "label", prediction, ["week"])
+    return counts.join(roc_auc(rows, "label", score, ["week"]), "week", "left").select(
+        "week", _total().alias("n"), ((F.col("fn") + F.col("tp")) / _total()).alias("yes_share"), "auc",
+        accuracy_col().alias("accuracy"), *binary_prf_cols())
+
+
 def log_loss(df: DataFrame, label: str = "label", score: str = "score",
              groups: list[str] | None = None) -> DataFrame:
     """Mean binary cross-entropy with probabilities clipped to [1e-7, 1 - 1e-7]."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardioscope.operators import cohorts
+from cardioscope.operators.evaluation import weekly_quality
 from cardioscope.plans import dashboard, serving
 from cardioscope.schema import ANSWERS
 from cardioscope.session import job_dir, materialize, path_exists, read_table, warehouse_name
@@ -72,14 +73,31 @@ def stream_score_records(spark: SparkSession, tables_dir: str, model_folder: str
     return jobs.read_store(spark, paths.output)
 
 
-def live_prediction_store(spark: SparkSession, tables_dir: str, model_folder: str | None = None,
-                          name: str | None = None) -> DataFrame:
-    """One current prediction per record of the topic, kept in the named store across runs."""
+def caught_up_predictions(spark: SparkSession, tables_dir: str, model_folder: str | None = None,
+                          name: str | None = None) -> PredictionStore:
+    """The named prediction store, with everything that the topic has now."""
     preparation, forest = serving.served_models(spark, tables_dir, model_folder)
     name = name or warehouse_name("record_predictions", tables_dir)
     store = PredictionStore(spark, name, job_dir(spark, f"stores/{name}"))
     _finish(store.start(record_topic(tables_dir), preparation, forest))
-    return store.read()
+    return store
+
+
+def live_prediction_store(spark: SparkSession, tables_dir: str, model_folder: str | None = None,
+                          name: str | None = None) -> DataFrame:
+    """One current prediction per record of the topic, kept in the named store across runs."""
+    return caught_up_predictions(spark, tables_dir, model_folder, name).read()
+
+
+def live_model_quality(spark: SparkSession, tables_dir: str, model_folder: str | None = None,
+                       name: str | None = None) -> DataFrame:
+    """How well the models in use recognise heart disease in live records, week by week.
+
+    Reads the current prediction of every record, so records that arrive late
+    and corrections also change the weeks that were reported before.
+    """
+    store = caught_up_predictions(spark, tables_dir, model_folder, name)
+    return weekly_quality(store.read(answer_times=True))
 
 
 def caught_up_table(spark: SparkSession, tables_dir: str) -> jobs.LiveTable:

@@ -124,9 +124,10 @@ RECORD_SCHEMA = T.StructType(
     + answer_fields()
 )
 
-# A message payload: the 19 wire fields plus the producer's record id.
+# A message payload: the 19 wire fields plus the producer's record id and the time of the answers.
 MESSAGE_PAYLOAD_SCHEMA = T.StructType(
-    answer_fields(wire=True) + [T.StructField("record_id", T.LongType(), True)]
+    answer_fields(wire=True)
+    + [T.StructField("record_id", T.LongType(), True), T.StructField("collected_at", T.StringType(), True)]
 )
 
 # Record layout of a Kafka topic, as the Kafka source returns it.

@@ -70,7 +70,7 @@ class TopicSource:
 def decode_topic(messages: DataFrame, object_flag: bool = False) -> DataFrame:
     """Typed rows of a topic (batch or stream): position columns plus the 19 answers.
 
-    Adds ``payload_record_id`` and, with ``object_flag``, ``is_object``
+    Adds ``payload_record_id``, ``payload_collected_at`` and, with ``object_flag``, ``is_object``
     (see ``decode_answers``).
     """
     keep = [c for c in ("partition", "offset", "timestamp") if c in messages.columns]

@@ -30,6 +30,9 @@ POSITION = ["timestamp", "partition", "offset"]
 STORE_SCHEMA = (T.StructType().add("record_id", T.LongType()).add("partition", T.IntegerType()).add("offset", T.LongType())
                 .add("timestamp", T.TimestampType()).add("heart_disease", T.StringType())
                 .add("p_yes", T.DoubleType()).add("prediction", T.DoubleType()))
+#: When the answers were given, beside the columns that readers get unless they ask for it.
+ANSWERED_AT = "answered_at"
+STORED_SCHEMA = T.StructType([*STORE_SCHEMA, T.StructField(ANSWERED_AT, T.TimestampType())])
 
 
 def latest_messages(rows: DataFrame) -> DataFrame:
@@ -47,15 +50,19 @@ class PredictionStore:
         self.rows_path = f"{folder}/rows"
 
     def _ensure_table(self) -> None:
-        schema = T.StructType([*STORE_SCHEMA, T.StructField("bucket", T.IntegerType())])
+        schema = T.StructType([*STORED_SCHEMA, T.StructField("bucket", T.IntegerType())])
         ensure_table(self.spark, self.name, schema, self.rows_path, ["bucket"])
 
-    def read(self) -> DataFrame:
+    def read(self, answer_times: bool = False) -> DataFrame:
+        """One row per record; with ``answer_times`` also when its answers were given."""
         self._ensure_table()
-        return self.spark.table(self.name).drop("bucket")
+        return self.spark.table(self.name).select((STORED_SCHEMA if answer_times else STORE_SCHEMA).names)
 
     def merge(self, scored: DataFrame, batch_id: int) -> None:
-        """Put scored messages (columns of the store) into the store."""
+        """Put scored messages (columns of the store) into the store.
+
+        Where ``answered_at`` is null or absent, the message's own time stands for it.
+        """
         merged_path = f"{self.folder}/merged/batch_id={batch_id}"
         if not path_exists(self.spark, f"{merged_path}/_SUCCESS"):
             self._merged(scored).write.mode("overwrite").parquet(merged_path)
@@ -68,7 +75,8 @@ class PredictionStore:
     def _merged(self, scored: DataFrame) -> DataFrame:
         """The rows of every bucket that ``scored`` touches, as they are after the merge."""
         bucket = F.pmod(F.hash("record_id"), F.lit(self.buckets)).alias("bucket")
-        new = latest_messages(scored.select(STORE_SCHEMA.names))
+        answered = F.coalesce(ANSWERED_AT, "timestamp") if ANSWERED_AT in scored.columns else F.col("timestamp")
+        new = latest_messages(scored.withColumn(ANSWERED_AT, answered).select(STORED_SCHEMA.names))
         touched = [row.bucket for row in new.select(bucket).distinct().collect()]
         self._ensure_table()
         stored = self.spark.table(self.name).where(F.col("bucket").isin(touched)).drop("bucket")
@@ -80,7 +88,8 @@ class PredictionStore:
         Only the latest message of a record in a batch is scored.
         """
         kept = (jobs.clean_decoded(jobs.decoded_stream(self.spark, source)).where("payload_record_id is not null")
-                .withColumnRenamed("payload_record_id", "record_id"))
+                .withColumnRenamed("payload_record_id", "record_id")
+                .withColumn(ANSWERED_AT, F.try_to_timestamp("payload_collected_at")).drop("payload_collected_at"))
 
         def store(batch: DataFrame, batch_id: int) -> None:
             self.merge(score(forest, preparation.transform(latest_messages(batch))), batch_id)

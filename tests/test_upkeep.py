@@ -3,11 +3,13 @@
 import glob
 import os
 import random
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardioscope.operators import drift, odds, unifying
+from cardioscope.operators.evaluation import weekly_quality
 from cardioscope.plans import reports, retraining, serving, streams, training, tuning, uploads
 from cardioscope.schema import ANSWERS, FACETS, STANDARD_ANSWERS, TEXT_ANSWERS
 from cardioscope.session import job_dir
@@ -15,7 +17,7 @@ from cardioscope.sources.csv_upload import header_line
 from cardioscope.sources.records import read_survey_records
 from cardioscope.sources.topic import decode_topic
 from cardioscope.streaming import jobs
-from cardioscope.streaming.prediction_store import STORE_SCHEMA, PredictionStore
+from cardioscope.streaming.prediction_store import STORE_SCHEMA, STORED_SCHEMA, PredictionStore
 from tests.test_small_cases import complete, records
 
 # --- drift -------------------------------------------------------------------
@@ -198,6 +200,32 @@ def test_live_predictions_equal_batch_scores(spark, small_tables_dir, models):
     assert serving.version_in_use(spark, models) == version
 
 
+def test_late_records_and_corrections_change_reported_weeks(spark):
+    """Made-up predictions: (record, offset, day answered, answer, score)."""
+    store = PredictionStore(spark, "week_test", job_dir(spark, "week_test", fresh=True), buckets=4)
+
+    def merge(batch_id, rows):
+        rows = [(i, 0, offset, datetime(2026, 10, 30, tzinfo=UTC), answer, p, float(p > 0.5),
+                 day and datetime(2026, 10, day, 23, 59, tzinfo=UTC)) for i, offset, day, answer, p in rows]
+        store.merge(spark.createDataFrame(rows, STORED_SCHEMA), batch_id)
+        return {str(row.week): tuple(row)[1:] for row in weekly_quality(store.read(answer_times=True)).collect()}
+
+    # 4 October 2026 is a Sunday; a record without a time of its own counts when its message came.
+    first = merge(0, [(1, 1, 4, "Yes", 0.9), (2, 2, 4, "No", 0.6), (3, 3, 5, "No", 0.2), (4, 4, 5, "maybe", 0.9), (5, 5, None, "Yes", 0.4)])
+    assert first == {"2026-09-28": (2, 0.5, 1.0, 0.5, 0.5, 1.0, pytest.approx(2 / 3)),
+                     "2026-10-05": (1, 0.0, None, 1.0, 0.0, 0.0, 0.0), "2026-10-26": (1, 1.0, None, 0.0, 0.0, 0.0, 0.0)}
+    second = merge(1, [(6, 6, 4, "Yes", 0.6), (3, 7, 5, "Yes", 0.2)])
+    assert second["2026-09-28"][:3] == (3, pytest.approx(2 / 3), 0.75) and second["2026-10-05"][:2] == (1, 1.0)
+    assert second["2026-10-26"] == first["2026-10-26"]
+
+
+def test_weekly_quality_covers_every_labelled_prediction(spark, small_tables_dir, models):
+    stored = streams.live_prediction_store(spark, small_tables_dir, models, "live_test")
+    weeks = streams.live_model_quality(spark, small_tables_dir, models, "live_test").collect()
+    assert sum(row.n for row in weeks) == stored.where("heart_disease in ('Yes', 'No')").count() > 0
+    assert len({row.week for row in weeks}) == len(weeks) > 1 and all(row.week.weekday() == 0 for row in weeks)
+
+
 def test_scored_stream_equals_batch_scores(spark, small_tables_dir, models):
     got = streams.stream_score_records(spark, small_tables_dir, models)
     kept = jobs.clean_decoded(decode_topic(streams.record_topic(small_tables_dir).read(spark)))
