@@ -65,6 +65,24 @@ def test_simhash_classes_equal_all_pairs(documents):
     assert kept == set(classes.values())
 
 
+def test_simhash_classes_of_texts_that_share_an_id_or_have_none(spark):
+    """Texts are linked by what they say: equal ids link nothing, and a text without id still links its neighbours."""
+    def apart(a: str, b: str) -> int:
+        return (simhash.fingerprint(a.encode()) ^ simhash.fingerprint(b.encode())).bit_count()
+
+    first = made_up_text(60, 400)
+    variants = [f"{first} {made_up_text(n, 6)}" for n in range(100, 400)]
+    middle = next(text for text in variants if 0 < apart(first, text) <= 2)
+    last = next(text for text in (f"{middle} {made_up_text(n, 12)}" for n in range(400, 2000))
+                if 0 < apart(middle, text) <= 2 < apart(first, text))
+    other = made_up_text(61, 400)
+    rows = [(7, first), (None, middle), (2, last), (7, other)]
+    classes = simhash.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {row.fingerprint: (row.doc_id, row.component_id) for row in classes}
+    want = [(7, 2), (None, 2), (2, 2), (7, 7)]
+    assert got == {f"{simhash.fingerprint(text.encode()) % 2**64:016x}": pair for (_, text), pair in zip(rows, want)}
+
+
 def test_links_across_blocks(spark):
     """A chain of fingerprints that share a band, cut into many blocks, stays one class."""
     values = [sum(1 << (20 + b) for b in range(k)) for k in range(40)]
