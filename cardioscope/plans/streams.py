@@ -16,7 +16,7 @@ from cardioscope.operators import cohorts
 from cardioscope.operators.evaluation import weekly_quality
 from cardioscope.plans import dashboard, serving
 from cardioscope.schema import ANSWERS
-from cardioscope.session import job_dir, materialize, path_exists, read_table, warehouse_name
+from cardioscope.session import job_dir, materialize, path_exists, read_table, table_path, warehouse_name
 from cardioscope.sources.records import read_survey_records
 from cardioscope.sources.topic import (
     RECORD_TOPIC, TopicSource, as_messages, decode_topic, publish, topic_range,
@@ -36,8 +36,12 @@ FROM survey_records QUALIFY "offset" <= 6"""
 
 
 def record_topic(tables_dir: str) -> TopicSource:
-    """The record topic dump kept in the tables folder."""
-    return TopicSource(path=tables_dir.rstrip("/"), file_glob=f"{MESSAGES_TABLE}.parquet")
+    """The record topic dump kept in the tables folder, as one Parquet file or a folder of them.
+
+    A stream takes a single file only by a pattern, so the last letter is one.
+    """
+    path = table_path(tables_dir, MESSAGES_TABLE)
+    return TopicSource(path=f"{path[:-1]}[{path[-1]}]")
 
 
 def _finish(query) -> None:

@@ -1,9 +1,11 @@
 """Uploaded lines and topic jobs against the batch rules they promise."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardioscope.plans import streams, uploads
 from cardioscope.schema import ANSWERS
+from cardioscope.session import job_dir, table_path
 from cardioscope.sources.csv_upload import header_line, parse_upload_lines
 from cardioscope.sources.topic import decode_topic
 from cardioscope.streaming import jobs
@@ -162,3 +164,18 @@ def test_topic_folder_numbers_new_partitions_from_zero(spark):
     for offsets in per_partition.values():
         assert offsets == list(range(len(offsets)))
     assert len(per_partition[2]) == 4
+
+
+@pytest.fixture(scope="module")
+def tables_in_parts(spark, small_tables_dir):
+    """A tables folder whose topic dump is a folder of Parquet files, not one file."""
+    folder = job_dir(spark, "tables_in_parts", fresh=True)
+    topic = spark.read.parquet(table_path(small_tables_dir, "record_messages"))
+    topic.repartition(3, "offset").write.parquet(table_path(folder, "record_messages"))
+    return folder
+
+
+@pytest.mark.parametrize("job", [streams.stream_decode_preview])
+def test_topic_dump_in_parts_is_read_whole(spark, small_tables_dir, tables_in_parts, job):
+    single, parts = job(spark, small_tables_dir), job(spark, tables_in_parts)
+    assert parts.count() == single.count() > 0 and parts.exceptAll(single).count() == 0
