@@ -175,7 +175,7 @@ def tables_in_parts(spark, small_tables_dir):
     return folder
 
 
-@pytest.mark.parametrize("job", [streams.stream_decode_preview, streams.stream_distinct_records])
+@pytest.mark.parametrize("job", [streams.stream_decode_preview, streams.stream_distinct_records, streams.stream_prepare])
 def test_topic_dump_in_parts_is_read_whole(spark, small_tables_dir, tables_in_parts, job):
     single, parts = job(spark, small_tables_dir), job(spark, tables_in_parts)
     assert parts.count() == single.count() > 0 and parts.exceptAll(single).count() == 0
