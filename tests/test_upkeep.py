@@ -12,7 +12,7 @@ from cardioscope.operators import drift, odds, unifying
 from cardioscope.operators.evaluation import weekly_quality
 from cardioscope.plans import reports, retraining, serving, streams, training, tuning, uploads
 from cardioscope.schema import ANSWERS, FACETS, STANDARD_ANSWERS, TEXT_ANSWERS
-from cardioscope.session import job_dir
+from cardioscope.session import job_dir, table_path
 from cardioscope.sources.csv_upload import header_line
 from cardioscope.sources.records import read_survey_records
 from cardioscope.sources.topic import decode_topic
@@ -235,6 +235,14 @@ def test_scored_stream_equals_batch_scores(spark, small_tables_dir, models):
     assert got.where("predicted_heart_disease != prediction").count() == 0
 
 
+def test_topic_dump_in_parts_is_scored_whole(spark, small_tables_dir, models):
+    folder = job_dir(spark, "tables_in_parts", fresh=True)
+    topic = spark.read.parquet(table_path(small_tables_dir, "record_messages"))
+    topic.repartition(3, "offset").write.parquet(table_path(folder, "record_messages"))
+    single, parts = (streams.stream_score_records(spark, tables, models) for tables in (small_tables_dir, folder))
+    assert parts.count() == single.count() > 0 and parts.exceptAll(single).count() == 0
+
+
 # --- models ------------------------------------------------------------------
 
 
