@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardioscope.functions.json_codec import decode_answers, encode_answers
@@ -117,22 +117,20 @@ def publish(messages: DataFrame, target: TopicSource) -> int:
 
     ``messages`` needs a ``value`` column.  Kafka assigns partitions and
     offsets itself; a topic folder numbers them as in ``write_topic_folder``.
-    The frame is persisted so that counting and sending read it once.
+    Messages are counted while they are sent, so none are kept: as text they
+    take many times the space of the table they come from.
     """
-    messages = messages.persist()
-    try:
-        sent = messages.count()
-        if target.bootstrap_servers:
-            (messages.select(F.col("value").cast("binary").alias("value"))
-             .write.format("kafka")
-             .option("kafka.bootstrap.servers", target.bootstrap_servers)
-             .option("topic", target.topic)
-             .options(**target.options).save())
-        else:
-            write_topic_folder(messages, target.path, target.topic)
-        return sent
-    finally:
-        messages.unpersist()
+    sent = Observation()
+    messages = messages.observe(sent, F.count(F.lit(1)).alias("messages"))
+    if target.bootstrap_servers:
+        (messages.select(F.col("value").cast("binary").alias("value"))
+         .write.format("kafka")
+         .option("kafka.bootstrap.servers", target.bootstrap_servers)
+         .option("topic", target.topic)
+         .options(**target.options).save())
+    else:
+        write_topic_folder(messages, target.path, target.topic)
+    return sent.get["messages"]
 
 
 def write_topic_folder(messages: DataFrame, path: str, topic: str = RECORD_TOPIC) -> None:

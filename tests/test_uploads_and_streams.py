@@ -7,7 +7,7 @@ from cardioscope.plans import streams, uploads
 from cardioscope.schema import ANSWERS
 from cardioscope.session import job_dir, table_path
 from cardioscope.sources.csv_upload import header_line, parse_upload_lines
-from cardioscope.sources.topic import decode_topic
+from cardioscope.sources.topic import TopicSource, decode_topic, publish
 from cardioscope.streaming import jobs
 
 
@@ -179,3 +179,9 @@ def tables_in_parts(spark, small_tables_dir):
 def test_topic_dump_in_parts_is_read_whole(spark, small_tables_dir, tables_in_parts, job):
     single, parts = job(spark, small_tables_dir), job(spark, tables_in_parts)
     assert parts.count() == single.count() > 0 and parts.exceptAll(single).count() == 0
+
+
+def test_publishing_keeps_no_copy_of_the_messages(spark, monkeypatch):
+    messages = spark.createDataFrame([(f'{{"BMI": {i}}}',) for i in range(10)], "value string").repartition(2)
+    monkeypatch.setattr(type(messages), "persist", lambda *_: pytest.fail("messages are kept in memory"))
+    assert publish(messages, TopicSource(path=f"{job_dir(spark, 'topic_unkept', fresh=True)}/t")) == 10
