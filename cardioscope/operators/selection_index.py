@@ -10,11 +10,11 @@ in blocks of limited size, which is all that tasks need beside the rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardioscope.schema import FACETS
 
@@ -52,10 +52,10 @@ class SelectionBlock:
 
 
 def selection_blocks(filters: DataFrame, size: int | None = None) -> Iterator[SelectionBlock]:
-    """The index of all selections, block by block in the order of their ids."""
-    size = size or BLOCK
-    rows = filters.select("filter_id", *FACETS)
-    block = rows.orderBy("filter_id").limit(size).collect()
-    while block:
-        yield SelectionBlock([tuple(row) for row in block])
-        block = rows.where(F.col("filter_id") > block[-1].filter_id).orderBy("filter_id").limit(size).collect()
+    """The index of all selections, block by block in the order of their ids.
+
+    The selections are sorted once and fetched in turn, each a single time.
+    """
+    rows = filters.select("filter_id", *FACETS).orderBy("filter_id").toLocalIterator()
+    while block := [tuple(row) for row in islice(rows, size or BLOCK)]:
+        yield SelectionBlock(block)

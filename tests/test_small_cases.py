@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cardioscope.functions import columns as C
 from cardioscope.functions.json_codec import decode_answers, encode_answers
-from cardioscope.operators import cleaning, cohorts, encoding, evaluation, ordering, summaries
-from cardioscope.schema import ANSWER_FIELDS, ANSWERS, RECORD_SCHEMA
+from cardioscope.operators import cleaning, cohorts, encoding, evaluation, ordering, selection_index, summaries
+from cardioscope.schema import ANSWER_FIELDS, ANSWERS, FACETS, RECORD_SCHEMA
 
 
 def records(spark, rows):
@@ -236,3 +236,10 @@ def test_cohort_results_same_in_small_blocks(spark, small_tables_dir, monkeypatc
     monkeypatch.setattr(selection_index, "STRIDE", 7)
     assert len(list(selection_index.selection_blocks(spark.read.parquet(f"{small_tables_dir}/cohort_filters.parquet")))) == 3
     assert results() == whole
+
+
+def test_every_selection_is_fetched_once(spark):
+    """Also those with the id that a block ends with."""
+    no_lists = ", ".join(f"{facet} array<string>" for facet in FACETS)
+    filters = spark.createDataFrame([(i, *[None] * len(FACETS)) for i in (3, 2, 1, 2)], f"filter_id long, {no_lists}")
+    assert [block.ids.tolist() for block in selection_index.selection_blocks(filters, 2)] == [[1, 2], [2, 3]]
