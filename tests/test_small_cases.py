@@ -243,3 +243,10 @@ def test_every_selection_is_fetched_once(spark):
     no_lists = ", ".join(f"{facet} array<string>" for facet in FACETS)
     filters = spark.createDataFrame([(i, *[None] * len(FACETS)) for i in (3, 2, 1, 2)], f"filter_id long, {no_lists}")
     assert [block.ids.tolist() for block in selection_index.selection_blocks(filters, 2)] == [[1, 2], [2, 3]]
+
+
+def test_risk_profiles_fetch_no_selection_again(spark, small_tables_dir, monkeypatch):
+    filters = spark.read.parquet(f"{small_tables_dir}/cohort_filters.parquet")
+    records = spark.read.parquet(f"{small_tables_dir}/survey_records.parquet")
+    monkeypatch.setattr(type(filters), "limit", lambda *_: pytest.fail("all selections are sorted again for a block"))
+    assert cohorts.cohort_risk_profile(records, filters).count() > 0
