@@ -207,27 +207,32 @@ def cohort_latest_rows(records: DataFrame, filters: DataFrame, n: int = 50,
     """Per selection: its n most recently arrived matching records, ranked.
 
     Candidates are the latest n rows of each facet combination, since a
-    selection's latest rows are always among them.  Each task goes through its
-    candidates from the newest on and hands every selection its first n.
+    selection's latest rows are always among them.  They are found once and written
+    for all blocks of selections.  Each task goes through its candidates from the
+    newest on, hands every selection its first n, and then no longer looks at it.
     """
     columns = columns or LATEST_COLUMNS
     order = [F.col("arrived_at").desc(), F.col("record_id").desc()]
     needed = list(dict.fromkeys([*columns, "arrived_at", "record_id", *FACETS]))
     within = Window.partitionBy(*FACETS).orderBy(*order)
-    candidates = (records.select(*needed).withColumn("_place", F.row_number().over(within)).where(F.col("_place") <= n)
-                  .drop("_place").sortWithinPartitions(*order))
+    candidates = materialize(records.select(*needed).withColumn("_place", F.row_number().over(within))
+                             .where(F.col("_place") <= n).drop("_place")).sortWithinPartitions(*order)
     kept = list(dict.fromkeys([*columns, "arrived_at", "record_id"]))
 
     def take_latest(batches: Iterator[pa.RecordBatch], block: SelectionBlock) -> Iterator[pa.RecordBatch]:
         taken = np.zeros(len(block.ids), dtype=np.int32)
         for batch in batches:
+            if (taken >= n).all():
+                continue
             for start, accepted in block.accepted(batch):
-                reached = taken + np.cumsum(accepted, axis=0, dtype=np.int32)
+                waiting = np.flatnonzero(taken < n)
+                accepted = accepted[:, waiting]
+                reached = taken[waiting] + np.cumsum(accepted, axis=0, dtype=np.int32)
                 at, selection = np.nonzero(accepted & (reached <= n))
-                taken = reached[-1]
+                taken[waiting] = reached[-1]
                 places = pa.array(start + at)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(block.ids[selection]), *(batch.column(name).take(places) for name in kept)], names=["filter_id", *kept])
+                    [pa.array(block.ids[waiting[selection]]), *(batch.column(name).take(places) for name in kept)], names=["filter_id", *kept])
 
     schema = T.StructType([T.StructField("filter_id", T.LongType()), *(candidates.schema[name] for name in kept)])
     latest = Window.partitionBy("filter_id").orderBy(*order)

@@ -250,3 +250,17 @@ def test_risk_profiles_fetch_no_selection_again(spark, small_tables_dir, monkeyp
     records = spark.read.parquet(f"{small_tables_dir}/survey_records.parquet")
     monkeypatch.setattr(type(filters), "limit", lambda *_: pytest.fail("all selections are sorted again for a block"))
     assert cohorts.cohort_risk_profile(records, filters).count() > 0
+
+
+def test_candidates_for_latest_rows_are_found_once(spark, small_tables_dir, monkeypatch):
+    filters = spark.read.parquet(f"{small_tables_dir}/cohort_filters.parquet")
+    records = spark.read.parquet(f"{small_tables_dir}/survey_records.parquet")
+    written, write = [], cohorts.materialize
+    monkeypatch.setattr(selection_index, "BLOCK", 2)
+    monkeypatch.setattr(cohorts, "materialize", lambda rows: written.append(write(rows)) or written[-1])
+    latest = cohorts.cohort_latest_rows(records, filters, 2).collect()
+    assert len(written) == 1 and written[0].groupBy(*FACETS).count().where("count > 2").isEmpty()
+    for row in filters.limit(3).collect():
+        matching = cohorts.facet_filter(records, cohorts.selection_of(filters, row.filter_id))
+        expected = [tuple(found) for found in ordering.latest_rows(matching, 2).select("rank", "record_id").collect()]
+        assert sorted((got.rank, got.record_id) for got in latest if got.filter_id == row.filter_id) == sorted(expected)
