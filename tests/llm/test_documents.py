@@ -282,6 +282,17 @@ def test_scores_do_not_depend_on_copies_or_piece_sizes(spark, monkeypatch):
     assert scores() == pytest.approx(whole, rel=1e-9)
 
 
+def test_no_row_holds_all_texts_or_questions_of_its_shard(monkeypatch):
+    monkeypatch.setattr(context_tree, "SHARD_BYTES", 1 << 10)
+    forms = [context_tree.plain(made_up_text(i, 60).encode()) for i in range(40)]
+    shard, place, texts, sizes, asks = context_tree.ask(forms, 8)
+    assert len(set(shard)) == 1 and place == list(range(40))
+    assert b"".join(pa.decompress(t, n, "zstd", asbytes=True) for t, n in zip(texts, sizes) if t) == b"".join(forms)
+    assert max(n for n in sizes if n) < 1 << 11 and max(map(len, asks)) == 1
+    asked = np.sort(np.concatenate([np.frombuffer(a["held"], "<u8") for own in asks for a in own]))
+    assert (asked == context_tree.distinct_contexts(forms)).all()
+
+
 def test_context_tree_keeps_rare_passages_of_large_corpora(spark):
     """Every decision met twice counts, however much other text there is."""
     passage = "Quartz jumbled vexing sphinx, kept by foxglove dwarves!"
