@@ -33,6 +33,11 @@ from cardioscope.session import materialize
 
 #: Selections whose box plots are computed together.
 CHUNK = 128
+#: Ranges that the values of all box plots are split into, and the fewest rows of a range.
+RANGES = 4096
+RANGE_ROWS = 256
+#: Ranges whose counts a task holds before it passes them on.
+HELD_RANGES = 1024
 
 
 def selection_of(filters: DataFrame, filter_id: int | None = None) -> dict[str, list[str]]:
@@ -146,60 +151,200 @@ def box_figures(values: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     return [n, *quartiles, lower, upper, (counts * ~(above & under)).sum(axis=0)]
 
 
+def likely_ranges(low: np.ndarray, high: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Which ranges of ascending values may hold a quartile or whisker, or are cut by a fence, per column of ``counts``.
+
+    The ends of the ranges that hold the quartiles give bounds of both fences.
+    """
+    upto = counts.cumsum(axis=0)
+    columns = np.arange(counts.shape[1])
+    chosen = np.zeros(counts.shape, dtype=bool)
+    bounds = []
+    for share in QUARTILES:
+        place = share * (upto[-1] - 1)
+        first, last = ((upto <= rank).sum(axis=0) for rank in (np.floor(place), np.ceil(place)))
+        chosen[first, columns] = chosen[last, columns] = True
+        bounds.append((low[first], high[last]))
+    (q1_least, q1_most), _, (q3_least, q3_most) = bounds
+    # Interpolated quartiles may leave their bounds by a rounding error.
+    slack = 1e-9 * (1 + abs(low).max() + abs(high).max())
+    widest, narrowest = (WHISKER_REACH * reach for reach in (q3_most - q1_least, q3_least - q1_most))
+    low, high = low[:, None], high[:, None]
+    for least, most in ((q1_least - widest - slack, q1_most - narrowest + slack),
+                        (q3_least + narrowest - slack, q3_most + widest + slack)):
+        chosen |= (high >= least) & (low <= most)
+        # A whisker may end at the next value beyond its fence's bounds.
+        for beyond, step in ((low > most, 1), (high < least, -1)):
+            found = (beyond & (counts > 0))[::step]
+            nearest = found.argmax(axis=0)
+            chosen[::step][nearest, columns] |= found[nearest, columns]
+    return chosen & (counts > 0)
+
+
+def value_ranges(values: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows of (.., groups, v) with ``low`` and ``high``, the ends of the range of their group's values that they fall into.
+
+    There are about ``RANGES`` ranges in all; equal values share a range.
+    """
+    ordered = materialize(values.repartitionByRange(*groups, "v").withColumn("part", F.spark_partition_id()))
+    rows = max(RANGE_ROWS, ordered.count() // RANGES)
+    place = F.rank().over(Window.partitionBy("part", *groups).orderBy("v")) - 1
+    within = Window.partitionBy("part", *groups, "range")
+    return materialize(ordered.withColumn("range", F.floor(place / rows))
+                       .withColumns({"low": F.min("v").over(within), "high": F.max("v").over(within)}).drop("part", "range"))
+
+
+def _codes(columns: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each distinct tuple of the columns, and the number of each row's tuple."""
+    code = np.zeros(len(columns[0]), dtype=np.int64)
+    for column in columns:
+        own = column.dictionary_encode()
+        code = code * (len(own.dictionary) + 1) + own.indices.fill_null(len(own.dictionary)).to_numpy(zero_copy_only=False)
+        first, code = np.unique(code, return_index=True, return_inverse=True)[1:]
+    return first, code
+
+
+def _add_up(pieces: pa.Table, name: str = "v") -> tuple[np.ndarray, np.ndarray]:
+    """Ascending values, and the counts of each value for every selection of a chunk, summed over pieces."""
+    parts = [(np.frombuffer(v), np.frombuffer(places, dtype=np.int64), np.frombuffer(counts, dtype=np.int64))
+             for v, places, counts in zip(*(pieces[c].to_pylist() for c in (name, "places", "counts")))]
+    values = np.unique(np.concatenate([v for v, _, _ in parts]))
+    total = np.zeros((len(values), CHUNK), dtype=np.int64)
+    for v, places, counts in parts:
+        total[np.ix_(np.searchsorted(values, v), places)] += counts.reshape(len(v), len(places))
+    return values, total
+
+
 def cohort_box_summary(records: DataFrame, filters: DataFrame, keys: list[str] | None = None,
                        value: str = "bmi") -> DataFrame:
     """Per selection: box-plot figures of a measure per group of non-null keys.
 
-    Records are reduced to (facet combination, group, value, count).  Rows of
-    equal group and value meet in one task, which counts them for every selection.
-    The counts of a group travel as one vector per value and ``CHUNK`` selections,
-    so a second task finds the figures of all these selections together.
+    Selections that differ only in facets among the keys have the same figures in
+    every group that they accept, so figures are found once for each distinct choice of the
+    other facets.  Each group's values are split into ranges.  Records are first
+    counted per range; a second look counts single values, for each selection only in
+    the few ranges that may hold its quartiles, whiskers or fences.
     """
     keys = keys or ["age_category", LABEL]
     groups = [f"_g_{k}" for k in keys]
+    facets = [facet for facet in FACETS if facet not in keys]
+    own = [facet for facet in FACETS if facet in keys]
+    no_list = F.array().cast("array<string>")
+    wanted = filters.select("filter_id", *[
+        F.array_sort(F.array_distinct(F.array_compact(F.coalesce(facet, no_list)))).alias(f"_l_{facet}") for facet in FACETS])
+    lists = [f"_l_{facet}" for facet in facets]
+    choices = materialize(wanted.select(*lists).distinct().withColumn("choice", F.monotonically_increasing_id()))
+
     v = usable(value)
     present = reduce(lambda a, b: a & b, (F.col(k).isNotNull() for k in keys), v.isNotNull())
-    cells = materialize(
-        records.where(present).select(*FACETS, *[F.col(k).alias(g) for k, g in zip(keys, groups)], v.alias("v"))
-        .groupBy(*FACETS, *groups, "v").agg(F.count(F.lit(1)).alias("c"))
-        .repartition(*groups, "v").sortWithinPartitions(*groups, "v"))
-    figures = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"]
+    cells = value_ranges(
+        records.where(present).select(*facets, *[F.col(k).alias(g) for k, g in zip(keys, groups)], v.alias("v"))
+        .groupBy(*facets, *groups, "v").agg(F.count(F.lit(1)).alias("c")), groups)
+    coarse = materialize(cells.groupBy(*facets, *groups, "low", "high").agg(F.sum("c").alias("c"))
+                         .repartition(*groups, *facets).sortWithinPartitions(*groups, *facets))
     names = ", ".join(f"{k} string" for k in keys)
+    figures = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"]
     schema = f"filter_id long, {names}, " + ", ".join(f"{name} {'long' if name[0] == 'n' else 'double'}" for name in figures)
+    piece = f"{names}, chunk long, v binary, places binary, counts binary"
+
+    def accepted_by(block: SelectionBlock, rows: pa.RecordBatch) -> np.ndarray:
+        return np.concatenate([accepted for _, accepted in block.accepted(rows)])
+
+    def count_ranges(batches: Iterator[pa.RecordBatch], block: SelectionBlock) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple, np.ndarray] = {}
+
+        def written() -> Iterator[pa.RecordBatch]:
+            by_group: dict[tuple, list] = {}
+            for (*group, low, high), total in totals.items():
+                by_group.setdefault(tuple(group), []).append((low, high, total))
+            for group, ranges in by_group.items():
+                low, high = (np.array([r[end] for r in ranges]).tobytes() for end in (0, 1))
+                counts = np.stack([r[2] for r in ranges]).astype(np.int64)
+                starts = range(0, len(block.ids), CHUNK)
+                own = [counts[:, start:start + CHUNK] for start in starts]
+                yield pa.RecordBatch.from_pydict({
+                    **{k: pa.array([text] * len(own), pa.string()) for k, text in zip(keys, group)},
+                    "chunk": pa.array(starts, pa.int64()), "v": [low] * len(own), "high": [high] * len(own),
+                    "places": [np.arange(c.shape[1]).tobytes() for c in own], "counts": [c.tobytes() for c in own]})
+            totals.clear()
 
-    def count(batches: Iterator[pa.RecordBatch], block: SelectionBlock) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell = [batch.column(name) for name in [*groups, "v"]]
-            codes = np.stack([column.dictionary_encode().indices.to_numpy() for column in cell])
-            changes = np.r_[True, (codes[:, 1:] != codes[:, :-1]).any(axis=0)]
-            weights = batch.column("c").to_numpy()
-            for start, accepted in block.accepted(batch):
-                stop = start + len(accepted)
-                first = np.union1d([0], np.flatnonzero(changes[start:stop]))
-                total = np.add.reduceat(accepted * weights[start:stop, None], first, axis=0)
-                for chunk in range(0, len(block.ids), CHUNK):
-                    own = total[:, chunk:chunk + CHUNK]
-                    found = np.flatnonzero(own.any(axis=1))
-                    places = pa.array(start + first[found])
-                    yield pa.RecordBatch.from_arrays(
-                        [*(column.take(places) for column in cell), pa.array(np.full(len(found), chunk)),
-                         pa.array([row.tobytes() for row in own[found]], pa.binary())], names=[*keys, "v", "chunk", "counts"])
+            if not batch.num_rows:
+                continue
+            ranges, in_range = _codes([batch.column(c) for c in [*groups, "low"]])
+            answers, answer = _codes([batch.column(c) for c in facets])
+            counts = np.zeros((len(ranges), len(answers)))
+            counts[in_range, answer] = batch.column("c").to_numpy()
+            added = counts @ accepted_by(block, batch.take(pa.array(answers))).astype(float)
+            ends = batch.select([*groups, "low", "high"]).take(pa.array(ranges))
+            for place, total in zip(zip(*(column.to_pylist() for column in ends.columns)), added):
+                if place in totals:
+                    totals[place] += total
+                else:
+                    totals[place] = total.copy()
+            if len(totals) > HELD_RANGES:
+                yield from written()
+        yield from written()
+
+    def choose(group: pa.Table) -> pa.Table:
+        """Requests for single values (``low`` is set), and the counts of all other ranges."""
+        low, counts = _add_up(group)
+        ends = dict(zip(np.frombuffer(b"".join(group["v"].to_pylist())), np.frombuffer(b"".join(group["high"].to_pylist()))))
+        high = np.array([ends[start] for start in low])
+        found = np.flatnonzero(counts.any(axis=0))
+        counts = counts[:, found]
+        chosen = likely_ranges(low, high, counts) if len(found) else counts > 0
+        asked = np.flatnonzero(chosen.any(axis=1))
+        n = len(asked) + 1
+        return pa.table({
+            **{k: pa.array([group[k][0].as_py()] * n, pa.string()) for k in keys},
+            "chunk": pa.array([group["chunk"][0].as_py()] * n, pa.int64()), "low": pa.array([None, *low[asked]], pa.float64()),
+            "v": pa.array([low.tobytes()] + [None] * len(asked), pa.binary()),
+            "places": pa.array([found.tobytes(), *(found[chosen[r]].tobytes() for r in asked)], pa.binary()),
+            "counts": pa.array([np.where(chosen, 0, counts).tobytes()] + [None] * len(asked), pa.binary())})
+
+    def count_values(rows: pa.Table, requests: pa.Table, block: SelectionBlock) -> pa.Table:
+        """The counts of a range's single values, for the selections that ask for them."""
+        if not rows.num_rows or not requests.num_rows:
+            return pa.table({name: pa.array([], kind) for name, kind in
+                             [*((k, pa.string()) for k in keys), ("chunk", pa.int64()), *((c, pa.binary()) for c in ("v", "places", "counts"))]})
+        rows = rows.sort_by("v").combine_chunks()
+        batch = rows.to_batches()[0]
+        values, first = np.unique(batch.column("v").to_numpy(), return_index=True)
+        answers, answer = _codes([batch.column(c) for c in facets])
+        places = [np.frombuffer(asked, dtype=np.int64) for asked in requests["places"].to_pylist()]
+        chunks = requests["chunk"].to_pylist()
+        asking = np.concatenate([chunk + asked for chunk, asked in zip(chunks, places)])
+        accepted = accepted_by(block, batch.take(pa.array(answers)))[:, asking]
+        weights = batch.column("c").to_numpy()[:, None]
+        counts = np.concatenate([np.add.reduceat(accepted[:, start:start + CHUNK][answer] * weights, first, axis=0)
+                                 for start in range(0, len(asking), CHUNK)], axis=1)
+        parts = np.split(counts, np.cumsum([len(asked) for asked in places])[:-1], axis=1)
+        return pa.table({**{k: requests[k] for k in keys}, "chunk": requests["chunk"], "v": pa.array([values.tobytes()] * len(parts), pa.binary()),
+                         "places": requests["places"], "counts": pa.array([part.tobytes() for part in parts], pa.binary())})
 
     def summarise(group: pa.Table, block: SelectionBlock) -> pa.Table:
-        group = group.sort_by("v")
-        values, first = np.unique(group["v"].to_numpy(), return_index=True)
-        counts = np.frombuffer(b"".join(group["counts"].to_pylist()), dtype=np.int64).reshape(group.num_rows, -1)
-        counts = np.add.reduceat(counts, first, axis=0)
+        values, counts = _add_up(group)
         found = np.flatnonzero(counts.any(axis=0))
         ids = block.ids[group["chunk"][0].as_py() + found]
+        boxes = box_figures(values, counts[:, found])
         return pa.table([pa.array(ids), *(pa.array([group[k][0].as_py()] * len(ids), pa.string()) for k in keys),
-                         *map(pa.array, box_figures(values, counts[:, found]))], names=["filter_id", *keys, *figures])
+                         *map(pa.array, boxes)], names=["filter_id", *keys, *figures])
 
     def boxes(block: SelectionBlock) -> DataFrame:
-        counted = cells.mapInArrow(partial(count, block=block), f"{names}, v double, chunk long, counts binary")
-        return counted.groupBy(*keys, "chunk").applyInArrow(lambda group: summarise(group, block), schema)
-
-    return _for_all_selections(filters, boxes, schema)
+        counted = coarse.mapInArrow(partial(count_ranges, block=block), f"{names}, chunk long, v binary, high binary, places binary, counts binary")
+        known = materialize(counted.groupBy(*keys, "chunk").applyInArrow(choose, f"{names}, chunk long, low double, v binary, places binary, counts binary"))
+        single = (cells.groupBy(*groups, "low").cogroup(known.where(F.col("low").isNotNull()).groupBy(*keys, "low"))
+                  .applyInArrow(lambda rows, requests: count_values(rows, requests, block), piece))
+        return (known.where(F.col("low").isNull()).drop("low").unionByName(single)
+                .groupBy(*keys, "chunk").applyInArrow(lambda group: summarise(group, block), schema))
+
+    selections = choices.select(F.col("choice").alias("filter_id"), *[
+        F.col(f"_l_{facet}").alias(facet) if facet in facets else no_list.alias(facet) for facet in FACETS])
+    found = _for_all_selections(selections, boxes, schema).withColumnRenamed("filter_id", "choice")
+    accepts = reduce(lambda a, b: a & b, ((F.size(f"_l_{k}") == 0) | F.array_contains(f"_l_{k}", F.col(k)) for k in own), F.lit(True))
+    return (found.join(wanted.join(choices, lists).select("filter_id", "choice", *[f"_l_{k}" for k in own]), "choice")
+            .where(accepts).select("filter_id", *keys, *figures))
 
 
 def cohort_latest_rows(records: DataFrame, filters: DataFrame, n: int = 50,
