@@ -31,6 +31,8 @@ LOGISTIC_MAX_ITER = 20
 NETWORK_HIDDEN = [64, 32]
 NETWORK_ROUNDS = 10
 NETWORK_ITERS_PER_ROUND = 3
+#: Tasks per core in each of the solver's many passes over the training rows.
+NETWORK_TASKS_PER_CORE = 2
 
 
 def fit_forest(train: DataFrame, features: str = "scaled_features", label: str = "label",
@@ -99,14 +101,16 @@ def fit_network(train: DataFrame, validation: DataFrame | None = None,
     their mean, and the first layer's weights are turned back into those for raw
     inputs at the end.  Each round runs ``iters_per_round`` solver iterations from the previous
     round's weights; loss and accuracy on the training and validation rows
-    are measured in one grouped aggregation per round.
+    are measured in one grouped aggregation per round.  The solver passes over the
+    rows more than a hundred times, so they are held in few partitions.
     """
+    tasks = NETWORK_TASKS_PER_CORE * train.sparkSession.sparkContext.defaultParallelism
     layers = [n_features, *NETWORK_HIDDEN, 2]
     normalise = StandardScaler(inputCol=features, outputCol="_network_input",
                                withMean=True, withStd=True).fit(train)
-    tagged = train.withColumn("_part", F.lit("train"))
+    tagged = train.coalesce(tasks).withColumn("_part", F.lit("train"))
     if validation is not None:
-        tagged = tagged.unionByName(validation.withColumn("_part", F.lit("validation")))
+        tagged = tagged.unionByName(validation.coalesce(tasks).withColumn("_part", F.lit("validation")))
     inputs = normalise.transform(tagged).select("_network_input", label, "_part").persist()
     train_inputs = inputs.where(F.col("_part") == "train")
     weights = None

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from cardioscope.operators import evaluation, models
@@ -121,3 +122,14 @@ def test_batch_scores_equal_those_of_saved_models(spark, small_tables_dir):
     scores, saved = training.batch_score(spark, small_tables_dir), training.score_saved_model(spark, small_tables_dir)
     assert scores.count() == training.cleaned_records(spark, small_tables_dir).count()
     assert scores.exceptAll(saved).count() == 0 and saved.exceptAll(scores).count() == 0
+
+
+def test_network_solver_runs_few_tasks_per_pass(spark, monkeypatch):
+    # Made-up rows in many partitions, as a large history has them.
+    rows = spark.range(0, 400, 1, 100).select(
+        array_to_vector(F.array(*[F.rand(i) for i in range(18)])).alias("features"), (F.col("id") % 2).cast("double").alias("label"))
+    partitions, fit = [], models.MultilayerPerceptronClassifier.fit
+    monkeypatch.setattr(models.MultilayerPerceptronClassifier, "fit",
+                        lambda solver, df: partitions.append(df.rdd.getNumPartitions()) or fit(solver, df))
+    assert len(models.fit_network(rows, rows, rounds=1).history) == 1
+    assert partitions[0] <= 2 * models.NETWORK_TASKS_PER_CORE * spark.sparkContext.defaultParallelism < 100
