@@ -75,9 +75,12 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score",
     AUC = sum over distinct scores s of pos(s) * (neg below s + neg(s) / 2) / (P N).
     """
     groups = groups or []
-    per_score = df.where(F.col(label).isin(0, 1) & F.col(score).isNotNull()).groupBy(
+    # Null scores are dropped by a condition that also needs the counts.  A plain one
+    # would move below the scoring, and a model would score every row a second time.
+    per_score = df.where(F.col(label).isin(0, 1)).groupBy(
         *groups, F.col(score).cast("double").alias("s")
-    ).agg(count_if(F.col(label) == 1).alias("pos"), count_if(F.col(label) == 0).alias("neg"))
+    ).agg(count_if(F.col(label) == 1).alias("pos"), count_if(F.col(label) == 0).alias("neg")).where(
+        F.when(F.col("s").isNotNull(), F.col("pos") + F.col("neg")) > 0)
     neg_below = F.col("neg_upto") - F.col("neg")
     agg = running_sums(per_score, groups, "s", ["neg"]).groupBy(*groups).agg(
         F.sum(F.col("pos") * (neg_below + F.col("neg") / 2.0)).alias("u"),

@@ -13,6 +13,7 @@ scores) let the evaluation jobs run without any fitted model.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -30,6 +31,9 @@ from cardioscope.sources.records import read_report, read_survey_records
 from cardioscope.sources.sinks import write_csv_report
 
 SEED = 42
+#: Training rows are held in this many partitions, or more where these would exceed the rows below.
+FIT_PARTITIONS = 24
+FIT_PARTITION_ROWS = 200_000
 
 # --------------------------------------------------------------------------
 # Rule-based scores
@@ -329,6 +333,18 @@ class TrainingSet:
     rows: DataFrame
 
 
+def fit_partitions(spark: SparkSession, rows: int) -> int:
+    """Partitions for ``rows`` training rows, at most the session's shuffle partitions.
+
+    Iterative fits run one task per partition in every pass.  A forest's task
+    delivers statistics of all open nodes of all trees, however few rows it has,
+    so small partitions cost more than their rows.  The number follows from the
+    rows alone, since a forest's bootstrap samples depend on it.
+    """
+    wanted = max(FIT_PARTITIONS, math.ceil(rows / FIT_PARTITION_ROWS))
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def balanced_training_set(cleaned: DataFrame, seed: int = SEED) -> TrainingSet:
     """Codes over all cleaned rows, balance, scale over balanced rows, split by id.
 
@@ -344,10 +360,9 @@ def balanced_training_set(cleaned: DataFrame, seed: int = SEED) -> TrainingSet:
     balanced = sampling.keep_balanced(cleaned, sizes.get("Yes", 0), sizes.get("No", 0), seed)
     raw = encoding.unscaled_preparation(encoding.codes_of(counts.where(F.col("column") != LABEL)))
     rows = sampling.validation_split(encoding.with_label(raw.transform(balanced)), seed)
-    # Iterative fits run one task per partition.  Rows are sorted within
-    # partitions, so that seeded sampling inside the estimators sees the same
-    # order on every run.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Rows are sorted within partitions, so that seeded sampling inside the
+    # estimators sees the same order on every run.
+    partitions = fit_partitions(spark, 2 * sizes.get("Yes", 0))
     rows = checkpoint_rows(rows.repartition(partitions, "record_id").sortWithinPartitions("record_id"))
     preparation, scaler = encoding.with_scaler(raw, rows)
     return TrainingSet(preparation, scaler.transform(rows))

@@ -17,6 +17,7 @@ from cardioscope.schema import FEATURE_SLOTS, LABEL
 from cardioscope.session import checkpoint_rows, job_dir, materialize, warehouse_name
 
 FOLDS = 3
+FITS_AT_ONCE = 2
 #: (maximum depth, trees) of the forests compared.
 SETTINGS = [(depth, trees) for depth in (3, 5, 8) for trees in (20, 100)]
 
@@ -37,8 +38,8 @@ def score_fold(labelled: DataFrame, fold: int, settings: list[tuple[int, int]],
         return models.score(forest, held_out).select(
             F.lit(fold).alias("fold"), F.lit(depth).alias("max_depth"), F.lit(trees).alias("trees"), "label", "p_yes")
 
-    # The fits are chains of short jobs over the same written rows; together they fill the cores.
-    with ThreadPoolExecutor(max_workers=len(settings)) as pool:
+    # One fit's tasks fill the pauses of the other; more at a time would only compete for memory.
+    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
         return reduce(DataFrame.unionByName, pool.map(scored, settings))
 
 

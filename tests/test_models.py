@@ -133,3 +133,14 @@ def test_network_solver_runs_few_tasks_per_pass(spark, monkeypatch):
                         lambda solver, df: partitions.append(df.rdd.getNumPartitions()) or fit(solver, df))
     assert len(models.fit_network(rows, rows, rounds=1).history) == 1
     assert partitions[0] <= 2 * models.NETWORK_TASKS_PER_CORE * spark.sparkContext.defaultParallelism < 100
+
+
+def test_training_rows_lie_in_few_partitions(spark, small_tables_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "90")
+    try:
+        assert training.training_set(spark, small_tables_dir).rows.rdd.getNumPartitions() == training.FIT_PARTITIONS
+        assert training.fit_partitions(spark, 40 * training.FIT_PARTITION_ROWS + 1) == 41
+        assert training.fit_partitions(spark, 400 * training.FIT_PARTITION_ROWS) == 90
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

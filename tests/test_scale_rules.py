@@ -42,6 +42,22 @@ def test_auc_without_rows_is_null(spark):
     assert [r.auc for r in evaluation.roc_auc(rows).collect()] == [None]
 
 
+def test_auc_scores_every_row_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def model(value):
+        scored.add(1)
+        return None if value == 7 else float(value % 5)
+
+    rows = spark.range(0, 100, 1, 4).select((F.col("id") % 2).cast("int").alias("label"), model("id").alias("score"))
+    auc = evaluation.roc_auc(rows).first().auc
+    assert scored.value == 100
+    pairs = [(i % 2, i % 5) for i in range(100) if i != 7]
+    wins = [(p > n) + (p == n) / 2 for yes, p in pairs if yes for no, n in pairs if not no]
+    assert auc == pytest.approx(sum(wins) / len(wins))
+
+
 def test_report_comes_back_exactly(spark):
     texts = ["", 'say "a, b"', "back\\slash", " spaced ", None, "two\nlines", '"', "No, borderline"]
     names = [field.name for field in REPORT_SCHEMA]
