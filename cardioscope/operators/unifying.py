@@ -13,9 +13,13 @@ WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def standard_answer(name: str) -> Column:
-    """The standard spelling of a text answer, whatever its case and outer white space; null if it has none."""
+    """The standard spelling of a text answer, whatever its case and outer white space; null if it has none.
+
+    Nearly all answers are in standard spelling already and are not folded again.
+    """
     spellings = F.create_map(*(F.lit(x) for answer in STANDARD_ANSWERS[name] for x in (answer.lower(), answer)))
-    return spellings[F.lower(F.btrim(name, F.lit(WHITE_SPACE)))]
+    folded = spellings[F.lower(F.btrim(name, F.lit(WHITE_SPACE)))]
+    return F.when(F.col(name).isin(*STANDARD_ANSWERS[name]), F.col(name)).otherwise(folded)
 
 
 def latest_versions(rows: DataFrame, order: list[str], key: str = "record_id") -> DataFrame:
