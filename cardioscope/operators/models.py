@@ -59,6 +59,10 @@ def score(model, df: DataFrame, strict_threshold: bool = False) -> DataFrame:
     otherwise the model's own prediction is kept.  MLlib's vector output
     columns are dropped.
     """
+    # A training summary holds the session, which cannot be sent to executors once it
+    # has observed metrics of a job; scoring needs none.
+    model = model.copy()
+    model._java_obj.setSummary(df.sparkSession._jvm.scala.Option.apply(None))
     out = model.transform(df)
     out = out.withColumn("p_yes", vector_to_array(F.col("probability"))[1])
     if strict_threshold:

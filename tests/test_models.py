@@ -4,6 +4,7 @@ import math
 
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cardioscope.operators import evaluation, models
@@ -144,3 +145,14 @@ def test_training_rows_lie_in_few_partitions(spark, small_tables_dir):
         assert training.fit_partitions(spark, 400 * training.FIT_PARTITION_ROWS) == 90
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_models_score_after_an_observed_job(spark, small_tables_dir):
+    rows = spark.range(3)
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    ts = training.training_set(spark, small_tables_dir)
+    network = models.MultilayerPerceptronClassifier(layers=[18, 2], maxIter=1).fit(ts.rows)
+    for model in (models.fit_forest(ts.rows, trees=2, depth=2), models.fit_logistic(ts.rows), network):
+        assert models.score(model, ts.rows).where("p_yes between 0 and 1").count() == ts.rows.count()
